@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewash.core import ROW_ID, col, has_numeric_column, numeric_columns
+from tablewash.functions.moments import centered, means
 from tablewash.functions.ordering import number_rows
 from tablewash.functions.quantiles import column_quantiles
 from tablewash.functions.text import python_text
@@ -197,14 +198,15 @@ def correlation_matrix(
     cols = numeric_columns(df, order_col)
     if len(cols) < 2:
         return _empty(df, schema)
+    centers = means(df, cols)
     pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
     found: dict[tuple[int, int], float | None] = {}
     for start in range(0, len(pairs), pairs_per_job):
         chunk = pairs[start : start + pairs_per_job]
         aggs = []
         for k, (i, j) in enumerate(chunk):
-            a = col(cols[i]).cast("double")
-            b = col(cols[j]).cast("double")
+            a = centered(cols[i], centers)
+            b = centered(cols[j], centers)
             both = a.isNotNull() & b.isNotNull()
             aggs += [
                 F.regr_count(b, a).alias(f"n{k}"),

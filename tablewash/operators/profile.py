@@ -28,6 +28,7 @@ from tablewash.core import (
     round_half_even,
 )
 from tablewash.functions.ordering import number_rows, positions_of
+from tablewash.functions.moments import exact_mean, sample_stddevs
 from tablewash.functions.quantiles import column_quantiles
 from tablewash.functions.text import python_text
 from tablewash.operators.cleaning import Fences, iqr_fences
@@ -168,19 +169,20 @@ def numeric_summary(df: DataFrame, order_col: str | None = ROW_ID, columns=None)
     cols = list(columns) if columns is not None else numeric_columns(df, order_col)
     if not cols:
         return _empty(df, schema)
+    types = {f.name: f.dataType for f in df.schema.fields}
     aggs = []
     for i, c in enumerate(cols):
         x = col(c).cast("double")
         aggs += [
             F.count(x).alias(f"n{i}"),
             F.count_if(x.isNull()).alias(f"m{i}"),
-            null_if_nan(F.avg(x)).alias(f"a{i}"),
-            null_if_nan(F.stddev_samp(x)).alias(f"s{i}"),
+            exact_mean(col(c), types[c]).alias(f"a{i}"),
             F.min(x).alias(f"lo{i}"),
             F.max(x).alias(f"hi{i}"),
         ]
     row = df.agg(*aggs).first()
     counts = {c: int(row[f"n{i}"]) for i, c in enumerate(cols)}
+    stds = sample_stddevs(df, cols, {c: row[f"a{i}"] for i, c in enumerate(cols)})
     qs = column_quantiles(df, cols, [0.25, 0.5, 0.75], counts=counts)
     out = []
     for i, c in enumerate(cols):
@@ -191,7 +193,7 @@ def numeric_summary(df: DataFrame, order_col: str | None = ROW_ID, columns=None)
                 counts[c],
                 int(row[f"m{i}"]),
                 round_py(row[f"a{i}"], 3),
-                round_py(row[f"s{i}"], 3),
+                round_py(stds[c], 3),
                 round_py(row[f"lo{i}"], 3),
                 round_py(q[0], 3),
                 round_py(q[1], 3),
