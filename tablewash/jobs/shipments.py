@@ -244,3 +244,61 @@ def delivery_days_box_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def shipments_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of every pair of numeric columns."""
     return charts.correlation_matrix(load_shipments(spark, data_dir))
+
+
+# Grouped, approximate and iterative profiles -------------------------------
+
+
+def quality_per_upload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, gaps, duplicates and quality score of each source file."""
+    from tablewash.operators.grouped import quality_by_group
+
+    return quality_by_group(load_shipments(spark, data_dir), "file_id", ROW_ID)
+
+
+def cost_outliers_per_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interquartile fences and outlier counts of cost within each warehouse."""
+    from tablewash.operators.grouped import outlier_summary_by_group
+
+    return outlier_summary_by_group(load_shipments(spark, data_dir), "warehouse", "cost")
+
+
+def shipments_approx_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numeric summary with sketched quartiles."""
+    from tablewash.operators.approx import approx_numeric_summary
+
+    return approx_numeric_summary(load_shipments(spark, data_dir))
+
+
+def shipments_approx_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outlier counts against fences from sketched quartiles."""
+    from tablewash.operators.approx import approx_outlier_summary
+
+    return approx_outlier_summary(load_shipments(spark, data_dir))
+
+
+def shipments_distinct_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct values of every column."""
+    from tablewash.operators.approx import approx_distinct_counts
+
+    return approx_distinct_counts(load_shipments(spark, data_dir))
+
+
+def cost_outliers_removed_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows left after removing cost outliers until a round removes nothing."""
+    from pyspark.sql import functions as F
+
+    from tablewash.operators.iterative import remove_outliers_until_stable
+
+    kept, rounds = remove_outliers_until_stable(load_shipments(spark, data_dir), "cost", 1.5)
+    return kept.withColumn("rounds", F.lit(rounds).cast("int"))
+
+
+def weight_capped_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """weight_kg capped at its fences until capping changes nothing."""
+    from pyspark.sql import functions as F
+
+    from tablewash.operators.iterative import cap_until_stable
+
+    capped, rounds = cap_until_stable(load_shipments(spark, data_dir), "weight_kg", 1.5)
+    return capped.select(ROW_ID, "weight_kg", F.lit(rounds).cast("int").alias("rounds"))
