@@ -227,21 +227,15 @@ def workbook_shapes(cells: DataFrame) -> DataFrame:
 # Verdicts --------------------------------------------------------------------
 
 
-def validate_uploads(uploads: DataFrame, csv_lines: DataFrame, sheet_cells: DataFrame) -> DataFrame:
-    """``(file_id, ok, message)`` per upload; the first failing check wins:
-    no name, too large, unsupported suffix, unreadable CSV or workbook, no
-    data rows, unnamed columns, names equal ignoring case."""
-    files = uploads.select("file_id", "file_name", "size_bytes")
-    csv_ids = files.where(is_csv_name(F.col("file_name"))).select("file_id")
-    wb_ids = files.where(is_workbook_name(F.col("file_name"))).select("file_id")
-
-    lines = unique_lines(csv_lines).join(_small(csv_ids), "file_id", "left_semi")
+def upload_facts(csv_lines: DataFrame, sheet_cells: DataFrame) -> DataFrame:
+    """Per file id: what the verdict needs to know about its CSV lines
+    (``c_*``) and its workbook cells (``w_*``). Files without lines or cells
+    have NULLs on that side."""
+    lines = unique_lines(csv_lines)
     parsed = parsed_lines(lines, file_encodings(lines))
     csv_facts = csv_shapes(parsed).join(header_checks(csv_headers(parsed)), "file_id", "left")
-
-    cells = first_sheet_cells(sheet_cells.join(_small(wb_ids), "file_id", "left_semi"))
+    cells = first_sheet_cells(sheet_cells)
     wb_facts = workbook_shapes(cells).join(header_checks(workbook_headers(cells)), "file_id", "left")
-
     csv_side = csv_facts.select(
         "file_id",
         F.lit(True).alias("c_present"),
@@ -257,7 +251,14 @@ def validate_uploads(uploads: DataFrame, csv_lines: DataFrame, sheet_cells: Data
         F.col("unnamed").alias("w_unnamed"),
         F.col("dup_names").alias("w_dup"),
     )
-    j = files.join(csv_side, "file_id", "left").join(wb_side, "file_id", "left")
+    return csv_side.join(wb_side, "file_id", "full")
+
+
+def verdict_columns(files: DataFrame, facts: DataFrame) -> DataFrame:
+    """``(file_id, ok, message)`` for the upload rows ``files`` (file_id,
+    file_name, size_bytes) given the per-file ``facts``. A plain left join,
+    so ``files`` may be a stream."""
+    j = files.join(facts, "file_id", "left")
     name = F.col("file_name")
     is_csv = is_csv_name(name)
     rows = F.when(is_csv, F.col("c_rows")).otherwise(F.col("w_rows"))
@@ -280,6 +281,20 @@ def validate_uploads(uploads: DataFrame, csv_lines: DataFrame, sheet_cells: Data
     return j.select("file_id", (message == MSG_OK).alias("ok"), message.alias("message"))
 
 
+def validate_uploads(uploads: DataFrame, csv_lines: DataFrame, sheet_cells: DataFrame) -> DataFrame:
+    """``(file_id, ok, message)`` per upload; the first failing check wins:
+    no name, too large, unsupported suffix, unreadable CSV or workbook, no
+    data rows, unnamed columns, names equal ignoring case."""
+    files = uploads.select("file_id", "file_name", "size_bytes")
+    csv_ids = files.where(is_csv_name(F.col("file_name"))).select("file_id")
+    wb_ids = files.where(is_workbook_name(F.col("file_name"))).select("file_id")
+    facts = upload_facts(
+        csv_lines.join(_small(csv_ids), "file_id", "left_semi"),
+        sheet_cells.join(_small(wb_ids), "file_id", "left_semi"),
+    )
+    return verdict_columns(files, facts)
+
+
 def accepted_ids(verdicts: DataFrame, uploads: DataFrame, workbook: bool) -> DataFrame:
     pick = is_workbook_name(F.col("file_name")) if workbook else is_csv_name(F.col("file_name"))
     ok = verdicts.where("ok").select("file_id")
@@ -293,9 +308,15 @@ class CsvUploads:
     """The CSV side of a set of uploads, parsed once and shared by the
     verdict, cell, type and profile tables."""
 
-    def __init__(self, uploads: DataFrame, csv_lines: DataFrame, sheet_cells: DataFrame):
+    def __init__(
+        self,
+        uploads: DataFrame,
+        csv_lines: DataFrame,
+        sheet_cells: DataFrame,
+        verdicts: DataFrame | None = None,
+    ):
         self.uploads = uploads
-        self.verdicts = validate_uploads(uploads, csv_lines, sheet_cells)
+        self.verdicts = verdicts if verdicts is not None else validate_uploads(uploads, csv_lines, sheet_cells)
         csv_ids = uploads.where(is_csv_name(F.col("file_name"))).select("file_id")
         lines = unique_lines(csv_lines).join(_small(csv_ids), "file_id", "left_semi")
         self.encodings = file_encodings(lines)
