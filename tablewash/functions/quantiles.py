@@ -199,47 +199,100 @@ def quantiles_table(values: DataFrame, keys: Sequence[str], probs: Sequence[floa
     return joined.select(*cols)
 
 
+def _rank_bounds(n: int, p: float) -> tuple[int, int, float]:
+    r = p * (n - 1)
+    lo = int(math.floor(r))
+    return lo, int(math.ceil(r)), r - lo
+
+
 def column_quantiles(
     df: DataFrame, columns: Sequence[str], probs: Sequence[float], counts: dict[str, int] | None = None
 ) -> dict[str, list[float | None]]:
     """Exact quantiles of several columns of ``df``, collected to the driver.
 
     The result has one small list per column (``None`` entries for an all-null
-    column). ``counts`` may pass non-null counts already known, saving a job.
+    column). Pass 1 finds, in one job, each column's value count and the
+    buckets holding the wanted ranks (a window total over that column's
+    histogram); later passes only look inside those buckets. The driver holds
+    at most a few rows per column and probability. ``counts`` is accepted for
+    callers that know them but is not needed.
     """
     columns = list(columns)
-    if not columns:
-        return {}
-    from tablewash.core import col as qcol
-
-    if counts is None:
-        row = df.agg(*[F.count(qcol(c)).alias(f"n{i}") for i, c in enumerate(columns)]).first()
-        counts = {c: int(row[f"n{i}"]) for i, c in enumerate(columns)}
-    live = [c for c in columns if counts.get(c, 0) > 0]
     result: dict[str, list[float | None]] = {c: [None] * len(probs) for c in columns}
-    if not live:
+    if not columns:
         return result
-    long = long_values(df, live)
-    wanted = []
-    for c in live:
-        n = counts[c]
-        for p in probs:
-            r = p * (n - 1)
-            wanted += [(c, int(math.floor(r))), (c, int(math.ceil(r)))]
-    wanted = sorted(set(wanted))
+    keyed = long_values(df, columns).select(
+        "column", "value", order_key(F.col("value")).alias("_k")
+    )
+    shift = 64 - LEVEL_BITS[0]
+    hist = keyed.groupBy("column", F.shiftright("_k", shift).alias("_b")).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("value").alias("_vmin"), F.max("value").alias("_vmax")
+    )
+    w = Window.partitionBy("column").orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hist = hist.withColumn("_end", F.sum("_n").over(w)).withColumn(
+        "_total", F.sum("_n").over(Window.partitionBy("column"))
+    )
+    hist = hist.withColumn("_start", F.col("_end") - F.col("_n"))
+    ranks = []
+    for p in probs:
+        lo, hi, _ = _positions(F.col("_total"), p)
+        ranks += [lo, hi]
+    picked = hist.select(
+        "*", F.explode(F.array_distinct(F.array(*ranks))).alias("rank")
+    ).where((F.col("rank") >= F.col("_start")) & (F.col("rank") < F.col("_end")))
+    got: dict[tuple[str, int], float] = {}
+    totals: dict[str, int] = {}
+    pending = []
+    for r in picked.collect():
+        totals[r["column"]] = int(r["_total"])
+        if r["_vmin"] == r["_vmax"]:
+            got[(r["column"], int(r["rank"]))] = float(r["_vmin"])
+        else:
+            pending.append((r["column"], int(r["rank"]), int(r["rank"]) - int(r["_start"]), int(r["_b"])))
     spark = df.sparkSession
-    targets = spark.createDataFrame(wanted, "column string, rank long")
-    got = {
-        (r["column"], int(r["rank"])): float(r["value"])
-        for r in select_ranks(long, ["column"], targets).collect()
-    }
-    for c in live:
-        n = counts[c]
+    shift_before = shift
+    for level, bits in enumerate(LEVEL_BITS[1:], start=1):
+        if not pending:
+            break
+        shift = shift_before - bits
+        bucket = F.shiftright("_k", shift) if shift > 0 else F.col("_k")
+        wanted = spark.createDataFrame(
+            sorted({(c, b) for c, _, _, b in pending}), "column string, _parent long"
+        )
+        cand = keyed.select("column", "value", F.shiftright("_k", shift_before).alias("_parent"), bucket.alias("_b"))
+        cand = cand.join(F.broadcast(wanted), ["column", "_parent"], "left_semi")
+        h = cand.groupBy("column", "_parent", "_b").agg(
+            F.count(F.lit(1)).alias("_n"), F.min("value").alias("_vmin"), F.max("value").alias("_vmax")
+        )
+        wl = Window.partitionBy("column", "_parent").orderBy("_b").rowsBetween(
+            Window.unboundedPreceding, Window.currentRow
+        )
+        rows = h.withColumn("_end", F.sum("_n").over(wl)).collect() if len(pending) else []
+        by_parent: dict[tuple[str, int], list] = {}
+        for r in rows:
+            by_parent.setdefault((r["column"], int(r["_parent"])), []).append(r)
+        nxt = []
+        last = level == len(LEVEL_BITS) - 1
+        for c, rank, within, parent in pending:
+            for r in by_parent.get((c, parent), []):
+                end = int(r["_end"])
+                start = end - int(r["_n"])
+                if start <= within < end:
+                    if last or r["_vmin"] == r["_vmax"]:
+                        got[(c, rank)] = float(r["_vmin"])
+                    else:
+                        nxt.append((c, rank, within - start, int(r["_b"])))
+                    break
+        pending = nxt
+        shift_before = shift
+    for c in columns:
+        n = totals.get(c, 0)
+        if n == 0:
+            continue
         out = []
         for p in probs:
-            r = p * (n - 1)
-            lo, hi = int(math.floor(r)), int(math.ceil(r))
-            v = _lerp(got[(c, lo)], got[(c, hi)], r - lo)
+            lo, hi, t = _rank_bounds(n, p)
+            v = _lerp(got[(c, lo)], got[(c, hi)], t)
             out.append(None if math.isnan(v) else v)
         result[c] = out
     return result

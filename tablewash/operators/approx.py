@@ -18,7 +18,7 @@ from tablewash.operators.profile import round_py
 
 ACCURACY = 10_000  # rank error at most n / ACCURACY
 EXACT_BELOW = 150  # estimates up to this get an exact distinct count
-RELATIVE_SD = 0.01
+RELATIVE_SD = 0.0125  # 2**13 registers: standard error about 1.2%
 
 
 def approx_numeric_summary(
@@ -113,15 +113,29 @@ def approx_distinct_counts(df: DataFrame, rsd: float = RELATIVE_SD) -> DataFrame
     estimates, made exact for columns with few distinct values."""
     schema = "column string, non_null long, distinct_approx long"
     cols = df.columns
-    row = df.agg(
-        *[F.count(col(c)).alias(f"n{i}") for i, c in enumerate(cols)],
-        *[F.approx_count_distinct(col(c), rsd).alias(f"d{i}") for i, c in enumerate(cols)],
-    ).first()
-    estimates = {c: int(row[f"d{i}"]) for i, c in enumerate(cols)}
+    # One sketch per column over a stacked (column, hash) projection keeps
+    # each aggregate buffer to a single sketch.
+    stacked = df.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(c).alias("column"), F.xxhash64(col(c)).alias("h"), col(c).isNotNull().alias("present"))
+                    for c in cols
+                ]
+            )
+        )
+    ).where("present")
+    found = {
+        r["column"]: (int(r["n"]), int(r["d"]))
+        for r in stacked.groupBy("column")
+        .agg(F.count(F.lit(1)).alias("n"), F.approx_count_distinct("h", rsd).alias("d"))
+        .collect()
+    }
+    estimates = {c: found.get(c, (0, 0))[1] for c in cols}
     small = [c for c in cols if estimates[c] <= EXACT_BELOW]
     if small:
         exact = df.agg(*[F.count_distinct(col(c)).alias(f"e{i}") for i, c in enumerate(small)]).first()
         for i, c in enumerate(small):
             estimates[c] = int(exact[f"e{i}"])
-    out = [(c, int(row[f"n{i}"]), estimates[c]) for i, c in enumerate(cols)]
+    out = [(c, found.get(c, (0, 0))[0], estimates[c]) for c in cols]
     return df.sparkSession.createDataFrame(out, schema)

@@ -21,6 +21,7 @@ their size allows.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -232,7 +233,11 @@ def upload_facts(csv_lines: DataFrame, sheet_cells: DataFrame) -> DataFrame:
     (``c_*``) and its workbook cells (``w_*``). Files without lines or cells
     have NULLs on that side."""
     lines = unique_lines(csv_lines)
-    parsed = parsed_lines(lines, file_encodings(lines))
+    return facts_from_parsed(parsed_lines(lines, file_encodings(lines)), sheet_cells)
+
+
+def facts_from_parsed(parsed: DataFrame, sheet_cells: DataFrame) -> DataFrame:
+    """:func:`upload_facts` from already parsed CSV lines."""
     csv_facts = csv_shapes(parsed).join(header_checks(csv_headers(parsed)), "file_id", "left")
     cells = first_sheet_cells(sheet_cells)
     wb_facts = workbook_shapes(cells).join(header_checks(workbook_headers(cells)), "file_id", "left")
@@ -316,13 +321,20 @@ class CsvUploads:
         verdicts: DataFrame | None = None,
     ):
         self.uploads = uploads
-        self.verdicts = verdicts if verdicts is not None else validate_uploads(uploads, csv_lines, sheet_cells)
-        csv_ids = uploads.where(is_csv_name(F.col("file_name"))).select("file_id")
+        files = uploads.select("file_id", "file_name", "size_bytes")
+        csv_ids = files.where(is_csv_name(F.col("file_name"))).select("file_id")
         lines = unique_lines(csv_lines).join(_small(csv_ids), "file_id", "left_semi")
         self.encodings = file_encodings(lines)
+        # Lines are split once and shared by the verdicts, cells, types and
+        # profiles; a lost block is parsed again from its lines.
+        parsed_all = parsed_lines(lines, self.encodings).persist(StorageLevel.MEMORY_AND_DISK)
+        if verdicts is None:
+            wb_ids = files.where(is_workbook_name(F.col("file_name"))).select("file_id")
+            facts = facts_from_parsed(parsed_all, sheet_cells.join(_small(wb_ids), "file_id", "left_semi"))
+            verdicts = verdict_columns(files, facts)
+        self.verdicts = verdicts.persist(StorageLevel.MEMORY_AND_DISK)
         self.accepted = accepted_ids(self.verdicts, uploads, workbook=False)
-        acc = _small(self.accepted)
-        self.parsed = parsed_lines(lines.join(acc, "file_id", "left_semi"), self.encodings)
+        self.parsed = parsed_all.join(_small(self.accepted), "file_id", "left_semi")
         self.headers = csv_headers(self.parsed)
         self.shapes = csv_shapes(self.parsed)
 
