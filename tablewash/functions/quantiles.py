@@ -39,13 +39,47 @@ _TWO_1022 = float(2**1022)
 _MIN_NORMAL = 2.2250738585072014e-308
 
 
-def order_key(v: Column) -> Column:
-    """Signed long whose order matches the order of the non-null double ``v``.
+def with_order_key(df: DataFrame, value: str = "value", out: str = "_k") -> DataFrame:
+    """Add ``out``: a signed long whose order matches the order of the
+    non-null double column ``value``.
 
     For a positive double the key is its IEEE-754 bit pattern, rebuilt
     arithmetically (exponent and 52-bit fraction); a negative double gets the
-    negated key of its magnitude. -0.0 and 0.0 share key 0.
+    negated key of its magnitude. -0.0 and 0.0 share key 0. Each step is its
+    own projection so the logarithm and powers are evaluated once per value.
     """
+    v = F.col(value)
+    step = df.withColumn("_a", F.abs(v))
+    a = F.col("_a")
+    finite = (a >= F.lit(_MIN_NORMAL)) & (a < F.lit(float("inf")))
+    step = step.withColumn("_e0", F.when(finite, F.floor(F.log2(a))))
+    e0 = F.col("_e0")
+    step = step.withColumn(
+        "_e",
+        F.when(a < F.pow(F.lit(2.0), e0), e0 - 1)
+        .when(a >= F.pow(F.lit(2.0), e0 + 1), e0 + 1)
+        .otherwise(e0),
+    )
+    e = F.col("_e")
+    fraction = ((a / F.pow(F.lit(2.0), e) - F.lit(1.0)) * F.lit(_TWO_52)).cast("long")
+    bits = (
+        F.when(a == 0, F.lit(0).cast("long"))
+        .when(a == F.lit(float("inf")), F.shiftleft(F.lit(2047).cast("long"), 52))
+        .when(a < F.lit(_MIN_NORMAL), ((a * F.lit(_TWO_1022)) * F.lit(_TWO_52)).cast("long"))
+        .otherwise(F.shiftleft((e + 1023).cast("long"), 52) + fraction)
+    )
+    step = step.withColumn("_bits", bits)
+    # Non-nullable on purpose: a nullable key lets the optimizer infer an
+    # IS NOT NULL filter from later joins and copy the whole key expression
+    # into it, below these projections.
+    key = F.coalesce(F.when(v < 0, -F.col("_bits")).otherwise(F.col("_bits")), F.lit(0).cast("long"))
+    keyed = step.withColumn(out, key)
+    return keyed.drop("_a", "_e0", "_e", "_bits")
+
+
+def order_key(v: Column) -> Column:
+    """The key of :func:`with_order_key` as one expression (for small
+    inputs; the stepwise form is cheaper on large ones)."""
     a = F.abs(v)
     e0 = F.floor(F.log2(a))
     e1 = (
@@ -79,7 +113,7 @@ def select_ranks(values: DataFrame, keys: Sequence[str], targets: DataFrame) ->
     Returns ``keys`` + ``rank`` + ``value``.
     """
     keys = list(keys)
-    keyed = values.select(*keys, "value", order_key(F.col("value")).alias("_k"))
+    keyed = with_order_key(values.select(*keys, "value"))
     pending = targets.select(
         *keys, "rank", F.col("rank").alias("_r"), F.lit(0).cast("long").alias("_prefix")
     )
@@ -205,88 +239,130 @@ def _rank_bounds(n: int, p: float) -> tuple[int, int, float]:
     return lo, int(math.ceil(r)), r - lo
 
 
+SLOTS = (1 << 20) - 1  # sub-buckets per pass of the global selection
+MAX_PASSES = 8
+
+
+def _bucket(x: Column, lo: Column, scale: Column) -> Column:
+    """Monotone bucket of ``x`` inside ``[lo, ...]``: infinities go below and
+    above every finite bucket."""
+    inside = F.floor((x - lo) * scale).cast("long")
+    return (
+        F.when(x == F.lit(float("-inf")), F.lit(-1).cast("long"))
+        .when(x == F.lit(float("inf")), F.lit(SLOTS + 1).cast("long"))
+        .otherwise(inside)
+    )
+
+
+def _scale(lo: float, hi: float) -> float:
+    width = hi - lo
+    if not math.isfinite(width) or width <= 0:
+        return 0.0
+    return SLOTS / width
+
+
 def column_quantiles(
     df: DataFrame, columns: Sequence[str], probs: Sequence[float], counts: dict[str, int] | None = None
 ) -> dict[str, list[float | None]]:
     """Exact quantiles of several columns of ``df``, collected to the driver.
 
     The result has one small list per column (``None`` entries for an all-null
-    column). Pass 1 finds, in one job, each column's value count and the
-    buckets holding the wanted ranks (a window total over that column's
-    histogram); later passes only look inside those buckets. The driver holds
-    at most a few rows per column and probability. ``counts`` is accepted for
-    callers that know them but is not needed.
+    column). Each pass buckets the values of the regions still in play
+    linearly into about a million slots between the region's smallest and
+    largest value (the column's finite minimum and maximum at first), counts
+    them in one partially aggregated job, and keeps only the slots holding a
+    wanted rank; a slot whose values are all equal settles its ranks. A
+    region is reached through a chain of broadcast joins with one small row
+    per region, so no value is moved and the driver holds a few rows per
+    column and probability. ``counts`` is accepted for callers that know
+    them but is not needed.
     """
     columns = list(columns)
     result: dict[str, list[float | None]] = {c: [None] * len(probs) for c in columns}
     if not columns:
         return result
-    keyed = long_values(df, columns).select(
-        "column", "value", order_key(F.col("value")).alias("_k")
-    )
-    shift = 64 - LEVEL_BITS[0]
-    hist = keyed.groupBy("column", F.shiftright("_k", shift).alias("_b")).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("value").alias("_vmin"), F.max("value").alias("_vmax")
-    )
-    w = Window.partitionBy("column").orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hist = hist.withColumn("_end", F.sum("_n").over(w)).withColumn(
-        "_total", F.sum("_n").over(Window.partitionBy("column"))
-    )
-    hist = hist.withColumn("_start", F.col("_end") - F.col("_n"))
-    ranks = []
-    for p in probs:
-        lo, hi, _ = _positions(F.col("_total"), p)
-        ranks += [lo, hi]
-    picked = hist.select(
-        "*", F.explode(F.array_distinct(F.array(*ranks))).alias("rank")
-    ).where((F.col("rank") >= F.col("_start")) & (F.col("rank") < F.col("_end")))
-    got: dict[tuple[str, int], float] = {}
-    totals: dict[str, int] = {}
-    pending = []
-    for r in picked.collect():
-        totals[r["column"]] = int(r["_total"])
-        if r["_vmin"] == r["_vmax"]:
-            got[(r["column"], int(r["rank"]))] = float(r["_vmin"])
-        else:
-            pending.append((r["column"], int(r["rank"]), int(r["rank"]) - int(r["_start"]), int(r["_b"])))
     spark = df.sparkSession
-    shift_before = shift
-    for level, bits in enumerate(LEVEL_BITS[1:], start=1):
-        if not pending:
-            break
-        shift = shift_before - bits
-        bucket = F.shiftright("_k", shift) if shift > 0 else F.col("_k")
-        wanted = spark.createDataFrame(
-            sorted({(c, b) for c, _, _, b in pending}), "column string, _parent long"
+    values = long_values(df, columns)
+    finite = F.abs("value") != F.lit(float("inf"))
+    bounds = {
+        r["column"]: (int(r["n"]), r["lo"], r["hi"])
+        for r in values.groupBy("column")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.min(F.when(finite, F.col("value"))).alias("lo"),
+            F.max(F.when(finite, F.col("value"))).alias("hi"),
         )
-        cand = keyed.select("column", "value", F.shiftright("_k", shift_before).alias("_parent"), bucket.alias("_b"))
-        cand = cand.join(F.broadcast(wanted), ["column", "_parent"], "left_semi")
-        h = cand.groupBy("column", "_parent", "_b").agg(
+        .collect()
+    }
+    regions: dict[tuple[str, tuple], tuple[float, float]] = {}
+    # Pending targets: (column, path of chosen slots, rank inside the region) -> ranks.
+    pending: dict[tuple[str, tuple, int], set[int]] = {}
+    got: dict[tuple[str, int], float] = {}
+    for c, (n, lo, hi) in bounds.items():
+        lo = 0.0 if lo is None else float(lo)
+        hi = lo if hi is None else float(hi)
+        regions[(c, ())] = (lo, _scale(lo, hi))
+        for p in probs:
+            a, b, _ = _rank_bounds(n, p)
+            for rank in (a, b):
+                pending.setdefault((c, (), rank), set()).add(rank)
+    depth = 0
+    while pending and depth < MAX_PASSES:
+        cand = values
+        for k in range(depth + 1):
+            keys = [f"_s{j}" for j in range(k)]
+            level = sorted({(c, path[:k]) for c, path, _ in pending})
+            tab = spark.createDataFrame(
+                [(c, *path, *regions[(c, path)]) for c, path in level],
+                ", ".join(["column string"] + [f"{x} long" for x in keys] + ["_lo double", "_sc double"]),
+            )
+            cand = cand.join(F.broadcast(tab), ["column", *keys])
+            cand = cand.withColumn(f"_s{k}", _bucket(F.col("value"), F.col("_lo"), F.col("_sc"))).drop("_lo", "_sc")
+        path_cols = [f"_s{j}" for j in range(depth)]
+        slot = f"_s{depth}"
+        h = cand.groupBy("column", *path_cols, slot).agg(
             F.count(F.lit(1)).alias("_n"), F.min("value").alias("_vmin"), F.max("value").alias("_vmax")
         )
-        wl = Window.partitionBy("column", "_parent").orderBy("_b").rowsBetween(
+        w = Window.partitionBy("column", *path_cols).orderBy(slot).rowsBetween(
             Window.unboundedPreceding, Window.currentRow
         )
-        rows = h.withColumn("_end", F.sum("_n").over(wl)).collect() if len(pending) else []
-        by_parent: dict[tuple[str, int], list] = {}
-        for r in rows:
-            by_parent.setdefault((r["column"], int(r["_parent"])), []).append(r)
-        nxt = []
-        last = level == len(LEVEL_BITS) - 1
-        for c, rank, within, parent in pending:
-            for r in by_parent.get((c, parent), []):
-                end = int(r["_end"])
-                start = end - int(r["_n"])
-                if start <= within < end:
-                    if last or r["_vmin"] == r["_vmax"]:
-                        got[(c, rank)] = float(r["_vmin"])
-                    else:
-                        nxt.append((c, rank, within - start, int(r["_b"])))
-                    break
+        h = h.withColumn("_end", F.sum("_n").over(w))
+        wanted = spark.createDataFrame(
+            sorted({(c, *path, within) for c, path, within in pending}),
+            ", ".join(["column string"] + [f"{x} long" for x in path_cols] + ["_within long"]),
+        )
+        hit = h.join(F.broadcast(wanted), ["column", *path_cols]).where(
+            (F.col("_within") >= F.col("_end") - F.col("_n")) & (F.col("_within") < F.col("_end"))
+        )
+        nxt: dict[tuple[str, tuple, int], set[int]] = {}
+        for r in hit.collect():
+            c = r["column"]
+            path = tuple(int(r[x]) for x in path_cols)
+            within = int(r["_within"])
+            ranks = pending.pop((c, path, within))
+            if r["_vmin"] == r["_vmax"]:
+                for rank in ranks:
+                    got[(c, rank)] = float(r["_vmin"])
+                continue
+            child = path + (int(r[slot]),)
+            lo, hi = float(r["_vmin"]), float(r["_vmax"])
+            regions[(c, child)] = (lo, _scale(lo, hi))
+            start = int(r["_end"]) - int(r["_n"])
+            nxt.setdefault((c, child, within - start), set()).update(ranks)
         pending = nxt
-        shift_before = shift
+        depth += 1
+    if pending:
+        # Regions linear slots cannot split (ranges beyond double range) are
+        # finished with the bit-pattern selection.
+        left = sorted({c for c, _, _ in pending})
+        exact = spark.createDataFrame(
+            sorted({(c, rank) for (c, _, _), ranks in pending.items() for rank in ranks}),
+            "column string, rank long",
+        )
+        for r in select_ranks(long_values(df, left), ["column"], exact).collect():
+            got[(r["column"], int(r["rank"]))] = float(r["value"])
     for c in columns:
-        n = totals.get(c, 0)
+        n = bounds.get(c, (0, None, None))[0]
         if n == 0:
             continue
         out = []
@@ -302,12 +378,13 @@ def long_values(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ())
     """Stack numeric columns into ``keys`` + ``column`` + ``value`` rows,
     dropping NULL and NaN values."""
     from tablewash.core import col as qcol
+    from tablewash.core import quote
 
-    structs = [
-        F.struct(F.lit(c).alias("column"), qcol(c).cast("double").alias("value"))
-        for c in columns
-    ]
-    stacked = df.select(*[qcol(k).alias(k) for k in keys], F.inline(F.array(*structs)))
+    pairs = ", ".join(f"'{c}', CAST({quote(c)} AS DOUBLE)" for c in columns)
+    stacked = df.select(
+        *[qcol(k).alias(k) for k in keys],
+        F.expr(f"stack({len(columns)}, {pairs}) AS (column, value)"),
+    )
     return stacked.where(F.col("value").isNotNull() & ~F.isnan("value"))
 
 
