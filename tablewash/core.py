@@ -35,6 +35,17 @@ def read_table(spark: SparkSession, path: str, *, nan_as_null: bool = True) -> D
     return nan_to_null(df) if nan_as_null else df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism when it has fewer
+    partitions (a small file read as one or two splits), so CPU-heavy
+    per-row work uses every core. Large inputs already have more splits
+    than cores and are returned unchanged."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Path of the Parquet table ``name`` inside a folder of tables."""
     return os.path.join(data_dir, f"{name}.parquet")

@@ -93,7 +93,7 @@ def run_plan(df: DataFrame, steps: list[Row], out_path: str, order_col: str = RO
     )
 
 
-def run_plans(df: DataFrame, plans: DataFrame, out_dir: str, order_col: str = ROW_ID, workers: int = 4) -> DataFrame:
+def run_plans(df: DataFrame, plans: DataFrame, out_dir: str, order_col: str = ROW_ID, workers: int = 8) -> DataFrame:
     """Run every plan of ``plans`` on ``df``; each result is written to
     ``out_dir/plan_id=<id>``. Returns one summary row per plan."""
     by_plan: dict[int, list[Row]] = defaultdict(list)

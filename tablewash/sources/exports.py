@@ -19,11 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewash.core import ROW_ID, col
+from tablewash.core import ROW_ID, col, spread
 from tablewash.functions.ordering import number_rows
-from tablewash.functions.text import python_float_text, timestamp_text
+from tablewash.functions.text import python_float_text, timestamp_text, with_float_text
 
 SHEET_ROW_LIMIT = 1_048_575  # data rows that fit one sheet under its header row
+ROWS_PER_WORKBOOK = 250_000  # default shard: within the limit, and small enough to spread the work
 
 
 def quote_field(text: Column) -> Column:
@@ -46,6 +47,21 @@ def _fraction_columns(df: DataFrame) -> dict[str, bool]:
     return {c: bool(row[f"f{i}"]) for i, c in enumerate(ts)}
 
 
+def field_raw_text(c: Column, dtype: T.DataType, with_fraction: bool = False) -> Column:
+    """Text of one value as pandas writes it, before quoting; NULL stays NULL."""
+    if isinstance(dtype, T.BooleanType):
+        return F.when(c, "True").when(~c, "False")
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return timestamp_text(c, with_fraction)
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        return python_float_text(c.cast("double"))
+    if isinstance(dtype, T.DateType):
+        return F.date_format(c, "yyyy-MM-dd")
+    if isinstance(dtype, (T.ArrayType, T.MapType, T.StructType)):
+        return F.to_json(c)
+    return c.cast("string")
+
+
 def field_text(c: Column, dtype: T.DataType, with_fraction: bool = False) -> Column:
     """Text of one value in a CSV export; NULL is the empty field."""
     if isinstance(dtype, T.BooleanType):
@@ -69,8 +85,16 @@ def csv_text_lines(df: DataFrame, order_col: str = ROW_ID, columns=None) -> Data
     cols = list(columns) if columns is not None else df.columns
     types = {f.name: f.dataType for f in df.schema.fields}
     fractions = _fraction_columns(df.select(*[col(c) for c in cols]))
-    line = F.concat_ws(",", *[field_text(col(c), types[c], fractions.get(c, False)) for c in cols])
-    body = number_rows(df.select(col(order_col).alias("_order"), line.alias("line")), [F.col("_order").asc()], "_pos")
+    staged = spread(df).select(col(order_col).alias("_order"), *[col(c).alias(f"_v{i}") for i, c in enumerate(cols)])
+    # Each field's text is its own column first, so quoting refers to it
+    # rather than re-evaluating it.
+    for i, c in enumerate(cols):
+        if isinstance(types[c], (T.DoubleType, T.FloatType)):
+            staged = with_float_text(staged, F.col(f"_v{i}"), f"_t{i}")
+        else:
+            staged = staged.withColumn(f"_t{i}", field_raw_text(F.col(f"_v{i}"), types[c], fractions.get(c, False)))
+    line = F.concat_ws(",", *[F.coalesce(quote_field(F.col(f"_t{i}")), F.lit("")) for i in range(len(cols))])
+    body = number_rows(staged.select("_order", line.alias("line")), [F.col("_order").asc()], "_pos")
     body = body.select((F.col("_pos") + 1).cast("long").alias("line_no"), "line")
     header = ",".join(c if not any(ch in c for ch in ',"\r\n') else '"' + c.replace('"', '""') + '"' for c in cols)
     head = df.sparkSession.createDataFrame([(1, header)], "line_no long, line string")
@@ -109,18 +133,6 @@ def overview_csv_lines(overview: DataFrame) -> DataFrame:
 # Workbooks -----------------------------------------------------------------
 
 
-def _cell_xml(ref: str, value) -> str:
-    if value is None or (isinstance(value, float) and value != value):
-        return ""
-    if isinstance(value, bool):
-        return f'<c r="{ref}" t="b"><v>{int(value)}</v></c>'
-    if isinstance(value, (int, float)) and not isinstance(value, bool):
-        if isinstance(value, float) and value in (float("inf"), float("-inf")):
-            return f'<c r="{ref}" t="inlineStr"><is><t>{"inf" if value > 0 else "-inf"}</t></is></c>'
-        return f'<c r="{ref}"><v>{value!r}</v></c>'
-    return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{escape(str(value))}</t></is></c>'
-
-
 def _column_letter(i: int) -> str:
     s = ""
     i += 1
@@ -130,21 +142,85 @@ def _column_letter(i: int) -> str:
     return s
 
 
+def _xml_text(v) -> str:
+    return escape(str(v))
+
+
+_XML_INVALID = "[\\x00-\\x08\\x0B\\x0C\\x0E-\\x1F]"  # characters XML 1.0 cannot carry
+
+
+def cell_xml(c: Column, dtype: T.DataType) -> Column:
+    """The ``<c>`` element of one sheet cell as a Spark expression. Numbers
+    are stored as numbers, booleans as booleans and everything else as inline
+    text. Cells carry no reference: a missing value is an empty ``<c/>``,
+    which keeps the next cells in their columns."""
+    open_ = F.lit("<c")
+    if isinstance(dtype, T.BooleanType):
+        xml = F.concat(open_, F.lit(' t="b"><v>'), F.when(c, "1").otherwise("0"), F.lit("</v></c>"))
+    elif isinstance(dtype, T.NumericType):
+        x = c.cast("double") if isinstance(dtype, (T.FloatType, T.DoubleType)) else c
+        text = F.concat(open_, F.lit(' t="inlineStr"><is><t>'), F.when(x > 0, "inf").otherwise("-inf"), F.lit("</t></is></c>"))
+        number = F.concat(open_, F.lit("><v>"), x.cast("string"), F.lit("</v></c>"))
+        if isinstance(dtype, (T.FloatType, T.DoubleType)):
+            xml = F.when(F.abs(x) == F.lit(float("inf")), text).otherwise(number)
+        else:
+            xml = number
+    else:
+        if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+            raw = timestamp_text(c)
+        else:
+            raw = c.cast("string")
+        safe = F.regexp_replace(raw, _XML_INVALID, "")
+        safe = F.replace(F.replace(F.replace(safe, F.lit("&"), F.lit("&amp;")), F.lit("<"), F.lit("&lt;")), F.lit(">"), F.lit("&gt;"))
+        xml = F.concat(open_, F.lit(' t="inlineStr"><is><t xml:space="preserve">'), safe, F.lit("</t></is></c>"))
+    return F.coalesce(F.when(c.isNotNull(), xml), F.lit("<c/>"))
+
+
+def sheet_bytes(row_xml: list[str], columns: list[str], sheet_name: str = "Sheet1") -> bytes:
+    """A one-sheet .xlsx workbook from ready ``<row>`` elements (data rows
+    numbered from 2) and the header names."""
+    header = "".join(
+        f'<c t="inlineStr"><is><t xml:space="preserve">{_xml_text(c)}</t></is></c>' for c in columns
+    )
+    sheet = (
+        '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+        '<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>'
+        + f"<row>{header}</row>"
+        + "".join(row_xml)
+        + "</sheetData></worksheet>"
+    )
+    return _package(sheet, sheet_name)
+
+
 def workbook_bytes(pdf: pd.DataFrame, sheet_name: str = "Sheet1") -> bytes:
     """A one-sheet .xlsx workbook (header row + data) built with the standard
-    library: inline strings, numbers and booleans."""
+    library: inline strings, numbers and booleans. Cells are rendered a
+    column at a time."""
     name = (sheet_name or "Sheet1")[:31]
     letters = [_column_letter(i) for i in range(len(pdf.columns))]
-    rows = ['<row r="1">' + "".join(_cell_xml(f"{letters[j]}1", str(c)) for j, c in enumerate(pdf.columns)) + "</row>"]
-    values = pdf.astype(object).where(pdf.notna(), None).itertuples(index=False, name=None)
-    for i, rec in enumerate(values, start=2):
-        rows.append(f'<row r="{i}">' + "".join(_cell_xml(f"{letters[j]}{i}", v) for j, v in enumerate(rec)) + "</row>")
+    body = pdf.reset_index(drop=True).astype(object)
+    row_no = pd.Series(range(2, len(body) + 2), dtype=object).astype(str)
+    header = "".join(
+        f'<c r="{letters[j]}1" t="inlineStr"><is><t xml:space="preserve">{_xml_text(c)}</t></is></c>'
+        for j, c in enumerate(pdf.columns)
+    )
+    rows = '<row r="' + row_no + '">'
+    for j, c in enumerate(body.columns):
+        rows = rows + _column_cells(body[c], letters[j] + row_no)
+    rows = rows + "</row>"
     sheet = (
         '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
         '<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>'
-        + "".join(rows)
+        + f'<row r="1">{header}</row>'
+        + "".join(rows.tolist())
         + "</sheetData></worksheet>"
     )
+    return _package(sheet, name)
+
+
+def _package(sheet: str, sheet_name: str) -> bytes:
+    """Zip one worksheet into a workbook."""
+    name = (sheet_name or "Sheet1")[:31]
     parts = {
         "[Content_Types].xml": (
             '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
@@ -182,53 +258,52 @@ def workbook_bytes(pdf: pd.DataFrame, sheet_name: str = "Sheet1") -> bytes:
     return buf.getvalue()
 
 
-def _excel_ready(df: DataFrame, order_col: str) -> DataFrame:
-    """Timestamps as text, everything else as is (a sheet has no timezone-free
-    datetime without a style table)."""
-    out = []
-    for f in df.schema.fields:
-        if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)):
-            out.append(timestamp_text(col(f.name)).alias(f.name))
-        else:
-            out.append(col(f.name))
-    return df.select(*out)
-
-
 def export_workbooks(
     df: DataFrame,
     out_dir: str,
     order_col: str = ROW_ID,
-    rows_per_sheet: int = SHEET_ROW_LIMIT,
+    rows_per_sheet: int = ROWS_PER_WORKBOOK,
     sheet_name: str = "Sheet1",
 ) -> DataFrame:
     """Write ``df`` as workbooks of at most ``rows_per_sheet`` data rows each,
     in order, and return the manifest ``(shard, file_name, rows, first_id,
-    last_id, path)``. Workbook bytes are also kept in a Parquet table under
+    last_id, path)``.
+
+    Every row's sheet XML is rendered by Spark expressions in parallel; each
+    shard (a group of bounded size) is then zipped into one workbook on an
+    executor. Workbook bytes are kept in a Parquet table under
     ``out_dir/content`` so the export works on any file system; on a local or
-    mounted file system the ``.xlsx`` files are written next to it."""
-    data = _excel_ready(df, order_col)
-    numbered = number_rows(data, [col(order_col).asc()], "_pos")
-    sharded = numbered.withColumn("_shard", ((F.col("_pos") - 1) / F.lit(rows_per_sheet)).cast("long"))
+    mounted file system the ``.xlsx`` files are written next to it.
+    """
+    if rows_per_sheet > SHEET_ROW_LIMIT:
+        raise ValueError(f"a sheet holds at most {SHEET_ROW_LIMIT} data rows")
     columns = df.columns
+    types = {f.name: f.dataType for f in df.schema.fields}
+    cells = [cell_xml(col(c), types[c]) for c in columns]
+    rendered = spread(df).select(
+        col(order_col).alias("_id"), F.concat(F.lit("<row>"), *cells, F.lit("</row>")).alias("_xml")
+    )
+    numbered = number_rows(rendered, [F.col("_id").asc()], "_pos")
+    shard = ((F.col("_pos") - 1) / F.lit(rows_per_sheet)).cast("long")
+    rows = numbered.select(shard.alias("_shard"), "_pos", "_id", "_xml")
 
     def build(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("_pos")
-        shard = int(pdf["_shard"].iloc[0])
-        body = pdf[columns]
-        content = workbook_bytes(body, sheet_name)
+        shard_no = int(pdf["_shard"].iloc[0])
+        content = sheet_bytes(pdf["_xml"].tolist(), columns, sheet_name)
         return pd.DataFrame(
             {
-                "shard": [shard],
-                "file_name": [f"part-{shard:05d}.xlsx"],
-                "rows": [len(body)],
-                "first_id": [int(pdf[order_col].iloc[0])],
-                "last_id": [int(pdf[order_col].iloc[-1])],
+                "shard": [shard_no],
+                "file_name": [f"part-{shard_no:05d}.xlsx"],
+                "rows": [len(pdf)],
+                "first_id": [int(pdf["_id"].iloc[0])],
+                "last_id": [int(pdf["_id"].iloc[-1])],
                 "content": [content],
             }
         )
 
     schema = "shard long, file_name string, rows long, first_id long, last_id long, content binary"
-    books = sharded.groupBy("_shard").applyInPandas(build, schema)
+    books = rows.groupBy("_shard").applyInPandas(build, schema)
     content_path = os.path.join(out_dir, "content")
     books.write.mode("errorifexists").parquet(content_path)
     stored = df.sparkSession.read.parquet(content_path)
@@ -236,8 +311,9 @@ def export_workbooks(
     if local:
         target = out_dir[len("file:"):] if out_dir.startswith("file:") else out_dir
 
-        def save(rows) -> None:
-            for r in rows:
+        def save(part) -> None:
+            os.makedirs(target, exist_ok=True)
+            for r in part:
                 with open(os.path.join(target, r["file_name"]), "wb") as fh:
                     fh.write(r["content"])
 
