@@ -55,3 +55,19 @@ def hot_meter_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """kwh of the busiest meter over read_at, current versions only."""
     latest = current_readings(spark, data_dir).where(F.col("meter_id") == F.lit(HOT_METER))
     return charts.line_table(latest, "read_at", "kwh", order_col="reading_id")
+
+
+def quality_flag_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency table of quality_flag as delivered, NULL labelled Missing:
+    shows the spelling variants ('ok', 'ok ', 'OK') a cleaning step must fold."""
+    return profile.categorical_summary(load_meter_reads(spark, data_dir), "quality_flag")
+
+
+def current_readings_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns of the current readings with gaps, in reading_id order."""
+    return profile.missing_values_analysis(current_readings(spark, data_dir), order_col="reading_id")
+
+
+def current_readings_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of the numeric columns of the current readings."""
+    return charts.correlation_matrix(current_readings(spark, data_dir), order_col="reading_id")
