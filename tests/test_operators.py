@@ -217,6 +217,12 @@ def test_growth(spark):
     assert col_values(transforms.calculate_growth(gaps, "A"), "A_growth") == [None, 0.0, 10.0, -100.0, None]
 
 
+def test_growth_without_carrying_gaps(spark):
+    gaps = table(spark, "A double", [100.0, None, 110.0, 0.0, 5.0])
+    got = col_values(transforms.calculate_growth(gaps, "A", carry_gaps=False), "A_growth")
+    assert got == [None, None, None, -100.0, None]
+
+
 def test_rerun_overwrites_derived_column(spark):
     df = table(spark, "A long", [1, 2])
     twice = transforms.rank_column(transforms.rank_column(df, "A"), "A", False)

@@ -56,6 +56,13 @@ def test_previous_value_per_group_sorted_path(spark, monkeypatch):
     assert small == large
 
 
+def test_growth_without_carry_sorted_path(spark, monkeypatch):
+    df = _frame(spark)
+    build = lambda: transforms.calculate_growth(df, "v", carry_gaps=False)
+    small, large = _both(spark, monkeypatch, build)
+    assert small == large
+
+
 def test_rank_and_growth_sorted_path(spark, monkeypatch):
     df = _frame(spark)
     build = lambda: transforms.calculate_growth(transforms.rank_column(df, "v", False), "v")
