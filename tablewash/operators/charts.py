@@ -208,22 +208,33 @@ def correlation_matrix(
             a = centered(cols[i], centers)
             b = centered(cols[j], centers)
             both = a.isNotNull() & b.isNotNull()
+            ai = F.when(both, a)
+            bj = F.when(both, b)
             aggs += [
-                F.regr_count(b, a).alias(f"n{k}"),
-                F.regr_sxx(b, a).alias(f"xx{k}"),
-                F.regr_syy(b, a).alias(f"yy{k}"),
-                F.regr_sxy(b, a).alias(f"xy{k}"),
-                F.count_if(both & ((F.abs(a) == F.lit(_INF)) | (F.abs(b) == F.lit(_INF)))).alias(
-                    f"inf{k}"
-                ),
+                F.count_if(both).alias(f"n{k}"),
+                F.sum(ai).alias(f"sa{k}"),
+                F.sum(bj).alias(f"sb{k}"),
+                F.sum(ai * ai).alias(f"aa{k}"),
+                F.sum(bj * bj).alias(f"bb{k}"),
+                F.sum(ai * bj).alias(f"ab{k}"),
+                F.min(ai).alias(f"amin{k}"),
+                F.max(ai).alias(f"amax{k}"),
+                F.min(bj).alias(f"bmin{k}"),
+                F.max(bj).alias(f"bmax{k}"),
+                F.count_if(both & ((F.abs(a) == F.lit(_INF)) | (F.abs(b) == F.lit(_INF)))).alias(f"inf{k}"),
             ]
         row = df.agg(*aggs).first()
         for k, (i, j) in enumerate(chunk):
-            n, xx, yy, xy = row[f"n{k}"], row[f"xx{k}"], row[f"yy{k}"], row[f"xy{k}"]
+            n = row[f"n{k}"]
             value = None
-            if n is not None and n >= 2 and row[f"inf{k}"] == 0 and xx and yy:
-                if xx > 0 and yy > 0:
-                    value = 1.0 if i == j else xy / (math.sqrt(xx) * math.sqrt(yy))
+            constant = row[f"amin{k}"] == row[f"amax{k}"] or row[f"bmin{k}"] == row[f"bmax{k}"]
+            if n >= 2 and row[f"inf{k}"] == 0 and not constant:
+                sa, sb = row[f"sa{k}"], row[f"sb{k}"]
+                sxx = row[f"aa{k}"] - sa * sa / n
+                syy = row[f"bb{k}"] - sb * sb / n
+                sxy = row[f"ab{k}"] - sa * sb / n
+                if sxx > 0 and syy > 0:
+                    value = 1.0 if i == j else max(-1.0, min(1.0, sxy / (math.sqrt(sxx) * math.sqrt(syy))))
                     if math.isnan(value):
                         value = None
             found[(i, j)] = value
