@@ -29,7 +29,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewash.core import BROADCAST_ROWS
+from tablewash.core import BROADCAST_ROWS, checkpoint_dir
 
 # Key bits settled by each pass, from the most significant end.
 LEVEL_BITS = (20, 20, 24)
@@ -119,6 +119,7 @@ def select_ranks(values: DataFrame, keys: Sequence[str], targets: DataFrame) ->
     )
     pending_rows = None
     settled: list[DataFrame] = []
+    held: list[DataFrame] = []
     shift_before = 64
     for level, bits in enumerate(LEVEL_BITS):
         shift = shift_before - bits
@@ -162,6 +163,7 @@ def select_ranks(values: DataFrame, keys: Sequence[str], targets: DataFrame) ->
             F.col("h._vmax").alias("_vmax"),
         )
         step = step.persist(StorageLevel.MEMORY_AND_DISK)
+        held.append(step)
         last = level == len(LEVEL_BITS) - 1
         done = step if last else step.where(F.col("_vmin") == F.col("_vmax"))
         settled.append(done.select(*keys, "rank", F.col("_vmin").alias("value")))
@@ -175,6 +177,13 @@ def select_ranks(values: DataFrame, keys: Sequence[str], targets: DataFrame) ->
     out = settled[0]
     for s in settled[1:]:
         out = out.unionByName(s)
+    # The picked values (a few per group) are written to the shared
+    # checkpoint folder, which cuts the lineage of the passes and lets their
+    # cached steps go.
+    checkpoint_dir(values.sparkSession)
+    out = out.checkpoint(eager=True)
+    for h in held:
+        h.unpersist()
     return out
 
 
