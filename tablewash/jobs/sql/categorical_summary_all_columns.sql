@@ -14,5 +14,5 @@ WITH v AS (
   UNION ALL
   SELECT 'notes' AS "column", coalesce(notes, 'Missing') AS value FROM shipments),
 n AS (SELECT count(*) AS n_rows FROM shipments)
-SELECT "column", value, count(*) AS frequency, (CASE WHEN (count(*) * 100.0 / min(n_rows)) IS NULL OR isnan(CAST((count(*) * 100.0 / min(n_rows)) AS DOUBLE)) OR isinf(CAST((count(*) * 100.0 / min(n_rows)) AS DOUBLE)) THEN CAST((count(*) * 100.0 / min(n_rows)) AS DOUBLE) WHEN abs(CAST((count(*) * 100.0 / min(n_rows)) AS DOUBLE)) >= 1e17 THEN CAST((count(*) * 100.0 / min(n_rows)) AS DOUBLE) ELSE CAST(round_even(CAST(CAST(CAST((count(*) * 100.0 / min(n_rows)) AS DOUBLE) AS VARCHAR) AS DECIMAL(38,20)), 2) AS DOUBLE) + 0.0 END) AS percentage
+SELECT "column", value, count(*) AS frequency, (CASE WHEN (CAST(count(*) AS DOUBLE) / min(n_rows) * 100) IS NULL OR isnan(CAST((CAST(count(*) AS DOUBLE) / min(n_rows) * 100) AS DOUBLE)) OR isinf(CAST((CAST(count(*) AS DOUBLE) / min(n_rows) * 100) AS DOUBLE)) THEN CAST((CAST(count(*) AS DOUBLE) / min(n_rows) * 100) AS DOUBLE) WHEN abs(CAST((CAST(count(*) AS DOUBLE) / min(n_rows) * 100) AS DOUBLE)) >= 1e17 THEN CAST((CAST(count(*) AS DOUBLE) / min(n_rows) * 100) AS DOUBLE) ELSE CAST(round_even(CAST(CAST(CAST((CAST(count(*) AS DOUBLE) / min(n_rows) * 100) AS DOUBLE) AS VARCHAR) AS DECIMAL(38,20)), 2) AS DOUBLE) + 0.0 END) AS percentage
 FROM v, n GROUP BY "column", value

@@ -36,12 +36,12 @@ lv AS (
   UNION ALL
   SELECT 'delivery_days' AS "column", CAST(delivery_days AS DOUBLE) AS x FROM s),
 o AS (SELECT fz.column, count_if(lv.x < fz.lo OR lv.x > fz.hi) AS outliers FROM fz JOIN lv ON lv.column = fz.column GROUP BY fz.column),
-pen AS (SELECT coalesce(avg(o.outliers * 1.0 / fz.nn), 0) AS p FROM fz JOIN o ON o.column = fz.column),
+pen AS (SELECT coalesce(avg(CAST(o.outliers AS DOUBLE) / fz.nn), 0) AS p FROM fz JOIN o ON o.column = fz.column),
 f AS (SELECT count(*) AS n_rows, count_if(file_id IS NULL) + count_if(shipment_ref IS NULL) + count_if(warehouse IS NULL) + count_if(carrier IS NULL) + count_if(weight_kg IS NULL) + count_if(distance_km IS NULL) + count_if(cost IS NULL) + count_if(items IS NULL) + count_if(pallets IS NULL) + count_if(delivery_days IS NULL) + count_if(is_express IS NULL) + count_if(shipped_at IS NULL) + count_if(status IS NULL) + count_if(notes IS NULL) AS missing FROM s),
 d AS (SELECT count(*) AS n_distinct FROM (SELECT DISTINCT file_id, shipment_ref, warehouse, carrier, weight_kg, distance_km, cost, items, pallets, delivery_days, is_express, shipped_at, status, notes FROM s)),
 score AS (
   SELECT n_rows, missing, n_rows - n_distinct AS duplicates,
          CASE WHEN n_rows = 0 THEN 0.0 ELSE greatest(0.0, least(100.0,
-           (CASE WHEN (100 - 40.0 * missing / (n_rows * 14) - 30.0 * (n_rows - n_distinct) / n_rows - 30.0 * p) IS NULL OR isnan(CAST((100 - 40.0 * missing / (n_rows * 14) - 30.0 * (n_rows - n_distinct) / n_rows - 30.0 * p) AS DOUBLE)) OR isinf(CAST((100 - 40.0 * missing / (n_rows * 14) - 30.0 * (n_rows - n_distinct) / n_rows - 30.0 * p) AS DOUBLE)) THEN CAST((100 - 40.0 * missing / (n_rows * 14) - 30.0 * (n_rows - n_distinct) / n_rows - 30.0 * p) AS DOUBLE) WHEN abs(CAST((100 - 40.0 * missing / (n_rows * 14) - 30.0 * (n_rows - n_distinct) / n_rows - 30.0 * p) AS DOUBLE)) >= 1e17 THEN CAST((100 - 40.0 * missing / (n_rows * 14) - 30.0 * (n_rows - n_distinct) / n_rows - 30.0 * p) AS DOUBLE) ELSE CAST(round_even(CAST(CAST(CAST((100 - 40.0 * missing / (n_rows * 14) - 30.0 * (n_rows - n_distinct) / n_rows - 30.0 * p) AS DOUBLE) AS VARCHAR) AS DECIMAL(38,20)), 1) AS DOUBLE) + 0.0 END))) END AS quality_score
+           (CASE WHEN (100 - CAST(40 * missing AS DOUBLE) / (n_rows * 14) - CAST(30 * (n_rows - n_distinct) AS DOUBLE) / n_rows - 30 * CAST(p AS DOUBLE)) IS NULL OR isnan(CAST((100 - CAST(40 * missing AS DOUBLE) / (n_rows * 14) - CAST(30 * (n_rows - n_distinct) AS DOUBLE) / n_rows - 30 * CAST(p AS DOUBLE)) AS DOUBLE)) OR isinf(CAST((100 - CAST(40 * missing AS DOUBLE) / (n_rows * 14) - CAST(30 * (n_rows - n_distinct) AS DOUBLE) / n_rows - 30 * CAST(p AS DOUBLE)) AS DOUBLE)) THEN CAST((100 - CAST(40 * missing AS DOUBLE) / (n_rows * 14) - CAST(30 * (n_rows - n_distinct) AS DOUBLE) / n_rows - 30 * CAST(p AS DOUBLE)) AS DOUBLE) WHEN abs(CAST((100 - CAST(40 * missing AS DOUBLE) / (n_rows * 14) - CAST(30 * (n_rows - n_distinct) AS DOUBLE) / n_rows - 30 * CAST(p AS DOUBLE)) AS DOUBLE)) >= 1e17 THEN CAST((100 - CAST(40 * missing AS DOUBLE) / (n_rows * 14) - CAST(30 * (n_rows - n_distinct) AS DOUBLE) / n_rows - 30 * CAST(p AS DOUBLE)) AS DOUBLE) ELSE CAST(round_even(CAST(CAST(CAST((100 - CAST(40 * missing AS DOUBLE) / (n_rows * 14) - CAST(30 * (n_rows - n_distinct) AS DOUBLE) / n_rows - 30 * CAST(p AS DOUBLE)) AS DOUBLE) AS VARCHAR) AS DECIMAL(38,20)), 1) AS DOUBLE) + 0.0 END))) END AS quality_score
   FROM f, d, pen)
 SELECT quality_score FROM score

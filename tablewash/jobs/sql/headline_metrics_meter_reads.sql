@@ -23,9 +23,9 @@ lv AS (
   UNION ALL
   SELECT 'temperature_c' AS col, CAST(temperature_c AS DOUBLE) AS x FROM m),
 o AS (SELECT fz.col, min(fz.nn) AS nn, count_if(lv.x < fz.lo OR lv.x > fz.hi) AS outliers FROM fz JOIN lv ON lv.col = fz.col GROUP BY fz.col),
-pen AS (SELECT coalesce(avg(outliers * 1.0 / nn), 0) AS p FROM o),
+pen AS (SELECT coalesce(avg(CAST(outliers AS DOUBLE) / nn), 0) AS p FROM o),
 f AS (SELECT count(*) AS n_rows, count_if(reading_id IS NULL) + count_if(meter_id IS NULL) + count_if(read_at IS NULL) + count_if(received_at IS NULL) + count_if(kwh IS NULL) + count_if(temperature_c IS NULL) + count_if(unit IS NULL) + count_if(quality_flag IS NULL) AS missing FROM m),
 d AS (SELECT count(*) AS n_distinct FROM (SELECT DISTINCT * FROM m))
 SELECT n_rows, CAST(8 AS INTEGER) AS n_columns, missing, n_rows - n_distinct AS duplicates,
-       greatest(0.0, least(100.0, (CASE WHEN (100 - 40.0 * missing / (n_rows * 8) - 30.0 * (n_rows - n_distinct) / n_rows - 30.0 * p) IS NULL OR isnan(CAST((100 - 40.0 * missing / (n_rows * 8) - 30.0 * (n_rows - n_distinct) / n_rows - 30.0 * p) AS DOUBLE)) OR isinf(CAST((100 - 40.0 * missing / (n_rows * 8) - 30.0 * (n_rows - n_distinct) / n_rows - 30.0 * p) AS DOUBLE)) THEN CAST((100 - 40.0 * missing / (n_rows * 8) - 30.0 * (n_rows - n_distinct) / n_rows - 30.0 * p) AS DOUBLE) WHEN abs(CAST((100 - 40.0 * missing / (n_rows * 8) - 30.0 * (n_rows - n_distinct) / n_rows - 30.0 * p) AS DOUBLE)) >= 1e17 THEN CAST((100 - 40.0 * missing / (n_rows * 8) - 30.0 * (n_rows - n_distinct) / n_rows - 30.0 * p) AS DOUBLE) ELSE CAST(round_even(CAST(CAST(CAST((100 - 40.0 * missing / (n_rows * 8) - 30.0 * (n_rows - n_distinct) / n_rows - 30.0 * p) AS DOUBLE) AS VARCHAR) AS DECIMAL(38,20)), 1) AS DOUBLE) + 0.0 END))) AS quality_score
+       greatest(0.0, least(100.0, (CASE WHEN (100 - CAST(40 * missing AS DOUBLE) / (n_rows * 8) - CAST(30 * (n_rows - n_distinct) AS DOUBLE) / n_rows - 30 * CAST(p AS DOUBLE)) IS NULL OR isnan(CAST((100 - CAST(40 * missing AS DOUBLE) / (n_rows * 8) - CAST(30 * (n_rows - n_distinct) AS DOUBLE) / n_rows - 30 * CAST(p AS DOUBLE)) AS DOUBLE)) OR isinf(CAST((100 - CAST(40 * missing AS DOUBLE) / (n_rows * 8) - CAST(30 * (n_rows - n_distinct) AS DOUBLE) / n_rows - 30 * CAST(p AS DOUBLE)) AS DOUBLE)) THEN CAST((100 - CAST(40 * missing AS DOUBLE) / (n_rows * 8) - CAST(30 * (n_rows - n_distinct) AS DOUBLE) / n_rows - 30 * CAST(p AS DOUBLE)) AS DOUBLE) WHEN abs(CAST((100 - CAST(40 * missing AS DOUBLE) / (n_rows * 8) - CAST(30 * (n_rows - n_distinct) AS DOUBLE) / n_rows - 30 * CAST(p AS DOUBLE)) AS DOUBLE)) >= 1e17 THEN CAST((100 - CAST(40 * missing AS DOUBLE) / (n_rows * 8) - CAST(30 * (n_rows - n_distinct) AS DOUBLE) / n_rows - 30 * CAST(p AS DOUBLE)) AS DOUBLE) ELSE CAST(round_even(CAST(CAST(CAST((100 - CAST(40 * missing AS DOUBLE) / (n_rows * 8) - CAST(30 * (n_rows - n_distinct) AS DOUBLE) / n_rows - 30 * CAST(p AS DOUBLE)) AS DOUBLE) AS VARCHAR) AS DECIMAL(38,20)), 1) AS DOUBLE) + 0.0 END))) AS quality_score
 FROM f, d, pen

@@ -41,7 +41,7 @@ per_col AS (
   SELECT "column", min(col_pos) AS col_pos, count(*) AS missing,
          string_agg(CAST(pos AS VARCHAR), ', ' ORDER BY pos) FILTER (WHERE k <= 5) AS firsts
   FROM ranked GROUP BY "column")
-SELECT "column", missing, (CASE WHEN (missing * 100.0 / n_rows) IS NULL OR isnan(CAST((missing * 100.0 / n_rows) AS DOUBLE)) OR isinf(CAST((missing * 100.0 / n_rows) AS DOUBLE)) THEN CAST((missing * 100.0 / n_rows) AS DOUBLE) WHEN abs(CAST((missing * 100.0 / n_rows) AS DOUBLE)) >= 1e17 THEN CAST((missing * 100.0 / n_rows) AS DOUBLE) ELSE CAST(round_even(CAST(CAST(CAST((missing * 100.0 / n_rows) AS DOUBLE) AS VARCHAR) AS DECIMAL(38,20)), 2) AS DOUBLE) + 0.0 END) AS missing_pct,
+SELECT "column", missing, (CASE WHEN (CAST(missing AS DOUBLE) / n_rows * 100) IS NULL OR isnan(CAST((CAST(missing AS DOUBLE) / n_rows * 100) AS DOUBLE)) OR isinf(CAST((CAST(missing AS DOUBLE) / n_rows * 100) AS DOUBLE)) THEN CAST((CAST(missing AS DOUBLE) / n_rows * 100) AS DOUBLE) WHEN abs(CAST((CAST(missing AS DOUBLE) / n_rows * 100) AS DOUBLE)) >= 1e17 THEN CAST((CAST(missing AS DOUBLE) / n_rows * 100) AS DOUBLE) ELSE CAST(round_even(CAST(CAST(CAST((CAST(missing AS DOUBLE) / n_rows * 100) AS DOUBLE) AS VARCHAR) AS DECIMAL(38,20)), 2) AS DOUBLE) + 0.0 END) AS missing_pct,
        firsts || CASE WHEN missing > 5 THEN '... (+' || CAST(missing - 5 AS VARCHAR) || ')' ELSE '' END AS row_numbers,
        CAST(row_number() OVER (ORDER BY missing DESC, col_pos) AS INTEGER) AS report_rank
 FROM per_col, n

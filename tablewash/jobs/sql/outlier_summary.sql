@@ -36,6 +36,6 @@ lv AS (
   UNION ALL
   SELECT 'delivery_days' AS "column", CAST(delivery_days AS DOUBLE) AS x FROM s),
 o AS (SELECT fz.column, count_if(lv.x < fz.lo OR lv.x > fz.hi) AS outliers FROM fz JOIN lv ON lv.column = fz.column GROUP BY fz.column)
-SELECT fz.column, o.outliers, (CASE WHEN (o.outliers * 100.0 / fz.nn) IS NULL OR isnan(CAST((o.outliers * 100.0 / fz.nn) AS DOUBLE)) OR isinf(CAST((o.outliers * 100.0 / fz.nn) AS DOUBLE)) THEN CAST((o.outliers * 100.0 / fz.nn) AS DOUBLE) WHEN abs(CAST((o.outliers * 100.0 / fz.nn) AS DOUBLE)) >= 1e17 THEN CAST((o.outliers * 100.0 / fz.nn) AS DOUBLE) ELSE CAST(round_even(CAST(CAST(CAST((o.outliers * 100.0 / fz.nn) AS DOUBLE) AS VARCHAR) AS DECIMAL(38,20)), 2) AS DOUBLE) + 0.0 END) AS outlier_pct,
+SELECT fz.column, o.outliers, (CASE WHEN (CAST(o.outliers AS DOUBLE) / fz.nn * 100) IS NULL OR isnan(CAST((CAST(o.outliers AS DOUBLE) / fz.nn * 100) AS DOUBLE)) OR isinf(CAST((CAST(o.outliers AS DOUBLE) / fz.nn * 100) AS DOUBLE)) THEN CAST((CAST(o.outliers AS DOUBLE) / fz.nn * 100) AS DOUBLE) WHEN abs(CAST((CAST(o.outliers AS DOUBLE) / fz.nn * 100) AS DOUBLE)) >= 1e17 THEN CAST((CAST(o.outliers AS DOUBLE) / fz.nn * 100) AS DOUBLE) ELSE CAST(round_even(CAST(CAST(CAST((CAST(o.outliers AS DOUBLE) / fz.nn * 100) AS DOUBLE) AS VARCHAR) AS DECIMAL(38,20)), 2) AS DOUBLE) + 0.0 END) AS outlier_pct,
        (CASE WHEN (fz.lo) IS NULL OR isnan(CAST((fz.lo) AS DOUBLE)) OR isinf(CAST((fz.lo) AS DOUBLE)) THEN CAST((fz.lo) AS DOUBLE) WHEN abs(CAST((fz.lo) AS DOUBLE)) >= 1e17 THEN CAST((fz.lo) AS DOUBLE) ELSE CAST(round_even(CAST(CAST(CAST((fz.lo) AS DOUBLE) AS VARCHAR) AS DECIMAL(38,20)), 2) AS DOUBLE) + 0.0 END) AS lower_bound, (CASE WHEN (fz.hi) IS NULL OR isnan(CAST((fz.hi) AS DOUBLE)) OR isinf(CAST((fz.hi) AS DOUBLE)) THEN CAST((fz.hi) AS DOUBLE) WHEN abs(CAST((fz.hi) AS DOUBLE)) >= 1e17 THEN CAST((fz.hi) AS DOUBLE) ELSE CAST(round_even(CAST(CAST(CAST((fz.hi) AS DOUBLE) AS VARCHAR) AS DECIMAL(38,20)), 2) AS DOUBLE) + 0.0 END) AS upper_bound
 FROM fz JOIN o ON o.column = fz.column

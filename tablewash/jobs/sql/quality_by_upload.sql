@@ -33,9 +33,9 @@ lv AS (
   SELECT file_id, 'delivery_days' AS col, CAST(delivery_days AS DOUBLE) AS x FROM s),
 o AS (SELECT fz.file_id, fz.col, min(fz.nn) AS nn, count_if(lv.x < fz.lo OR lv.x > fz.hi) AS outliers
       FROM fz JOIN lv ON lv.file_id = fz.file_id AND lv.col = fz.col GROUP BY fz.file_id, fz.col),
-pen AS (SELECT file_id, avg(outliers * 1.0 / nn) AS p FROM o GROUP BY file_id),
+pen AS (SELECT file_id, avg(CAST(outliers AS DOUBLE) / nn) AS p FROM o GROUP BY file_id),
 b AS (SELECT file_id, count(*) AS n_rows, count_if(shipment_ref IS NULL) + count_if(warehouse IS NULL) + count_if(carrier IS NULL) + count_if(weight_kg IS NULL) + count_if(distance_km IS NULL) + count_if(cost IS NULL) + count_if(items IS NULL) + count_if(pallets IS NULL) + count_if(delivery_days IS NULL) + count_if(is_express IS NULL) + count_if(shipped_at IS NULL) + count_if(status IS NULL) + count_if(notes IS NULL) AS missing FROM s GROUP BY file_id),
 d AS (SELECT file_id, count(*) AS n_distinct FROM (SELECT DISTINCT file_id, shipment_ref, warehouse, carrier, weight_kg, distance_km, cost, items, pallets, delivery_days, is_express, shipped_at, status, notes FROM s) GROUP BY file_id)
 SELECT b.file_id, b.n_rows, b.missing, b.n_rows - d.n_distinct AS duplicates,
-       greatest(0.0, least(100.0, (CASE WHEN (100 - 40.0 * b.missing / (b.n_rows * 13) - 30.0 * (b.n_rows - d.n_distinct) / b.n_rows - 30.0 * coalesce(pen.p, 0)) IS NULL OR isnan(CAST((100 - 40.0 * b.missing / (b.n_rows * 13) - 30.0 * (b.n_rows - d.n_distinct) / b.n_rows - 30.0 * coalesce(pen.p, 0)) AS DOUBLE)) OR isinf(CAST((100 - 40.0 * b.missing / (b.n_rows * 13) - 30.0 * (b.n_rows - d.n_distinct) / b.n_rows - 30.0 * coalesce(pen.p, 0)) AS DOUBLE)) THEN CAST((100 - 40.0 * b.missing / (b.n_rows * 13) - 30.0 * (b.n_rows - d.n_distinct) / b.n_rows - 30.0 * coalesce(pen.p, 0)) AS DOUBLE) WHEN abs(CAST((100 - 40.0 * b.missing / (b.n_rows * 13) - 30.0 * (b.n_rows - d.n_distinct) / b.n_rows - 30.0 * coalesce(pen.p, 0)) AS DOUBLE)) >= 1e17 THEN CAST((100 - 40.0 * b.missing / (b.n_rows * 13) - 30.0 * (b.n_rows - d.n_distinct) / b.n_rows - 30.0 * coalesce(pen.p, 0)) AS DOUBLE) ELSE CAST(round_even(CAST(CAST(CAST((100 - 40.0 * b.missing / (b.n_rows * 13) - 30.0 * (b.n_rows - d.n_distinct) / b.n_rows - 30.0 * coalesce(pen.p, 0)) AS DOUBLE) AS VARCHAR) AS DECIMAL(38,20)), 1) AS DOUBLE) + 0.0 END))) AS quality_score
+       greatest(0.0, least(100.0, (CASE WHEN (100 - CAST(40 * b.missing AS DOUBLE) / (b.n_rows * 13) - CAST(30 * (b.n_rows - d.n_distinct) AS DOUBLE) / b.n_rows - 30 * CAST(coalesce(pen.p, 0) AS DOUBLE)) IS NULL OR isnan(CAST((100 - CAST(40 * b.missing AS DOUBLE) / (b.n_rows * 13) - CAST(30 * (b.n_rows - d.n_distinct) AS DOUBLE) / b.n_rows - 30 * CAST(coalesce(pen.p, 0) AS DOUBLE)) AS DOUBLE)) OR isinf(CAST((100 - CAST(40 * b.missing AS DOUBLE) / (b.n_rows * 13) - CAST(30 * (b.n_rows - d.n_distinct) AS DOUBLE) / b.n_rows - 30 * CAST(coalesce(pen.p, 0) AS DOUBLE)) AS DOUBLE)) THEN CAST((100 - CAST(40 * b.missing AS DOUBLE) / (b.n_rows * 13) - CAST(30 * (b.n_rows - d.n_distinct) AS DOUBLE) / b.n_rows - 30 * CAST(coalesce(pen.p, 0) AS DOUBLE)) AS DOUBLE) WHEN abs(CAST((100 - CAST(40 * b.missing AS DOUBLE) / (b.n_rows * 13) - CAST(30 * (b.n_rows - d.n_distinct) AS DOUBLE) / b.n_rows - 30 * CAST(coalesce(pen.p, 0) AS DOUBLE)) AS DOUBLE)) >= 1e17 THEN CAST((100 - CAST(40 * b.missing AS DOUBLE) / (b.n_rows * 13) - CAST(30 * (b.n_rows - d.n_distinct) AS DOUBLE) / b.n_rows - 30 * CAST(coalesce(pen.p, 0) AS DOUBLE)) AS DOUBLE) ELSE CAST(round_even(CAST(CAST(CAST((100 - CAST(40 * b.missing AS DOUBLE) / (b.n_rows * 13) - CAST(30 * (b.n_rows - d.n_distinct) AS DOUBLE) / b.n_rows - 30 * CAST(coalesce(pen.p, 0) AS DOUBLE)) AS DOUBLE) AS VARCHAR) AS DECIMAL(38,20)), 1) AS DOUBLE) + 0.0 END))) AS quality_score
 FROM b JOIN d ON d.file_id = b.file_id LEFT JOIN pen ON pen.file_id = b.file_id

@@ -322,9 +322,9 @@ def _usable_fences(
 def _quality(rows: int, n_cols: int, missing: int, dups: int, shares: list[float]) -> float:
     if rows == 0 or n_cols == 0:
         return 0.0
-    penalty_missing = missing / (rows * n_cols) * 40
-    penalty_dups = dups / rows * 30
-    penalty_outliers = (sum(shares) / len(shares)) * 30 if shares else 0.0
+    penalty_missing = 40 * missing / (rows * n_cols)
+    penalty_dups = 30 * dups / rows
+    penalty_outliers = 30 * (sum(shares) / len(shares)) if shares else 0.0
     score = 100 - penalty_missing - penalty_dups - penalty_outliers
     return float(max(0.0, min(100.0, round_py(score, 1))))
 

@@ -39,20 +39,37 @@ def norm(v):
     return v
 
 
+def _sort_key(row):
+    out = []
+    for v in row:
+        v = norm(v)
+        if isinstance(v, float) and math.isfinite(v):
+            v = float(f"{v:.6g}")
+        out.append((v is None, str(type(v)), v if v is not None else 0))
+    return out
+
+
+def _close(a, b) -> bool:
+    a, b = norm(a), norm(b)
+    if isinstance(a, float) and isinstance(b, float):
+        return a == b or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    return a == b
+
+
 def same_rows(spark_rows, spark_cols, duck_rows, duck_cols) -> list[str]:
     """Differences between the two results as multisets of rows (column order
-    taken from the Spark side)."""
+    taken from the Spark side). Floats agree to 9 significant digits, or
+    within 1e-12 near zero where cancellation leaves fewer digits."""
     problems = []
     if list(spark_cols) != list(duck_cols):
         problems.append(f"columns differ: {spark_cols} vs {duck_cols}")
         return problems
-    a = Counter(tuple(norm(v) for v in r) for r in spark_rows)
-    b = Counter(tuple(norm(v) for v in r) for r in duck_rows)
-    if a != b:
-        only_a = list((a - b).elements())[:5]
-        only_b = list((b - a).elements())[:5]
-        problems.append(
-            f"{sum((a - b).values())} rows only in Spark, {sum((b - a).values())} only in DuckDB; "
-            f"e.g. spark={only_a} duckdb={only_b}"
-        )
+    if len(spark_rows) != len(duck_rows):
+        problems.append(f"row counts differ: {len(spark_rows)} vs {len(duck_rows)}")
+        return problems
+    a = sorted((tuple(r) for r in spark_rows), key=_sort_key)
+    b = sorted((tuple(r) for r in duck_rows), key=_sort_key)
+    bad = [(x, y) for x, y in zip(a, b) if not all(_close(u, v) for u, v in zip(x, y))]
+    if bad:
+        problems.append(f"{len(bad)} rows differ; e.g. {bad[:3]}")
     return problems
