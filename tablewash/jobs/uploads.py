@@ -18,7 +18,9 @@ from tablewash.sources import uploads as up
 
 
 def _tables(spark: SparkSession, data_dir: str):
-    read = lambda name: spark.read.parquet(table_path(data_dir, name))
+    def read(name: str) -> DataFrame:
+        return spark.read.parquet(table_path(data_dir, name))
+
     return read("uploads"), read("csv_lines"), read("sheet_cells")
 
 

@@ -44,28 +44,36 @@ def test_numbering_sorted_path(spark, monkeypatch):
 
 def test_previous_value_sorted_path(spark, monkeypatch):
     df = _frame(spark)
-    build = lambda: ordering.previous_non_null(df, "v", [F.col("row_id")], "prev")
+    def build():
+        return ordering.previous_non_null(df, "v", [F.col("row_id")], "prev")
+
     small, large = _both(spark, monkeypatch, build)
     assert small == large
 
 
 def test_previous_value_per_group_sorted_path(spark, monkeypatch):
     df = _frame(spark)
-    build = lambda: ordering.previous_non_null(df, "v", [F.col("row_id")], "prev", partition_by=["g"])
+    def build():
+        return ordering.previous_non_null(df, "v", [F.col("row_id")], "prev", partition_by=["g"])
+
     small, large = _both(spark, monkeypatch, build)
     assert small == large
 
 
 def test_growth_without_carry_sorted_path(spark, monkeypatch):
     df = _frame(spark)
-    build = lambda: transforms.calculate_growth(df, "v", carry_gaps=False)
+    def build():
+        return transforms.calculate_growth(df, "v", carry_gaps=False)
+
     small, large = _both(spark, monkeypatch, build)
     assert small == large
 
 
 def test_rank_and_growth_sorted_path(spark, monkeypatch):
     df = _frame(spark)
-    build = lambda: transforms.calculate_growth(transforms.rank_column(df, "v", False), "v")
+    def build():
+        return transforms.calculate_growth(transforms.rank_column(df, "v", False), "v")
+
     small, large = _both(spark, monkeypatch, build)
     assert small == large
 
