@@ -411,3 +411,22 @@ def distinct_values(df: DataFrame, column: str, order_col: str = ROW_ID) -> Data
     located = numbered.join(firsts, "_first")
     ranked = number_rows(located, [F.col("first_row").asc()], "ordinal", n_rows=n_values)
     return ranked.select("value", "first_row", F.col("ordinal").cast("int"))
+
+
+def validate_table(df: DataFrame) -> DataFrame:
+    """One row ``(ok, message)`` for a loaded table; the first failing check
+    wins: no rows, no columns, columns named ``Unnamed...``, two names equal
+    ignoring case (Spark resolves names without case)."""
+    schema = "ok boolean, message string"
+    spark = df.sparkSession
+    names = df.columns
+    if df.isEmpty():
+        return spark.createDataFrame([(False, "Dataset is empty")], schema)
+    if not names:
+        return spark.createDataFrame([(False, "No columns found")], schema)
+    unnamed = [c for c in names if c.startswith("Unnamed")]
+    if unnamed:
+        return spark.createDataFrame([(False, f"Found {len(unnamed)} unnamed columns")], schema)
+    if len({c.lower() for c in names}) < len(names):
+        return spark.createDataFrame([(False, "Duplicate column names detected")], schema)
+    return spark.createDataFrame([(True, "OK")], schema)

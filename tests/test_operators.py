@@ -370,3 +370,12 @@ def test_order_results_do_not_depend_on_partitioning(spark, parts):
     assert ranks == [5.0, None, 4.0, 5.0, 2.0, None, 6.0, 4.0, 1.0, 3.0]
     assert growth == [None, 0.0, -40.0, 66.67, -80.0, 0.0, 700.0, -62.5, -100.0, None]
     assert numbers == list(range(1, 11))
+
+
+def test_validate_table(spark):
+    ok = table(spark, "A long", [1])
+    assert tuple(profile.validate_table(ok).first()) == (True, "OK")
+    empty = spark.createDataFrame([], "A long")
+    assert tuple(profile.validate_table(empty).first()) == (False, "Dataset is empty")
+    unnamed = spark.createDataFrame([(1, 2)], "`Unnamed: 1` long, b long")
+    assert tuple(profile.validate_table(unnamed).first()) == (False, "Found 1 unnamed columns")
