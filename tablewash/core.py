@@ -13,6 +13,8 @@ Conventions used by every operator:
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -136,10 +138,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
-        raise RuntimeError(
-            "Set spark.checkpoint.dir to a folder shared by all executors; "
-            "order-dependent operators on large tables checkpoint there."
-        )
+        if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder shared by all executors.")
+        configured = tempfile.mkdtemp(prefix="tablewash-checkpoints-")  # one machine: any folder is shared
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
