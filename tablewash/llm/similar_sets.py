@@ -15,7 +15,7 @@ indexed by the hashes of its segments only.
   indexed, with and without each of its shingles.
 
 Sets that share an index entry are not paired with each other. Each is compared
-exactly with the smallest id among them, the pivot. Two sets that were compared
+exactly with one of them, the pivot. Two sets that were compared
 with the same pivot and are not both linked to it can only be linked to each other
 if they share a difference to it: with D(x) the shingles in which x and the pivot
 differ, disjoint D(a) and D(b) would add up to more than d. The second round
@@ -196,8 +196,8 @@ def similar_documents(docs: DataFrame, *, words: int = 3, percent: int = 90, id_
 
     nodes = sets.where("size > 0 and id is not null").groupBy("print_a", "print_b").agg(F.min("id").alias("id"), F.first("entries").alias("entries"))
     indexed = nodes.select("id", F.explode("entries").alias("entry"))
-    shared = indexed.groupBy("entry").agg(F.min("id").alias("pivot"), F.max("id").alias("last")).where("pivot <> last").drop("last")
-    to_pivots = indexed.join(shared, "entry").where("id <> pivot").select("id", "pivot").distinct().checkpoint()
+    shared = indexed.groupBy("entry").agg(F.count("*").alias("n")).where("n > 1")
+    to_pivots = _with_pivots(indexed.join(shared, "entry").checkpoint()).checkpoint()
 
     found = to_pivots.select("id").union(to_pivots.select("pivot")).distinct()
     candidates = texts.join(found, "id", "left_semi").checkpoint()
@@ -218,6 +218,20 @@ def similar_documents(docs: DataFrame, *, words: int = 3, percent: int = 90, id_
     return grouped.select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce(own, F.col("id")).alias("component_id"))
 
 
+def _with_pivots(members: DataFrame) -> DataFrame:
+    """Each set of an index entry with the entry's pivot, from rows of ``entry``, ``id`` and
+    ``n``, the number of sets that share the entry.
+
+    The pivot is the set whose entries are shared most. Among copies with edits of
+    their own that is the least edited one, so they nearly all meet the same pivot
+    and differ from it in their own edits only.
+    """
+    central = members.groupBy("id").agg(F.sum("n").alias("shared"))
+    ranked = members.select("entry", "id").join(central, "id")
+    chosen = ranked.groupBy("entry").agg(F.max_by("id", F.struct("shared", "id")).alias("pivot"))
+    return members.join(chosen, "entry").where("id <> pivot").select("id", "pivot").distinct()
+
+
 def _sharing_differences(compared: DataFrame, threshold: Threshold) -> DataFrame:
     """Pairs compared with the same pivot that may be linked though not both are linked to it."""
     near = compared.select("pivot", F.col("id").alias("b"), F.col("size").alias("b_size"), F.col("differ").alias("b_differ"), F.posexplode("near").alias("place", "shingle"))
