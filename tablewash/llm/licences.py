@@ -11,6 +11,8 @@ also holds enough of one of the family's notices.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, VectorAssembler
@@ -24,7 +26,10 @@ DROPPED = 15  # per cent of words left out of a variation
 SAME_NOTICE = 0.5  # share of a notice's word pairs that a paragraph must hold
 
 #: A paragraph without any of these is no notice and is not classified.
-TERMS = r"(?i:licen[cs]|copyright|rights reserved|public domain|creative commons|warrant(?:y|ies)|\bgpl|\bcc[ -](?:by|0)|apache)|\bMIT\b|©"
+TERMS = (
+    "licen", "copyright", "©", "rights reserved", "public domain", "creative commons", "cc by", "cc-by", "cc0", "apache", "gnu general", "gpl",
+    "permission is hereby granted",
+)
 
 #: Usual notices by family.
 NOTICES = {
@@ -89,6 +94,11 @@ OTHER_USES = [
 ]
 
 
+def _has_term(text: Column) -> Column:
+    lowered = F.lower(text)
+    return reduce(or_, (lowered.contains(term) for term in TERMS))
+
+
 def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), "[^a-z0-9]+"), "")
 
@@ -165,8 +175,8 @@ def scan_licences(docs: DataFrame, model: NoticeModel, *, id_col: str = "doc_id"
     (confirmed paragraphs). Paragraphs are lines. Null and empty texts and rows
     without id have none; rows that repeat an id share their notices.
     """
-    lines = F.filter(F.split(F.col(text_col), "\n"), lambda line: line.rlike(TERMS))
-    paragraphs = docs.select(F.col(id_col).alias("_id"), F.explode(lines).alias("_line")).where(F.col("_id").isNotNull())
+    lines = F.filter(F.split(F.col(text_col), "\n"), _has_term)
+    paragraphs = docs.where(_has_term(F.col(text_col))).select(F.col(id_col).alias("_id"), F.explode(lines).alias("_line")).where(F.col("_id").isNotNull())
     confirmed = model.classify(paragraphs.select("_id", _words(F.col("_line")).alias("words"))).where("confirmed")
     found = confirmed.groupBy("_id").agg(
         F.max(F.struct(F.col("known").alias("probability"), F.col("family").alias("licence"))).alias("best"),

@@ -19,6 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,10 +93,10 @@ def _merge_group(table: PieceTable, words: list[str], dropout: float, seed: int)
     symbols = np.full((len(words), width + 1), -1, dtype=np.int64)
     codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
     symbols[np.arange(width + 1) < lengths[:, None]] = table.chars[codes]
-    begins = np.tile(np.arange(width + 1, dtype=np.int64), (len(words), 1))
+    begins = np.minimum(np.arange(width + 1), lengths[:, None])
     keys = np.full(len(words), seed & (1 << 64) - 1, dtype=np.uint64)
     for column in range(width if dropout else 0):
-        keys = mix(keys + symbols[:, column].astype(np.uint64))
+        keys = np.where(column < lengths, mix(keys + symbols[:, column].astype(np.uint64)), keys)
     limit = np.uint64(min(int(dropout * 2.0**64), (1 << 64) - 1))
     active = np.arange(len(words))
     places = np.arange(width + 1)
@@ -108,7 +109,7 @@ def _merge_group(table: PieceTable, words: list[str], dropout: float, seed: int)
         rank = np.where(table.pair_keys[found] == pair, table.rank[table.pair_ids[found]], none)
         if dropout:
             row, col = np.nonzero(rank < none)
-            nexts = np.where(col + 2 <= width, at[row, np.minimum(col + 2, width)], width)
+            nexts = at[row, np.minimum(col + 2, width)]
             place = (at[row, col] << 40) + (at[row, col + 1] << 20) + nexts
             skipped = mix(keys[active[row]] ^ mix(place.astype(np.uint64))) < limit
             rank[row[skipped], col[skipped]] = none
@@ -120,7 +121,7 @@ def _merge_group(table: PieceTable, words: list[str], dropout: float, seed: int)
         now[rows, best] = table.pair_ids[found[rows, best]]
         source = np.minimum(places + (places > best[:, None]), width)
         moved, moved_at = np.take_along_axis(now, source, axis=1), np.take_along_axis(at, source, axis=1)
-        moved[:, -1], moved_at[:, -1] = -1, width
+        moved[:, -1], moved_at[:, -1] = -1, lengths[active]
         symbols[active], begins[active] = moved, moved_at
     used = symbols != -1
     ends = np.cumsum(used.sum(axis=1)) * 4
@@ -164,10 +165,15 @@ class WordIds(dict):
         return [b"".join(map(self.__getitem__, units)) for units in split]
 
 
+@lru_cache(maxsize=1)
+def _table(model: bytes) -> PieceTable:
+    return PieceTable(model)
+
+
 @lru_cache(maxsize=1)
 def _remembered(model: bytes, dropout: float, seed: int) -> WordIds:
     """The words known to this worker process; Spark reuses its workers."""
-    return WordIds(PieceTable(model), dropout, seed)
+    return WordIds(_table(model), dropout, seed)
 
 
 def encoder(spark: SparkSession, model_file: str, *, dropout: float = 0.1, seed: int = 0) -> Callable[[Column], Column]:
@@ -196,13 +202,11 @@ def decoder(spark: SparkSession, model_file: str) -> Callable[[Column], Column]:
 
     @F.arrow_udf("string")
     def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bytes_of = PieceTable(shared.value).bytes_of
+        bytes_of = _table(shared.value).bytes_of
         for column in columns:
-            texts = []
-            for row in range(len(column)):
-                ids = column[row].values
-                found = [] if ids is None else ids.to_numpy(zero_copy_only=False).tolist()
-                texts.append(b"".join(map(bytes_of.__getitem__, found))[1:].decode("utf-8", "replace"))
+            ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(column), 0).to_pylist()])
+            ids = column.flatten().to_numpy(zero_copy_only=False)
+            texts = [b"".join(map(bytes_of.__getitem__, ids[a:b].tolist()))[1:].decode("utf-8", "replace") for a, b in zip(ends, ends[1:], strict=False)]
             yield pa.array(texts, pa.string())
 
     return decode
