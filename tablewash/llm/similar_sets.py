@@ -20,7 +20,8 @@ with the same pivot and are not both linked to it can only be linked to each oth
 if they share a difference to it: with D(x) the shingles in which x and the pivot
 differ, disjoint D(a) and D(b) would add up to more than d. The second round
 therefore joins on differences, which copies with edits of their own rarely share,
-and compares those pairs exactly. Equal sets are one node throughout.
+and compares those pairs exactly. Equal sets are one node
+throughout; nodes, like shingles, go by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewash.core import checkpoint_dir
+from tablewash.core import BROADCAST_ROWS, checkpoint_dir
 from tablewash.llm.arrow_text import hash_words, mix, shingles, text_slices
 from tablewash.llm.components import connected_components
 
@@ -119,17 +120,16 @@ def _index(words: int, threshold: Threshold):
         for batch in batches:
             for start, texts in text_slices(batch.column(1)):
                 sets = _sets(texts, words)
-                prints = np.array([[s.sum(dtype=np.uint64), mix(s).sum(dtype=np.uint64)] for s in sets], dtype=np.uint64).view(np.int64)
+                nodes = mix(np.array([s.sum(dtype=np.uint64) for s in sets], dtype=np.uint64)).view(np.int64)
                 entries = [index_entries(s, threshold).view(np.int64) for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(start, len(texts)),
                         pa.array([len(s) for s in sets], pa.int64()),
-                        pa.array(prints[:, 0]),
-                        pa.array(prints[:, 1]),
+                        pa.array(nodes),
                         pa.array(entries, pa.list_(pa.int64())),
                     ],
-                    names=["id", "size", "print_a", "print_b", "entries"],
+                    names=["id", "size", "node", "entries"],
                 )
 
     return index
@@ -138,9 +138,11 @@ def _index(words: int, threshold: Threshold):
 def _compare(words: int, threshold: Threshold):
     """Exact comparison of each set with its pivot, and the shingles in which they differ.
 
-    ``near`` holds the differences by which a set must be found by another one that
-    is not linked to the pivot: the first half, shingles new in the set before
-    those it lacks. ``far`` holds all of them, for sets not linked to the pivot.
+    Differences are in one order for all sets of a pivot: shingles the pivot lacks
+    come before its own. Linked sets with differences D(a) and D(b) share at least
+    s = (|D(a)| + |D(b)| - d) / 2 of them, so the first one shared is among the first
+    |D| - s + 1 of each. ``far`` is long enough for that for sets not linked to the
+    pivot, and ``near`` for any set that such a one may be linked to.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,8 +160,9 @@ def _compare(words: int, threshold: Threshold):
                     linked = differ <= threshold.most_different(len(own) + len(pivot))
                     differences = np.concatenate((new, lacking)).view(np.int64)
                     grown = -(-max(0, len(own) - len(pivot)) * (100 - threshold.percent) // (100 + threshold.percent))
-                    near = differences[: max(0, (differ - 1 + grown) // 2 + 1)]
-                    rows.append((linked, len(own), differ, near, differences[:0] if linked else differences))
+                    reach = threshold.most_different(len(own) + threshold.largest_partner(len(own))) + 1
+                    near = differences[: min(reach, max(0, (differ - 1 + grown) // 2 + 1))]
+                    rows.append((linked, len(own), differ, near, differences[: 0 if linked else reach]))
                 linked, sizes, differ, near, far = zip(*rows, strict=True)
                 longs = pa.list_(pa.int64())
                 yield pa.RecordBatch.from_arrays(
@@ -172,7 +175,7 @@ def _compare(words: int, threshold: Threshold):
                         pa.array(near, longs),
                         pa.array(far, longs),
                     ],
-                    names=["id", "pivot", "linked", "size", "differ", "near", "far"],
+                    names=["node", "pivot", "linked", "size", "differ", "near", "far"],
                 )
 
     return compare
@@ -192,50 +195,59 @@ def similar_documents(docs: DataFrame, *, words: int = 3, percent: int = 90, id_
     threshold = Threshold(percent)
     kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    sets = texts.mapInArrow(_index(words, threshold), f"id {kind}, size bigint, print_a bigint, print_b bigint, entries array<bigint>").checkpoint()
+    sets = texts.mapInArrow(_index(words, threshold), f"id {kind}, size bigint, node bigint, entries array<bigint>").checkpoint()
 
-    nodes = sets.where("size > 0 and id is not null").groupBy("print_a", "print_b").agg(F.min("id").alias("id"), F.first("entries").alias("entries"))
-    indexed = nodes.select("id", F.explode("entries").alias("entry"))
-    shared = indexed.groupBy("entry").agg(F.count("*").alias("n")).where("n > 1")
-    to_pivots = _with_pivots(indexed.join(shared, "entry").checkpoint()).checkpoint()
+    filled = sets.where("size > 0 and id is not null")
+    indexed = filled.select("node", F.explode("entries").alias("entry"))
+    shared = indexed.groupBy("entry").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a <> b").select("entry")
+    to_pivots = _with_pivots(indexed.join(shared, "entry").distinct().checkpoint()).checkpoint()
 
-    found = to_pivots.select("id").union(to_pivots.select("pivot")).distinct()
-    candidates = texts.join(found, "id", "left_semi").checkpoint()
+    compared_nodes = to_pivots.select("node").union(to_pivots.select("pivot")).distinct()
+    smallest = filled.groupBy("node").agg(F.min("id").alias("id")).checkpoint()
+    wanted = smallest.join(compared_nodes, "node").checkpoint()
+    # Without a broadcast, the join below moves every text.
+    small = wanted.count() <= BROADCAST_ROWS
+    candidates = texts.join(F.broadcast(wanted) if small else wanted, "id").dropDuplicates(["node"]).select("node", "text").checkpoint()
 
     def compared(pairs: DataFrame) -> DataFrame:
-        with_texts = pairs.join(candidates, "id").join(candidates.select(F.col("id").alias("pivot"), F.col("text").alias("pivot_text")), "pivot")
-        schema = f"id {kind}, pivot {kind}, linked boolean, size bigint, differ bigint, near array<bigint>, far array<bigint>"
-        return with_texts.select("id", "pivot", "text", "pivot_text").mapInArrow(_compare(words, threshold), schema)
+        with_texts = pairs.join(candidates, "node").join(candidates.select(F.col("node").alias("pivot"), F.col("text").alias("pivot_text")), "pivot")
+        schema = "node bigint, pivot bigint, linked boolean, size bigint, differ bigint, near array<bigint>, far array<bigint>"
+        return with_texts.select("node", "pivot", "text", "pivot_text").mapInArrow(_compare(words, threshold), schema)
 
     first = compared(to_pivots).checkpoint()
     second = compared(_sharing_differences(first, threshold))
-    links = first.where("linked").select("id", "pivot").union(second.where("linked").select("id", "pivot"))
+    links = first.where("linked").select("node", "pivot").union(second.where("linked").select("node", "pivot"))
     components = connected_components(links)
 
-    representatives = nodes.select("print_a", "print_b", F.col("id").alias("node"))
-    grouped = sets.select("id", "size", "print_a", "print_b").join(representatives, ["print_a", "print_b"], "left").join(components, "node", "left")
-    own = F.when((F.col("size") > 0) & F.col("id").isNotNull(), F.coalesce("component", "node"))
-    return grouped.select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce(own, F.col("id")).alias("component_id"))
+    groups = smallest.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    least = groups.groupBy("component").agg(F.min("id").alias("component_id"))
+    named = groups.join(least, "component").select("node", "component_id")
+    labelled = sets.select("id", "size", F.when((F.col("size") > 0) & F.col("id").isNotNull(), F.col("node")).alias("node")).join(named, "node", "left")
+    return labelled.select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
 
 
 def _with_pivots(members: DataFrame) -> DataFrame:
-    """Each set of an index entry with the entry's pivot, from rows of ``entry``, ``id`` and
-    ``n``, the number of sets that share the entry.
+    """Each set of an index entry with the entry's pivot, from distinct rows of ``entry``
+    and ``node``.
 
     The pivot is the set whose entries are shared most. Among copies with edits of
     their own that is the least edited one, so they nearly all meet the same pivot
     and differ from it in their own edits only.
     """
-    central = members.groupBy("id").agg(F.sum("n").alias("shared"))
-    ranked = members.select("entry", "id").join(central, "id")
-    chosen = ranked.groupBy("entry").agg(F.max_by("id", F.struct("shared", "id")).alias("pivot"))
-    return members.join(chosen, "entry").where("id <> pivot").select("id", "pivot").distinct()
+    sizes = members.groupBy("entry").agg(F.count("*").alias("n"))
+    central = members.join(sizes, "entry").groupBy("node").agg(F.sum("n").alias("shared"))
+    chosen = members.join(central, "node").groupBy("entry").agg(F.max(F.struct("shared", "node")).alias("top"))
+    pivots = chosen.select("entry", F.col("top.node").alias("pivot"))
+    return members.join(pivots, "entry").where("node <> pivot").select("node", "pivot").distinct()
 
 
 def _sharing_differences(compared: DataFrame, threshold: Threshold) -> DataFrame:
     """Pairs compared with the same pivot that may be linked though not both are linked to it."""
-    near = compared.select("pivot", F.col("id").alias("b"), F.col("size").alias("b_size"), F.col("differ").alias("b_differ"), F.posexplode("near").alias("place", "shingle"))
-    far = compared.select("pivot", F.col("id").alias("a"), F.col("size").alias("a_size"), F.col("differ").alias("a_differ"), F.explode("far").alias("shingle"))
+    several = compared.groupBy("pivot").agg(F.count("*").alias("n")).where("n > 1").select("pivot")
+    compared = compared.join(several, "pivot")
+    near = compared.select("pivot", F.col("node").alias("b"), F.col("size").alias("b_size"), F.col("differ").alias("b_differ"), F.posexplode("near").alias("b_place", "shingle"))
+    far = compared.select("pivot", F.col("node").alias("a"), F.col("size").alias("a_size"), F.col("differ").alias("a_differ"), F.posexplode("far").alias("a_place", "shingle"))
     most: Column = F.floor((F.col("a_size") + F.col("b_size")) * (100 - threshold.percent) / (100 + threshold.percent))
-    pairs = far.join(near, ["pivot", "shingle"]).where((F.col("a") != F.col("b")) & (2 * F.col("place") <= F.col("b_differ") - F.col("a_differ") + most))
-    return pairs.select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("pivot")).distinct()
+    in_reach = (2 * F.col("a_place") <= F.col("a_differ") - F.col("b_differ") + most) & (2 * F.col("b_place") <= F.col("b_differ") - F.col("a_differ") + most)
+    pairs = far.join(near, ["pivot", "shingle"]).where((F.col("a") != F.col("b")) & in_reach)
+    return pairs.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("pivot")).distinct()
