@@ -199,7 +199,7 @@ def similar_documents(docs: DataFrame, *, words: int = 3, percent: int = 90, id_
 
     filled = sets.where("size > 0 and id is not null")
     indexed = filled.select("node", F.explode("entries").alias("entry"))
-    shared = indexed.groupBy("entry").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a <> b").select("entry")
+    shared = indexed.groupBy("entry").agg(F.count("*").alias("n")).where("n > 1").select("entry")
     to_pivots = _with_pivots(indexed.join(shared, "entry").distinct().checkpoint()).checkpoint()
 
     compared_nodes = to_pivots.select("node").union(to_pivots.select("pivot")).distinct()
