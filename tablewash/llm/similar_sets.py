@@ -207,7 +207,7 @@ def similar_documents(docs: DataFrame, *, words: int = 3, percent: int = 90, id_
     wanted = smallest.join(compared_nodes, "node").checkpoint()
     # Without a broadcast, the join below moves every text.
     small = wanted.count() <= BROADCAST_ROWS
-    candidates = texts.join(F.broadcast(wanted) if small else wanted, "id").dropDuplicates(["node"]).select("node", "text").checkpoint()
+    candidates = texts.join(F.broadcast(wanted) if small else wanted, "id").select("node", "text")
 
     def compared(pairs: DataFrame) -> DataFrame:
         with_texts = pairs.join(candidates, "node").join(candidates.select(F.col("node").alias("pivot"), F.col("text").alias("pivot_text")), "pivot")
@@ -243,8 +243,6 @@ def _with_pivots(members: DataFrame) -> DataFrame:
 
 def _sharing_differences(compared: DataFrame, threshold: Threshold) -> DataFrame:
     """Pairs compared with the same pivot that may be linked though not both are linked to it."""
-    several = compared.groupBy("pivot").agg(F.count("*").alias("n")).where("n > 1").select("pivot")
-    compared = compared.join(several, "pivot")
     near = compared.select("pivot", F.col("node").alias("b"), F.col("size").alias("b_size"), F.col("differ").alias("b_differ"), F.posexplode("near").alias("b_place", "shingle"))
     far = compared.select("pivot", F.col("node").alias("a"), F.col("size").alias("a_size"), F.col("differ").alias("a_differ"), F.posexplode("far").alias("a_place", "shingle"))
     most: Column = F.floor((F.col("a_size") + F.col("b_size")) * (100 - threshold.percent) / (100 + threshold.percent))
