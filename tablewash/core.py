@@ -157,7 +157,3 @@ def output_root(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never used folder path for one run of a job."""
     return os.path.join(output_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
-
-
-def is_empty_schema(df: DataFrame) -> bool:
-    return len(df.columns) == 0

@@ -139,9 +139,10 @@ def line_table(df: DataFrame, x: str, y: str, order_col: str = ROW_ID) -> DataFr
 
 
 def box_fences(df: DataFrame, column: str, k: float = 1.5):
-    """``(q1, median, q3, lo, hi)`` of a numeric column, or None if all null."""
+    """``(q1, median, q3, lo, hi)`` of a numeric column, or None if all are null
+    or infinities leave a quartile undefined."""
     q = column_quantiles(df, [column], [0.25, 0.5, 0.75])[column]
-    if q[0] is None:
+    if None in q:
         return None
     q1, med, q3 = q
     iqr = q3 - q1

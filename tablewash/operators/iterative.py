@@ -42,8 +42,8 @@ def remove_outliers_until_stable(
         if n == 0:
             break
         q1, q3 = column_quantiles(current, [column], [0.25, 0.75], counts={column: n})[column]
-        iqr = q3 - q1
-        if iqr != iqr or iqr == 0:
+        iqr = None if None in (q1, q3) else q3 - q1  # infinities can leave a quartile undefined
+        if not iqr or iqr != iqr:
             break
         lo, hi = q1 - multiplier * iqr, q3 + multiplier * iqr
         nxt = current.where(x.between(F.lit(lo), F.lit(hi)))
@@ -73,8 +73,8 @@ def cap_until_stable(
             break
         current = df.select(clip(x, lo_all, hi_all).alias("_v"))
         q1, q3 = column_quantiles(current, ["_v"], [0.25, 0.75], counts={"_v": n})["_v"]
-        iqr = q3 - q1
-        if iqr != iqr or iqr == 0:
+        iqr = None if None in (q1, q3) else q3 - q1  # infinities can leave a quartile undefined
+        if not iqr or iqr != iqr:
             break
         lo, hi = q1 - multiplier * iqr, q3 + multiplier * iqr
         changed = current.agg(

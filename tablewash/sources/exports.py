@@ -192,32 +192,6 @@ def sheet_bytes(row_xml: list[str], columns: list[str], sheet_name: str = "Sheet
     return _package(sheet, sheet_name)
 
 
-def workbook_bytes(pdf: pd.DataFrame, sheet_name: str = "Sheet1") -> bytes:
-    """A one-sheet .xlsx workbook (header row + data) built with the standard
-    library: inline strings, numbers and booleans. Cells are rendered a
-    column at a time."""
-    name = (sheet_name or "Sheet1")[:31]
-    letters = [_column_letter(i) for i in range(len(pdf.columns))]
-    body = pdf.reset_index(drop=True).astype(object)
-    row_no = pd.Series(range(2, len(body) + 2), dtype=object).astype(str)
-    header = "".join(
-        f'<c r="{letters[j]}1" t="inlineStr"><is><t xml:space="preserve">{_xml_text(c)}</t></is></c>'
-        for j, c in enumerate(pdf.columns)
-    )
-    rows = '<row r="' + row_no + '">'
-    for j, c in enumerate(body.columns):
-        rows = rows + _column_cells(body[c], letters[j] + row_no)
-    rows = rows + "</row>"
-    sheet = (
-        '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
-        '<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>'
-        + f'<row r="1">{header}</row>'
-        + "".join(rows.tolist())
-        + "</sheetData></worksheet>"
-    )
-    return _package(sheet, name)
-
-
 def _package(sheet: str, sheet_name: str) -> bytes:
     """Zip one worksheet into a workbook."""
     name = (sheet_name or "Sheet1")[:31]

@@ -46,8 +46,8 @@ MSG_EMPTY = "Dataset is empty"
 MSG_DUPLICATE_NAMES = "Duplicate column names detected"
 MSG_OK = "OK"
 
-# Commas outside double-quoted sections.
-_FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it; only a quote right after the comma opens a quoted field.
+_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
 
 def _small(df: DataFrame) -> DataFrame:
@@ -56,10 +56,6 @@ def _small(df: DataFrame) -> DataFrame:
     return df
 
 
-def lower_name(c: Column) -> Column:
-    return F.lower(c)
-
-
 def is_csv_name(name: Column) -> Column:
     return F.endswith(F.lower(name), F.lit(".csv"))
 
@@ -105,7 +101,7 @@ def file_encodings(lines: DataFrame) -> DataFrame:
 
 def split_fields(text: Column) -> Column:
     """Fields of one CSV line, unquoted."""
-    raw = F.split(text, _FIELD_SEPARATOR, -1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), F.lit(1))
     return F.transform(
         raw,
         lambda f: F.when(

@@ -9,11 +9,9 @@ checkpoint folder, so a stopped job restarts where it left off:
   per-reading state is a flag with an event-time timeout at ``read_at``: the
   watermark trails the newest ``read_at`` by the 60-day arrival horizon, so a
   reading's state is dropped exactly when no copy of it can still arrive.
-* :func:`start_hourly_consumption` keeps, per meter and hour, the current
-  version of each reading of that hour (later corrections replace earlier
-  values) and emits the hour's totals whenever they change. Updates go to an
-  append-only log keyed by batch; the current figures are the latest entry
-  per hour.
+* :func:`start_hourly_consumption` merges each batch into a kept table of
+  current readings and computes the hours it touches anew, however late a
+  reading arrives. The current figures are the latest entry per hour.
 * :func:`start_headline_refresh` keeps the delivered rows and refreshes the
   headline quality figures after every batch.
 
@@ -33,6 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tablewash.operators.profile import headline_metrics
+from tablewash.streaming.merge import merge_batch
 
 ARRIVAL_HORIZON = "60 days"  # a reading arrives at most this long after read_at
 
@@ -102,91 +101,42 @@ def start_first_arrivals(stream: DataFrame, out_path: str, checkpoint: str) -> S
     )
 
 
-HOURLY_SCHEMA = T.StructType(
-    [
-        T.StructField("meter_id", T.LongType()),
-        T.StructField("hour_start", T.TimestampNTZType()),
-        T.StructField("readings", T.LongType()),
-        T.StructField("kwh_sum", T.DoubleType()),
-        T.StructField("null_kwh", T.LongType()),
-    ]
-)
-
-_HOUR_STATE = T.StructType(
-    [
-        T.StructField("ids", T.ArrayType(T.LongType())),
-        T.StructField("received", T.ArrayType(T.LongType())),
-        T.StructField("kwh", T.ArrayType(T.DoubleType())),
-    ]
-)
-
-
 def kwh_value(kwh, unit):
     """Consumption in kWh: watt-hours are divided by 1000."""
     return F.when(unit == "Wh", kwh / 1000.0).otherwise(kwh)
 
 
-def _hour_totals(key, batches, state):
-    meter_id, hour_start = key
-    if state.hasTimedOut:
-        state.remove()
-        return
-    current: dict[int, tuple[int, float | None]] = {}
-    hour_end_ms = None
-    if state.exists:
-        ids, received, kwh = state.get
-        for i, r, k in zip(ids, received, kwh):
-            current[int(i)] = (int(r), k)
-    for pdf in batches:
-        hour_end_ms = int(pdf["hour_us"].iloc[0]) // 1000 + 3_600_000
-        for i, r, k in zip(pdf["reading_id"], pdf["received_us"], pdf["kwh_kwh"]):
-            i, r = int(i), int(r)
-            k = None if pd.isna(k) else float(k)
-            if i not in current or r > current[i][0]:
-                current[i] = (r, k)
-    ids = list(current)
-    state.update((ids, [current[i][0] for i in ids], [current[i][1] for i in ids]))
-    state.setTimeoutTimestamp(hour_end_ms)
-    values = [v for _, v in current.values()]
-    present = [v for v in values if v is not None]
-    yield pd.DataFrame(
-        {
-            "meter_id": [meter_id],
-            "hour_start": [hour_start],
-            "readings": [len(values)],
-            "kwh_sum": [float(sum(present)) if present else None],
-            "null_kwh": [len(values) - len(present)],
-        }
+def hourly_consumption(readings: DataFrame) -> DataFrame:
+    """Readings, kWh and missing values per meter and hour, from current readings."""
+    kwh = kwh_value(F.nanvl("kwh", F.lit(None).cast("double")), F.col("unit"))
+    return readings.groupBy("meter_id", _hour().alias("hour_start")).agg(
+        F.count("*").alias("readings"), F.sum(kwh).alias("kwh_sum"), F.count_if(kwh.isNull()).alias("null_kwh")
     )
 
 
+def _hour():
+    return F.date_trunc("hour", F.col("read_at")).cast("timestamp_ntz")
+
+
 def start_hourly_consumption(stream: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
-    """Keep hourly kWh per meter current; each batch appends the changed
-    hours to ``out_path/batch_id=N``. Read the result with
-    :func:`current_hourly_consumption`."""
-    hour = F.date_trunc("hour", F.col("read_at")).cast("timestamp_ntz")
-    prepared = with_event_time(
-        stream.withColumn("kwh", F.nanvl("kwh", F.lit(None).cast("double"))).select(
-            "reading_id",
-            "meter_id",
-            "read_at",
-            hour.alias("hour_start"),
-            micros(hour).alias("hour_us"),
-            micros(F.col("received_at")).alias("received_us"),
-            kwh_value(F.col("kwh"), F.col("unit")).alias("kwh_kwh"),
-        )
-    )
-    totals = prepared.groupBy("meter_id", "hour_start").applyInPandasWithState(
-        _hour_totals, HOURLY_SCHEMA, _HOUR_STATE, "update", GroupStateTimeout.EventTimeTimeout
-    )
+    """Keep hourly kWh per meter current, however late a reading arrives.
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(out_path, f"batch_id={batch_id}"))
+    Each batch is merged into a kept table of current readings, and the hours it
+    touches are computed anew into ``out_path/hours/batch_id=N``. Running a batch
+    again writes the same. Read the result with :func:`current_hourly_consumption`.
+    """
+    kept_path = os.path.join(out_path, "readings")
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        merge_batch(batch, batch_id, kept_path)
+        months = batch.sparkSession.read.parquet(os.path.join(kept_path, "data", f"batch_id={batch_id}"))
+        touched = batch.select("meter_id", _hour().alias("hour_start")).distinct()
+        current = months.withColumn("hour_start", _hour()).join(touched, ["meter_id", "hour_start"], "left_semi")
+        hourly_consumption(current).write.mode("overwrite").parquet(os.path.join(out_path, "hours", f"batch_id={batch_id}"))
 
     return (
-        totals.writeStream.foreachBatch(write)
+        stream.writeStream.foreachBatch(refresh)
         .option("checkpointLocation", checkpoint)
-        .outputMode("update")
         .trigger(availableNow=True)
         .start()
     )
@@ -194,7 +144,7 @@ def start_hourly_consumption(stream: DataFrame, out_path: str, checkpoint: str)
 
 def current_hourly_consumption(spark, out_path: str) -> DataFrame:
     """The latest figures per (meter_id, hour_start) from the update log."""
-    log = spark.read.parquet(out_path)
+    log = spark.read.parquet(os.path.join(out_path, "hours"))
     latest = log.groupBy("meter_id", "hour_start").agg(
         F.max_by(F.struct("readings", "kwh_sum", "null_kwh"), "batch_id").alias("v")
     )
