@@ -184,6 +184,11 @@ def cost_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return transforms.calculate_growth(load_shipments(spark, data_dir), "cost", ROW_ID)
 
 
+def cost_growth_with_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row-over-row percentage change of cost where a missing cost stays a gap."""
+    return transforms.calculate_growth(load_shipments(spark, data_dir), "cost", ROW_ID, carry_gaps=False)
+
+
 def number_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row_id with its gap-free 1-based position."""
     from tablewash.operators.ordering import with_row_number
