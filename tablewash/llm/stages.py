@@ -9,11 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewash.core import table_path
+from tablewash.core import BROADCAST_ROWS, checkpoint_dir, table_path
 from tablewash.llm import contamination, language, pieces, quality, similar_sets
 from tablewash.llm.jobs import tokenizer_path
 
 
+def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Drop the documents whose ids ``rejected`` lists. Their number is known before
+    the join is planned, so the texts only move when the ids are too many to send out."""
+    checkpoint_dir(docs.sparkSession)
+    ids = rejected.select("doc_id").distinct().checkpoint()
+    small = ids.count() <= BROADCAST_ROWS
+    return docs.join(F.broadcast(ids) if small else ids, "doc_id", "left_anti").select(docs.columns)
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier scores below one half."""
     score = quality.scorer(quality.train(docs, spark.read.parquet(table_path(data_dir, "labels"))))
@@ -30,13 +39,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of documents linked by four fifths of their five-word shingles or more, keep the one with the smallest id."""
     groups = similar_sets.similar_documents(docs, words=5, percent=80)
-    return docs.join(groups.where("component_id <> doc_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, groups.where("component_id <> doc_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold benchmark passages in a twentieth of their words or more."""
     found = contamination.find_passages(docs, spark.read.parquet(table_path(data_dir, "benchmark")))
-    return docs.join(found.where(contamination.is_contaminated()).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, found.where(contamination.is_contaminated()))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
