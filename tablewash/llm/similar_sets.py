@@ -39,7 +39,7 @@ from tablewash.core import BROADCAST_ROWS, checkpoint_dir
 from tablewash.llm.arrow_text import hash_words, mix, shingles, text_slices
 from tablewash.llm.components import connected_components
 
-BAND_WIDTH = 1.5  # largest over smallest set size in a band
+BAND_WIDTH = 3  # largest over smallest set size in a band of segmented sets
 
 
 @dataclass(frozen=True)
@@ -70,9 +70,14 @@ def bands(threshold: Threshold) -> list[Band]:
     first = max(1, -(-threshold.percent // (100 - threshold.percent)))
     found = []
     while first < 1 << 40:
+        stop = first
+        while not found and threshold.most_different(2 * stop) <= 1:
+            stop += 1
+        if stop > first:
+            found.append(Band(0, first, stop, 0))
+            first = stop
         stop = int(first * BAND_WIDTH) + 1
-        most = threshold.most_different(2 * (stop - 1))
-        found.append(Band(len(found), first, stop, most + 1 if most > 1 else 0))
+        found.append(Band(len(found), first, stop, threshold.most_different(2 * (stop - 1)) + 1))
         first = stop
     return found
 
@@ -121,7 +126,8 @@ def _index(words: int, threshold: Threshold):
             for start, texts in text_slices(batch.column(1)):
                 sets = _sets(texts, words)
                 nodes = mix(np.array([s.sum(dtype=np.uint64) for s in sets], dtype=np.uint64)).view(np.int64)
-                entries = [index_entries(s, threshold).view(np.int64) for s in sets]
+                # 48 bits tell entries apart well enough, since sets are compared anyway, and compress better.
+                entries = [(index_entries(s, threshold) >> np.uint64(16)).view(np.int64) for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(start, len(texts)),
