@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tablewash.llm.arrow_text import mix, text_slices
 
-KEPT_WORDS = 800_000  # segmentations that a worker process remembers, for all its tasks
+KEPT_WORDS = 100_000  # segmentations that a worker process remembers, for all its tasks: about 100 MB
 LONGEST_WORD = 256  # characters; a longer run without a space is merged in parts of this length
 _SPACE = "▁"
 _UNIT = re.compile(rb"\n| *[^ \n]+| +")
