@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
+_BLOCK_BYTES = 1 << 18  # text whose words are hashed at once; its look-up arrays stay in memory
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _MASK = (1 << 64) - 1
@@ -68,7 +69,7 @@ def _block_hashes(block: bytes) -> tuple[np.ndarray, np.ndarray]:
     gap = np.concatenate(([True], space[data], [True]))
     edges = np.flatnonzero(gap[1:] != gap[:-1])
     starts, ends = edges[::2], edges[1::2]
-    power, inverse = _powers(1 << max(20, len(data).bit_length()))
+    power, inverse = _powers(max(2 * _BLOCK_BYTES, 1 << len(data).bit_length()))
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(values[data] * power[: len(data)], out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
@@ -86,8 +87,8 @@ def hash_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     joined = b"\n".join(texts) + b"\n"
     hashes, starts, at = [], [], 0
     while at < len(joined):
-        stop = at + 2 * SLICE_BYTES
-        if stop < len(joined):  # cut a very long text between words
+        stop = at + _BLOCK_BYTES
+        if stop < len(joined):  # cut between words
             cut = max(joined.rfind(b" ", at, stop), joined.rfind(b"\n", at, stop))
             stop = cut + 1 if cut >= at else joined.find(b"\n", stop) + 1
         found, begin = _block_hashes(joined[at:stop])

@@ -110,7 +110,7 @@ def _slots_of(grams: np.ndarray, slot_bits: int) -> tuple[np.ndarray, np.ndarray
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         languages = np.array(batch.column(0).to_pylist(), dtype=object)
-        for start, texts in text_slices(batch.column(1), 8 << 20):
+        for start, texts in text_slices(batch.column(1), 2 << 20):
             own = languages[start : start + len(texts)]
             for language in sorted(set(own)):
                 grams, _, _ = letter_grams([t for t, lang in zip(texts, own, strict=True) if lang == language])

@@ -189,9 +189,7 @@ def encoder(spark: SparkSession, model_file: str, *, dropout: float = 0.1, seed:
     def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         words = _remembered(shared.value, dropout, seed)
         for column in columns:
-            encoded = [ids for _, texts in text_slices(column) for ids in words.encode(texts)]
-            offsets = np.cumsum([0, *(len(ids) // 4 for ids in encoded)], dtype=np.int32)
-            yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(encoded), dtype=np.int32)))
+            yield _id_lists([ids for _, texts in text_slices(column) for ids in words.encode(texts)])
 
     return encode
 
@@ -202,25 +200,47 @@ def decoder(spark: SparkSession, model_file: str) -> Callable[[Column], Column]:
 
     @F.arrow_udf("string")
     def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bytes_of = _table(shared.value).bytes_of
+        table = _table(shared.value)
         for column in columns:
-            ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(column), 0).to_pylist()])
-            ids = column.flatten().to_numpy(zero_copy_only=False)
-            texts = [b"".join(map(bytes_of.__getitem__, ids[a:b].tolist()))[1:].decode("utf-8", "replace") for a, b in zip(ends, ends[1:], strict=False)]
-            yield pa.array(texts, pa.string())
+            yield pa.array([text.decode("utf-8", "replace") for text in _decoded(table, column)], pa.string())
 
     return decode
 
 
+def _id_lists(encoded: list[bytes]) -> pa.Array:
+    offsets = np.cumsum([0, *(len(ids) // 4 for ids in encoded)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(encoded), dtype=np.int32)))
+
+
+def _decoded(table: PieceTable, lists: pa.Array) -> Iterator[bytes]:
+    """The text of each list of ids, without the space that encoding puts before it."""
+    ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(lists), 0).to_pylist()])
+    ids = lists.flatten().to_numpy(zero_copy_only=False)
+    for first, stop in zip(ends, ends[1:], strict=False):
+        yield b"".join(map(table.bytes_of.__getitem__, ids[first:stop].tolist()))[1:]
+
+
 def encode_and_verify(docs: DataFrame, model_file: str, *, dropout: float = 0.1, seed: int = 0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode every text and decode it again, one row per input row: ``id_col``,
     ``ids``, ``n_ids`` and ``lossless`` (the decoded text equals the original; a
-    null text counts as empty). Other columns are ignored."""
-    spark = docs.sparkSession
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    encoded = docs.select(F.col(id_col), text.alias("_text")).withColumn("ids", encoder(spark, model_file, dropout=dropout, seed=seed)("_text"))
-    decoded = encoded.withColumn("_decoded", decoder(spark, model_file)("ids"))
-    return decoded.select(F.col(id_col), "ids", F.size("ids").cast("bigint").alias("n_ids"), (F.col("_decoded") == F.col("_text")).alias("lossless"))
+    null text counts as empty). Other columns are ignored.
+
+    Both directions run in one pass, so a task needs one Python worker and the
+    decoded texts are never sent back."""
+    shared = docs.sparkSession.sparkContext.broadcast(_model_bytes(model_file))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = _remembered(shared.value, dropout, seed)
+        for batch in batches:
+            for start, texts in text_slices(batch.column(1)):
+                ids = _id_lists(words.encode(texts))
+                lossless = [text == back for text, back in zip(texts, _decoded(words.table, ids), strict=True)]
+                columns = [batch.column(0).slice(start, len(texts)), ids, pc.list_value_length(ids).cast(pa.int64()), pa.array(lossless, pa.bool_())]
+                yield pa.RecordBatch.from_arrays(columns, names=[id_col, "ids", "n_ids", "lossless"])
+
+    kind = docs.schema[id_col].dataType.simpleString()
+    schema = f"`{id_col}` {kind}, ids array<int>, n_ids bigint, lossless boolean"
+    return docs.select(F.col(id_col), F.col(text_col).alias("_text")).mapInArrow(encode, schema)
 
 
 def _model_bytes(model_file: str) -> bytes:
