@@ -164,7 +164,8 @@ def identifier(spark: SparkSession, model: LanguageFilter | None) -> Callable[[C
         shares = [share for _, part in found for share in part]
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(shares, pa.float64())], names=["lang_pred", "score"])
 
-    return decide
+    # Spark would evaluate it anew in every filter and projection that uses its result.
+    return decide.asNondeterministic()
 
 
 def identify(docs: DataFrame, model: LanguageFilter | None, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

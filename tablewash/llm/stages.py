@@ -26,14 +26,13 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier scores below one half."""
     score = quality.scorer(quality.train(docs, spark.read.parquet(table_path(data_dir, "labels"))))
-    return docs.withColumn("_score", score(F.col("text"))).where("_score >= 0.5").select(docs.columns)
+    return docs.where(score(F.col("text")) >= 0.5)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents in which no language is found; the others carry the language found."""
     identify = language.identifier(spark, language.train(docs))
-    found = docs.withColumn("_found", identify(F.col("text"))).where(F.col("_found.lang_pred") != language.UNKNOWN)
-    return found.withColumn("lang", F.col("_found.lang_pred")).select(docs.columns)
+    return docs.withColumn("lang", identify(F.col("text"))["lang_pred"]).where(F.col("lang") != language.UNKNOWN)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
