@@ -40,6 +40,7 @@ from tablewash.llm.arrow_text import hash_words, mix, shingles, text_slices
 from tablewash.llm.components import connected_components
 
 BAND_WIDTH = 3  # largest over smallest set size in a band of segmented sets
+PART_SETS = 1_000  # about how many sets are compared with one copy of their pivot
 
 
 @dataclass(frozen=True)
@@ -120,12 +121,17 @@ def _sets(texts: list[bytes], words: int) -> list[np.ndarray]:
     return [np.unique(shingles(hashes[a:b], words)) for a, b in zip(bounds, bounds[1:], strict=False)]
 
 
+def _nodes(sets: list[np.ndarray]) -> np.ndarray:
+    """One 64-bit hash for each set; equal sets have equal ones."""
+    return mix(np.array([s.sum(dtype=np.uint64) for s in sets], dtype=np.uint64)).view(np.int64)
+
+
 def _index(words: int, threshold: Threshold):
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, texts in text_slices(batch.column(1)):
                 sets = _sets(texts, words)
-                nodes = mix(np.array([s.sum(dtype=np.uint64) for s in sets], dtype=np.uint64)).view(np.int64)
+                nodes = _nodes(sets)
                 # 48 bits tell entries apart well enough, since sets are compared anyway, and compress better.
                 entries = [(index_entries(s, threshold) >> np.uint64(16)).view(np.int64) for s in sets]
                 yield pa.RecordBatch.from_arrays(
@@ -144,6 +150,9 @@ def _index(words: int, threshold: Threshold):
 def _compare(words: int, threshold: Threshold):
     """Exact comparison of each set with its pivot, and the shingles in which they differ.
 
+    Rows are ``node``, ``pivot`` and ``text``; the pivot's own row comes before those
+    of the sets compared with it.
+
     Differences are in one order for all sets of a pivot: shingles the pivot lacks
     come before its own. Linked sets with differences D(a) and D(b) share at least
     s = (|D(a)| + |D(b)| - d) / 2 of them, so the first one shared is among the first
@@ -152,14 +161,18 @@ def _compare(words: int, threshold: Threshold):
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pivot_id, pivot = None, None
+        pivot = None
         for batch in batches:
+            named, pivots = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             for start, texts in text_slices(batch.column(2)):
                 rows = []
-                for at, own in enumerate(_sets(texts, words), start):
-                    if batch.column(1)[at].as_py() != pivot_id or pivot is None:
-                        pivot_id = batch.column(1)[at].as_py()
-                        pivot = _sets([(batch.column(3)[at].as_py() or "").encode()], words)[0]
+                sets = _sets(texts, words)
+                for at, (own, node) in enumerate(zip(sets, _nodes(sets).tolist(), strict=True), start):
+                    if node != named[at]:  # another text under a repeated id
+                        continue
+                    if node == pivots[at]:
+                        pivot = own
+                        continue
                     new = np.setdiff1d(own, pivot, assume_unique=True)
                     lacking = np.setdiff1d(pivot, own, assume_unique=True)
                     differ = len(new) + len(lacking)
@@ -168,21 +181,12 @@ def _compare(words: int, threshold: Threshold):
                     grown = -(-max(0, len(own) - len(pivot)) * (100 - threshold.percent) // (100 + threshold.percent))
                     reach = threshold.most_different(len(own) + threshold.largest_partner(len(own))) + 1
                     near = differences[: min(reach, max(0, (differ - 1 + grown) // 2 + 1))]
-                    rows.append((linked, len(own), differ, near, differences[: 0 if linked else reach]))
-                linked, sizes, differ, near, far = zip(*rows, strict=True)
-                longs = pa.list_(pa.int64())
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0).slice(start, len(texts)),
-                        batch.column(1).slice(start, len(texts)),
-                        pa.array(linked),
-                        pa.array(sizes, pa.int64()),
-                        pa.array(differ, pa.int64()),
-                        pa.array(near, longs),
-                        pa.array(far, longs),
-                    ],
-                    names=["node", "pivot", "linked", "size", "differ", "near", "far"],
-                )
+                    rows.append((node, pivots[at], linked, len(own), differ, near, differences[: 0 if linked else reach]))
+                if rows:
+                    longs = pa.list_(pa.int64())
+                    kinds = [pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), longs, longs]
+                    columns = [pa.array(values, kind) for values, kind in zip(zip(*rows, strict=True), kinds, strict=True)]
+                    yield pa.RecordBatch.from_arrays(columns, names=["node", "pivot", "linked", "size", "differ", "near", "far"])
 
     return compare
 
@@ -208,20 +212,19 @@ def similar_documents(docs: DataFrame, *, words: int = 3, percent: int = 90, id_
     shared = indexed.groupBy("entry").agg(F.count("*").alias("n")).where("n > 1").select("entry")
     to_pivots = _with_pivots(indexed.join(shared, "entry").distinct().checkpoint()).checkpoint()
 
-    compared_nodes = to_pivots.select("node").union(to_pivots.select("pivot")).distinct()
     smallest = filled.groupBy("node").agg(F.min("id").alias("id")).checkpoint()
-    wanted = smallest.join(compared_nodes, "node").checkpoint()
-    # Without a broadcast, the join below moves every text.
-    small = wanted.count() <= BROADCAST_ROWS
-    candidates = texts.join(F.broadcast(wanted) if small else wanted, "id").select("node", "text")
 
     def compared(pairs: DataFrame) -> DataFrame:
-        with_texts = pairs.join(candidates, "node").join(candidates.select(F.col("node").alias("pivot"), F.col("text").alias("pivot_text")), "pivot")
+        wanted = _in_parts(pairs).join(smallest, "node").checkpoint()
+        # Without a broadcast, this join moves every text.
+        small = wanted.count() <= BROADCAST_ROWS
+        members = texts.join(F.broadcast(wanted) if small else wanted, "id")
+        ordered = members.repartition("pivot", "part").sortWithinPartitions("pivot", "part", F.col("node") != F.col("pivot"))
         schema = "node bigint, pivot bigint, linked boolean, size bigint, differ bigint, near array<bigint>, far array<bigint>"
-        return with_texts.select("node", "pivot", "text", "pivot_text").mapInArrow(_compare(words, threshold), schema)
+        return ordered.select("node", "pivot", "text").mapInArrow(_compare(words, threshold), schema)
 
     first = compared(to_pivots).checkpoint()
-    second = compared(_sharing_differences(first, threshold))
+    second = compared(_sharing_differences(first, threshold).checkpoint())
     links = first.where("linked").select("node", "pivot").union(second.where("linked").select("node", "pivot"))
     components = connected_components(links)
 
@@ -247,6 +250,14 @@ def _with_pivots(members: DataFrame) -> DataFrame:
     return members.join(pivots, "entry").where("node <> pivot").select("node", "pivot").distinct()
 
 
+def _in_parts(pairs: DataFrame) -> DataFrame:
+    """Rows of ``node``, ``pivot`` and ``part``: the sets of a pivot dealt into parts of
+    about PART_SETS, so no task gets a large group whole, with the pivot itself in each."""
+    parts = pairs.groupBy("pivot").agg(F.ceil(F.count("*") / PART_SETS).alias("parts"))
+    dealt = pairs.join(parts, "pivot").select("node", "pivot", F.pmod("node", "parts").alias("part"))
+    return dealt.union(parts.select(F.col("pivot").alias("node"), "pivot", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("part")))
+
+
 def _sharing_differences(compared: DataFrame, threshold: Threshold) -> DataFrame:
     """Pairs compared with the same pivot that may be linked though not both are linked to it."""
     near = compared.select("pivot", F.col("node").alias("b"), F.col("size").alias("b_size"), F.col("differ").alias("b_differ"), F.posexplode("near").alias("b_place", "shingle"))
