@@ -6,6 +6,7 @@ import re
 from tablewash.llm import chat, stages
 from tablewash.llm.components import connected_components
 from tablewash.llm.page_text import extract_text, main_text
+from tablewash.llm import similar_sets
 from tablewash.llm.similar_sets import similar_documents
 
 
@@ -118,3 +119,11 @@ def test_stages_keep_clean_documents_and_their_columns(spark, sf001):
         found = stage(spark, docs, sf001)
         assert found.columns == docs.columns and 0.8 * docs.count() < found.count() <= docs.count()
     assert stages.encode_documents(spark, docs, sf001).where("not lossless").count() == 0
+
+
+def test_large_groups_are_compared_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(similar_sets, "PART_SETS", 2)
+    # Made-up texts: one of 60 words, and copies with another last word.
+    rows = [(i, " ".join([*(f"w{k}" for k in range(59)), f"end{i}"])) for i in range(9)]
+    found = similar_documents(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {(r.doc_id, r.component_id) for r in found} == {(i, 0) for i in range(9)}
