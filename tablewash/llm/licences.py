@@ -11,8 +11,6 @@ also holds enough of one of the family's notices.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, VectorAssembler
@@ -25,11 +23,15 @@ VARIANTS = 24  # training variations of every notice
 DROPPED = 15  # per cent of words left out of a variation
 SAME_NOTICE = 0.5  # share of a notice's word pairs that a paragraph must hold
 
-#: A paragraph without any of these is no notice and is not classified.
+#: A text without any of these, in lower case, is no notice and is not classified.
+#: A space stands for any signs between two words, such as a line end and a comment mark.
 TERMS = (
-    "licen", "copyright", "©", "rights reserved", "public domain", "creative commons", "cc by", "cc-by", "cc0", "apache", "gnu general", "gpl",
-    "permission is hereby granted",
+    "licen", "copyright", "©", "rights reserved", "public domain", "creative commons", "cc by", "cc0", "apache", "gnu general", "gpl",
+    "permission is hereby granted", "redistribut", "free software", "source code form",
 )
+_TERM = "|".join(TERMS).replace(" ", "[^a-z0-9]+")
+_BLANK_LINES = r"\n[^\p{L}\p{N}]*\n"  # lines that hold no more than comment marks are blank too
+STRETCH = 50  # words of a paragraph that are read together; every second half is read again with what follows
 
 #: Usual notices by family.
 NOTICES = {
@@ -46,7 +48,7 @@ NOTICES = {
     "bsd": [
         "Distributed under the BSD 3-Clause License.",
         "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the license conditions are met",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     ],
     "gpl": [
         "This work is licensed under the GNU General Public License, version 3.",
@@ -95,14 +97,23 @@ OTHER_USES = [
 
 
 def _has_term(text: Column) -> Column:
-    lowered = F.lower(text)
-    return reduce(or_, (lowered.contains(term) for term in TERMS))
+    return F.lower(text).rlike(_TERM)
 
 
 def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), "[^a-z0-9]+"), "")
 
 
+def _passages(paragraph: Column) -> Column:
+    """Words of all parts of a paragraph that may be a notice: single lines, and
+    overlapping stretches that run on over line ends."""
+    lines = F.transform(F.filter(F.split(paragraph, "\n"), _has_term), _words)
+    words = _words(paragraph)
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - STRETCH // 2, F.lit(1)), F.lit(STRETCH // 2))
+    stretches = F.transform(starts, lambda start: F.slice(words, start, STRETCH))
+    return F.array_distinct(F.concat(lines, F.filter(stretches, lambda stretch: _has_term(F.array_join(stretch, " ")))))
+
+
 def _runs(words: str, size: int) -> Column:
     """All runs of ``size`` words in the array column ``words``."""
     last = F.size(words) - size
@@ -172,13 +183,15 @@ def scan_licences(docs: DataFrame, model: NoticeModel, *, id_col: str = "doc_id"
 
     Returns ``id_col``, ``licence`` (the surest confirmed family, null if none),
     ``probability``, ``families`` (all confirmed ones, sorted) and ``n_notices``
-    (confirmed paragraphs). Paragraphs are lines. Null and empty texts and rows
-    without id have none; rows that repeat an id share their notices.
+    (confirmed paragraphs, once per family). Paragraphs end at blank lines; a notice
+    may be wrapped inside one or share it with other text. Null and empty texts and
+    rows without id have none; rows that repeat an id share their notices.
     """
-    lines = F.filter(F.split(F.col(text_col), "\n"), _has_term)
-    paragraphs = docs.where(_has_term(F.col(text_col))).select(F.col(id_col).alias("_id"), F.explode(lines).alias("_line")).where(F.col("_id").isNotNull())
-    confirmed = model.classify(paragraphs.select("_id", _words(F.col("_line")).alias("words"))).where("confirmed")
-    found = confirmed.groupBy("_id").agg(
+    paragraphs = F.filter(F.split(F.col(text_col), _BLANK_LINES), _has_term)
+    split = docs.where(_has_term(F.col(text_col)) & F.col(id_col).isNotNull()).select(F.col(id_col).alias("_id"), F.explode(paragraphs).alias("_text"))
+    passages = split.select("_id", F.monotonically_increasing_id().alias("_paragraph"), "_text")
+    confirmed = model.classify(passages.select("_id", "_paragraph", F.explode(_passages(F.col("_text"))).alias("words"))).where("confirmed")
+    found = confirmed.groupBy("_id", "_paragraph", "family").agg(F.max("known").alias("known")).groupBy("_id").agg(
         F.max(F.struct(F.col("known").alias("probability"), F.col("family").alias("licence"))).alias("best"),
         F.array_sort(F.collect_set("family")).alias("families"),
         F.count("*").alias("n_notices"),

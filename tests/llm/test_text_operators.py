@@ -9,6 +9,7 @@ from collections import Counter
 
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tablewash.llm import contamination, jobs, language, licences, line_rules, pieces, quality, token_counts
@@ -131,3 +132,50 @@ def test_licences_are_named_and_other_uses_left_alone(spark, notices):
     found = licences.scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), notices).orderBy("doc_id").collect()
     assert [r.licence for r in found] == ["mit", "gpl", None, "all-rights-reserved", None, None, "cc-by-nc"]
     assert licences.scan_licences(odd_documents(spark), notices).where("n_notices > 0").count() == 0
+
+
+#: Notices as they stand in source files, wrapped.
+HEADERS = {
+    "gpl": """
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ *
+ * This program is distributed in the hope that it will be useful,
+ * but WITHOUT ANY WARRANTY; without even the implied warranty of
+ * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+ * GNU General Public License for more details.""",
+    "mpl": """
+# This Source Code Form is subject to the terms of the Mozilla Public
+# License, v. 2.0. If a copy of the MPL was not distributed with this
+# file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    "bsd": """
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.""",
+    "apache": """
+   Licensed under the Apache License, Version 2.0 (the "License");
+   you may not use this file except in compliance with the License.
+   You may obtain a copy of the License at
+
+       http://www.apache.org/licenses/LICENSE-2.0""",
+    "mit": """
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:""",
+}
+
+
+def test_wrapped_notices_are_found_alone_and_inside_other_text(spark, notices):
+    story = "\n".join(f"On day {i} the boat went out to the islands and came back late" for i in range(40))
+    texts = [(name + kind, text) for name, header in HEADERS.items() for kind, text in (("", header), (" in text", f"{story}{header}\n{story}"))]
+    found = {r.doc_id: r for r in licences.scan_licences(spark.createDataFrame(texts, "doc_id string, text string"), notices).collect()}
+    assert {name: (r.licence, r.families) for name, r in found.items()} == {name: (name.split()[0], [name.split()[0]]) for name, _ in texts}
+    every = [(notice,) for known in licences.NOTICES.values() for notice in known]
+    assert spark.createDataFrame(every, "text string").where(~licences._has_term(F.col("text"))).count() == 0
