@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 #: Elements that never hold main text.
 SKIPPED = frozenset(
-    "script style noscript template head title svg canvas iframe object form button select textarea input nav footer aside menu dialog".split()
+    "script style noscript template head title svg canvas iframe object button select textarea input nav footer aside menu dialog".split()
 )
 #: Elements that start a new block of text.
 BLOCKS = frozenset(
@@ -37,12 +38,14 @@ CLOSES = {
     "td": (frozenset(["td", "th"]), frozenset(["tr", "table"])),
     "th": (frozenset(["td", "th"]), frozenset(["tr", "table"])),
 }
-#: Words in class, id or role that mark page furniture.
+#: Words in class, id or role that mark page furniture, or a wrapper of the whole page that has some.
 FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|nav\w*|newsletter|notice|popup"
-    r"|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
+    r"(?:^|[\s_-])(ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|nav\w*|newsletter|notice|popup"
+    r"|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])",
     re.IGNORECASE,
 )
+#: A whole name in class or id that marks readers' comments, which can be longer than the article.
+DISCUSSION = re.compile(r"(?:^|\s)(?:comments?|disqus\w*|replies|respond)(?:$|\s)", re.IGNORECASE)
 _SPACE = re.compile(r"\s+")
 
 
@@ -62,6 +65,10 @@ class TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = self.at = Node("html", None, False)
+        self.marked: dict[Node, frozenset[str]] = {}  # forms and likely furniture, with the words that mark it
+        self.discussions: list[Node] = []
+        self.around_main: set[Node] = set()
+        self.in_article: set[Node] = set()  # marked elements inside an article or main element
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "body") or (tag in VOID and tag != "br" and tag != "hr"):
@@ -76,7 +83,17 @@ class TreeBuilder(HTMLParser):
         marks = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
         site_header = tag == "header" and not self._inside("article")
         hidden = any(name == "hidden" for name, _ in attrs)
-        node = Node(tag, self.at, tag in SKIPPED or site_header or hidden or (tag not in ("article", "main") and bool(FURNITURE.search(marks))))
+        node = Node(tag, self.at, tag in SKIPPED or site_header or hidden)
+        if tag == "main":
+            self._note_main(node)
+        elif tag == "form":
+            self.marked[node] = frozenset([tag])
+        elif tag != "article" and (words := FURNITURE.findall(marks)):
+            self.marked[node] = frozenset(map(str.lower, words))
+            if DISCUSSION.search(marks):
+                self.discussions.append(node)
+        if node in self.marked and (self._inside("article") or self._inside("main")):
+            self.in_article.add(node)
         self.at.children.append(node)
         if tag not in VOID:
             self.at = node
@@ -90,6 +107,11 @@ class TreeBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         self.at.children.append(data)
 
+    def _note_main(self, node: Node | None) -> None:
+        while node and node not in self.around_main:
+            self.around_main.add(node)
+            node = node.parent
+
     def _inside(self, tag: str) -> bool:
         node: Node | None = self.at
         while node and node.tag != tag:
@@ -106,6 +128,49 @@ class TreeBuilder(HTMLParser):
             node = node.parent
 
 
+def _skip_furniture(page: TreeBuilder) -> None:
+    """Skip the marked elements, except those that hold what the page is about: a
+    main element, an article at least half as long as the longest, or most of the
+    page's text outside links, alone or together with others marked by the same
+    word. Beside an article, that text must also be ten times as long, as a notice
+    can outdo a short article. Discussions are only kept around a main element."""
+    for node in page.discussions:
+        node.skipped |= node not in page.around_main
+    marked = {node: words for node, words in page.marked.items() if not node.skipped and node not in page.around_main}
+    if not marked:
+        return
+    order, stack = [], [page.root]
+    while stack:
+        node = stack.pop()
+        order.append(node)
+        stack += [c for c in node.children if isinstance(c, Node) and not c.skipped]
+    plain: dict[Node, int] = {}
+    article: dict[Node, int] = {}  # length of the longest article in each node
+    for node in reversed(order):  # children before parents
+        length = longest = 0
+        for child in node.children:
+            if isinstance(child, str):
+                length += len(child) - child.count(" ") if child.strip() else 0
+            elif not child.skipped:
+                length += plain[child]
+                longest = max(longest, article[child])
+        plain[node] = 0 if node.tag == "a" else length
+        article[node] = length if node.tag == "article" else longest
+    half, least = plain[page.root] / 2, max(1, article[page.root] / 2)
+    most = {node: half if node in page.in_article else max(half, 10 * article[page.root]) for node in marked}
+    marked = {node: words for node, words in marked.items() if node in plain and plain[node] <= most[node] and article[node] < least}
+    together: Counter[str] = Counter()
+    if sum(plain[node] for node in marked) > half:
+        above: dict[Node | None, frozenset[str]] = {None: frozenset()}
+        for node in order:  # parents before children
+            outer, own = above[node.parent], marked.get(node, frozenset())
+            for word in own - outer:
+                together[word] += plain[node]
+            above[node] = outer | own if own else outer
+    for node, words in marked.items():
+        node.skipped = any(together[word] <= most[node] for word in words)
+
+
 def _measure(root: Node) -> Node:
     """Give every node its density and the sum over its children; return the node with the largest sum."""
     order, stack = [], [root]
@@ -177,6 +242,7 @@ def main_text(html: str) -> str:
     builder = TreeBuilder()
     builder.feed(html)
     builder.close()
+    _skip_furniture(builder)
     return "\n".join(text for block in _blocks(_main_node(builder.root)) if (text := _SPACE.sub(" ", block).strip()))
 
 

@@ -110,6 +110,23 @@ def test_article_text_without_furniture(spark):
     ]
 
 
+def test_wrappers_named_like_furniture_keep_their_article():
+    texts = [f"Part {i} tells at some length how the harbour was built and who paid for it." for i in range(4)]
+    body, comment = "".join(f"<p>{t}</p>" for t in texts), "<p>A reader's long remark on harbours and their cost.</p>"
+    side = '<div class="sidebar"><p>Latest news in short</p></div>'
+    pages = {
+        "layout": f'<div class="content has-sidebar"><div>{body}</div>{side}</div>',
+        "form": f'<form id="aspnetForm"><input type=hidden><div>{body}</div>{side}</form>',
+        "article": f'<div class="has-sidebar"><article>{body}</article>{side}</div><table>{"<tr><td>1<td>2<td>3" * 200}</table>',
+        "inside": f'<article><div class="elementor-widget">{body}</div>{side}</article>',
+        "notice": f'<div class="cookie-notice">{comment * 9}</div><article>{body}</article>',
+        "widgets": "<div>" + "".join(f'<div class="elementor-widget elementor-widget-text-editor"><p>{t}</p></div>' for t in texts) + f"{side}</div>",
+        "discussion": f'<div class="content has-sidebar"><div>{body}</div></div><div id="comments">{comment * 30}</div>',
+    }
+    found = {name: main_text(page) for name, page in pages.items()}
+    assert found == dict.fromkeys(pages, "\n".join(texts))
+
+
 def test_stages_keep_clean_documents_and_their_columns(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     good = docs.join(spark.read.parquet(f"{sf001}/labels.parquet").where("quality = 1"), "doc_id").select("doc_id")
