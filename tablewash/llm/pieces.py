@@ -2,20 +2,23 @@
 
 Encoding follows byte-pair merging: the best-ranked adjacent pair that forms a
 piece is merged, again and again. With ``dropout`` above 0, a candidate merge is
-skipped when a keyed hash of (seed, word, place) falls below it, so another seed
-gives another segmentation and the same seed always gives the same one, on any
-machine. Every segmentation decodes to the original text.
+skipped when a keyed hash of (seed, variant, word, place) falls below it. The
+variant, one of ``VARIANTS``, is hashed from the document's id and the word's
+number in the text, so a word varies within and between documents, and the same
+seed always gives the same result, on any machine. Every segmentation decodes to
+the original text.
 
 No piece of a vocabulary of this kind joins the end of a word with the space
 before the next, and a line feed is never part of a longer piece, so texts are
-cut there and each distinct word is merged once, many words side by side.
+cut there and each variant of a word is merged once, many words side by side.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +29,7 @@ from pyspark.sql import functions as F
 
 from tablewash.llm.arrow_text import mix, text_slices
 
+VARIANTS = 64  # segmentations that a word can have under one seed
 KEPT_WORDS = 100_000  # segmentations that a worker process remembers, for all its tasks: about 100 MB
 LONGEST_WORD = 256  # characters; a longer run without a space is merged in parts of this length
 _SPACE = "▁"
@@ -70,8 +74,9 @@ class PieceTable:
         self.rank[order] = np.arange(size, dtype=np.int32)
 
 
-def merge_words(table: PieceTable, words: list[str], dropout: float, seed: int) -> list[bytes]:
+def merge_words(table: PieceTable, words: list[str], variants: list[int], dropout: float, seed: int) -> list[bytes]:
     """Ids (int32, as bytes) of each word with the spaces before it; words of similar length are merged side by side."""
+    keys = mix(np.array(variants, dtype=np.uint64)) + np.uint64(seed & (1 << 64) - 1)  # variant 0 has the seed itself
     out = [b""] * len(words)
     by_length = sorted(range(len(words)), key=lambda i: len(words[i]))
     start = 0
@@ -81,48 +86,58 @@ def merge_words(table: PieceTable, words: list[str], dropout: float, seed: int)
         while stop < len(by_length) and len(words[by_length[stop]]) <= width and (stop - start) * width < 400_000:
             stop += 1
         group = by_length[start:stop]
-        for i, ids in zip(group, _merge_group(table, [words[i] for i in group], dropout, seed), strict=True):
+        for i, ids in zip(group, _merge_group(table, [words[i] for i in group], keys[group], dropout), strict=True):
             out[i] = ids
         start = stop
     return out
 
 
-def _merge_group(table: PieceTable, words: list[str], dropout: float, seed: int) -> list[bytes]:
+def _merge_group(table: PieceTable, words: list[str], keys: np.ndarray, dropout: float) -> list[bytes]:
     lengths = np.array([len(word) for word in words])
     width = max(2, int(lengths.max()))
     symbols = np.full((len(words), width + 1), -1, dtype=np.int64)
     codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
     symbols[np.arange(width + 1) < lengths[:, None]] = table.chars[codes]
     begins = np.minimum(np.arange(width + 1), lengths[:, None])
-    keys = np.full(len(words), seed & (1 << 64) - 1, dtype=np.uint64)
     for column in range(width if dropout else 0):
         keys = np.where(column < lengths, mix(keys + symbols[:, column].astype(np.uint64)), keys)
     limit = np.uint64(min(int(dropout * 2.0**64), (1 << 64) - 1))
-    active = np.arange(len(words))
-    places = np.arange(width + 1)
     none = np.int64(table.size)
-    while len(active):
-        now, at = symbols[active], begins[active]
-        left, right = now[:, :-1], now[:, 1:]
+
+    def pairs_at(now: np.ndarray, at: np.ndarray, row: np.ndarray, col: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rank and piece of the pairs that begin at (row, col); ``none`` if they do not merge."""
+        left, right = now[row, col], now[row, col + 1]
         pair = np.where((left >= 0) & (right >= 0), left * table.size + right, -1)
         found = np.searchsorted(table.pair_keys, pair)
-        rank = np.where(table.pair_keys[found] == pair, table.rank[table.pair_ids[found]], none)
+        piece = table.pair_ids[found]
+        rank = np.where(table.pair_keys[found] == pair, table.rank[piece], none)
         if dropout:
-            row, col = np.nonzero(rank < none)
-            nexts = at[row, np.minimum(col + 2, width)]
-            place = (at[row, col] << 40) + (at[row, col + 1] << 20) + nexts
-            skipped = mix(keys[active[row]] ^ mix(place.astype(np.uint64))) < limit
-            rank[row[skipped], col[skipped]] = none
+            able = np.flatnonzero(rank < none)
+            row, col = row[able], col[able]
+            place = (at[row, col] << 40) + (at[row, col + 1] << 20) + at[row, np.minimum(col + 2, at.shape[1] - 1)]
+            rank[able[mix(keys[row] ^ mix(place.astype(np.uint64))) < limit]] = none
+        return rank, piece
+
+    # A merge removes one column from every row still at work and changes the two pairs beside it.
+    active, now, at = np.arange(len(words)), symbols.copy(), begins
+    rank, piece = (x.reshape(-1, width) for x in pairs_at(now, at, *(x.ravel() for x in np.indices((len(words), width)))))
+    while len(active):
         best = rank.argmin(axis=1)
+        go = rank[np.arange(len(active)), best] < none
+        if not go.all():
+            symbols[active[~go]] = -1
+            symbols[active[~go], : now.shape[1]] = now[~go]
+            active, now, at, rank, piece, keys, best = (x[go] for x in (active, now, at, rank, piece, keys, best))
+        if not len(active):
+            break
         rows = np.arange(len(active))
-        go = rank[rows, best] < none
-        active, now, at, best, found = active[go], now[go], at[go], best[go], found[go]
-        rows = rows[: len(active)]
-        now[rows, best] = table.pair_ids[found[rows, best]]
-        source = np.minimum(places + (places > best[:, None]), width)
-        moved, moved_at = np.take_along_axis(now, source, axis=1), np.take_along_axis(at, source, axis=1)
-        moved[:, -1], moved_at[:, -1] = -1, lengths[active]
-        symbols[active], begins[active] = moved, moved_at
+        now[rows, best] = piece[rows, best]
+        stay = np.arange(now.shape[1]) != best[:, None] + 1
+        now, at = now[stay].reshape(len(rows), -1), at[stay].reshape(len(rows), -1)
+        rank, piece = (x[stay[:, :-1]].reshape(len(rows), -1) for x in (rank, piece))
+        for row, col in ((rows, best), (rows[best > 0], best[best > 0] - 1)):
+            if rank.shape[1]:
+                rank[row, col], piece[row, col] = pairs_at(now, at, row, col)
     used = symbols != -1
     ends = np.cumsum(used.sum(axis=1)) * 4
     flat = symbols[used].astype(np.int32).tobytes()
@@ -139,24 +154,25 @@ def _with_bytes(table: PieceTable, ids: np.ndarray) -> bytes:
 
 
 class WordIds(dict):
-    """Segmentation of each word, as the bytes of an int32 array, made when first met."""
+    """Segmentation of each (word, variant), as the bytes of an int32 array, made when first met."""
 
     def __init__(self, table: PieceTable, dropout: float, seed: int):
         super().__init__()
         self.table, self.dropout, self.seed = table, dropout, seed
 
-    def learn(self, units: set[bytes]) -> None:
-        short = [u for u in units if len(u) <= LONGEST_WORD]
-        texts = [u.decode("utf-8", "replace") for u in short]
-        for unit, ids in zip(short, merge_words(self.table, texts, self.dropout, self.seed), strict=True):
+    def learn(self, units: set[tuple[bytes, int]]) -> None:
+        short = [u for u in units if len(u[0]) <= LONGEST_WORD]
+        texts = [word.decode("utf-8", "replace") for word, _ in short]
+        for unit, ids in zip(short, merge_words(self.table, texts, [v for _, v in short], self.dropout, self.seed), strict=True):
             self[unit] = ids
         for unit in units - self.keys():
-            text = unit.decode("utf-8", "replace")
+            text = unit[0].decode("utf-8", "replace")
             parts = [text[i : i + LONGEST_WORD] for i in range(0, len(text), LONGEST_WORD)]
-            self[unit] = b"".join(merge_words(self.table, parts, self.dropout, self.seed))
+            self[unit] = b"".join(merge_words(self.table, parts, [unit[1]] * len(parts), self.dropout, self.seed))
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        split = [_UNIT.findall(b" " + text) if text else [] for text in texts]
+    def encode(self, texts: list[bytes], keys: Iterable[int] = repeat(0)) -> list[bytes]:
+        """Ids of each text; ``keys`` are hashes of the documents' ids."""
+        split = [self._units(text, key) for text, key in zip(texts, keys, strict=False)]
         new = set().union(*split) - self.keys()
         if len(self) + len(new) > KEPT_WORDS:
             self.clear()
@@ -164,6 +180,13 @@ class WordIds(dict):
         self.learn(new)
         return [b"".join(map(self.__getitem__, units)) for units in split]
 
+    def _units(self, text: bytes, key: int) -> list[tuple[bytes, int]]:
+        words = _UNIT.findall(b" " + text) if text else []
+        if not self.dropout:
+            return list(zip(words, repeat(0)))
+        numbers = np.arange(len(words), dtype=np.uint64) + np.uint64(key & (1 << 64) - 1)
+        return list(zip(words, (mix(numbers) % np.uint64(VARIANTS)).tolist(), strict=True))
+
 
 @lru_cache(maxsize=1)
 def _table(model: bytes) -> PieceTable:
@@ -176,8 +199,8 @@ def _remembered(model: bytes, dropout: float, seed: int) -> WordIds:
     return WordIds(_table(model), dropout, seed)
 
 
-def encoder(spark: SparkSession, model_file: str, *, dropout: float = 0.1, seed: int = 0) -> Callable[[Column], Column]:
-    """A column function from whole texts to arrays of ids.
+def encoder(spark: SparkSession, model_file: str, *, dropout: float = 0.1, seed: int = 0) -> Callable[[Column, Column], Column]:
+    """A column function from whole texts and their documents' ids to arrays of piece ids.
 
     ``dropout`` is the chance that a candidate merge is skipped; 0 gives the
     model's usual segmentation. A null or empty text has no ids. No begin or end
@@ -186,12 +209,12 @@ def encoder(spark: SparkSession, model_file: str, *, dropout: float = 0.1, seed:
     shared = spark.sparkContext.broadcast(_model_bytes(model_file))
 
     @F.arrow_udf("array<int>")
-    def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def encode(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         words = _remembered(shared.value, dropout, seed)
-        for column in columns:
-            yield _id_lists([ids for _, texts in text_slices(column) for ids in words.encode(texts)])
+        for column, keys in columns:
+            yield _id_lists([ids for start, texts in text_slices(column) for ids in words.encode(texts, keys.slice(start, len(texts)).to_pylist())])
 
-    return encode
+    return lambda text, doc_id: encode(text, F.xxhash64(doc_id))
 
 
 def decoder(spark: SparkSession, model_file: str) -> Callable[[Column], Column]:
@@ -233,14 +256,14 @@ def encode_and_verify(docs: DataFrame, model_file: str, *, dropout: float = 0.1,
         words = _remembered(shared.value, dropout, seed)
         for batch in batches:
             for start, texts in text_slices(batch.column(1)):
-                ids = _id_lists(words.encode(texts))
+                ids = _id_lists(words.encode(texts, batch.column(2).slice(start, len(texts)).to_pylist()))
                 lossless = [text == back for text, back in zip(texts, _decoded(words.table, ids), strict=True)]
                 columns = [batch.column(0).slice(start, len(texts)), ids, pc.list_value_length(ids).cast(pa.int64()), pa.array(lossless, pa.bool_())]
                 yield pa.RecordBatch.from_arrays(columns, names=[id_col, "ids", "n_ids", "lossless"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     schema = f"`{id_col}` {kind}, ids array<int>, n_ids bigint, lossless boolean"
-    return docs.select(F.col(id_col), F.col(text_col).alias("_text")).mapInArrow(encode, schema)
+    return docs.select(F.col(id_col), F.col(text_col).alias("_text"), F.xxhash64(F.col(id_col)).alias("_key")).mapInArrow(encode, schema)
 
 
 def _model_bytes(model_file: str) -> bytes:

@@ -179,3 +179,16 @@ def test_wrapped_notices_are_found_alone_and_inside_other_text(spark, notices):
     assert {name: (r.licence, r.families) for name, r in found.items()} == {name: (name.split()[0], [name.split()[0]]) for name, _ in texts}
     every = [(notice,) for known in licences.NOTICES.values() for notice in known]
     assert spark.createDataFrame(every, "text string").where(~licences._has_term(F.col("text"))).count() == 0
+
+
+def test_dropout_varies_a_word_within_and_between_documents(spark):
+    text = " international" * 300
+    docs = spark.createDataFrame([(1, text), (2, text), (1, text)], "doc_id bigint, text string")
+    first, other, same = (r.ids for r in pieces.encode_and_verify(docs.coalesce(1), tokenizer("piece_bpe_32k.model"), dropout=0.3).collect())
+    assert first == same != other
+    table = pieces.PieceTable(pieces._model_bytes(tokenizer("piece_bpe_32k.model")))
+    words = pieces.WordIds(table, 0.3, 0)
+    words.encode([text.encode()], [1])
+    assert 5 < len(set(words.values())) <= pieces.VARIANTS
+    column = pieces.encoder(spark, tokenizer("piece_bpe_32k.model"), dropout=0.3)
+    assert [r.ids for r in docs.coalesce(1).select(column(F.col("text"), F.col("doc_id")).alias("ids")).collect()] == [first, other, same]
