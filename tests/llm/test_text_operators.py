@@ -4,6 +4,7 @@ All texts built here are made up for the tests.
 """
 
 import os
+import random
 import re
 from collections import Counter
 
@@ -192,3 +193,12 @@ def test_dropout_varies_a_word_within_and_between_documents(spark):
     assert 5 < len(set(words.values())) <= pieces.VARIANTS
     column = pieces.encoder(spark, tokenizer("piece_bpe_32k.model"), dropout=0.3)
     assert [r.ids for r in docs.coalesce(1).select(column(F.col("text"), F.col("doc_id")).alias("ids")).collect()] == [first, other, same]
+
+
+def test_more_languages_than_bits_in_a_word_are_learned(spark):
+    rng = random.Random(5)
+    words = {f"l{i:02}": ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(30)] for i in range(70)}
+    rows = [(i, lang, " ".join(rng.choices(own, k=60))) for i, (lang, own) in enumerate([*words.items()] * 2)]
+    docs = spark.createDataFrame(rows, "doc_id int, lang string, text string")
+    found = {r.doc_id: r.lang_pred for r in language.identify(docs, language.train(docs)).collect()}
+    assert found == {i: lang for i, lang, _ in rows}
