@@ -30,9 +30,15 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in which no language is found; the others carry the language found."""
-    identify = language.identifier(spark, language.train(docs))
-    return docs.withColumn("lang", identify(F.col("text"))["lang_pred"]).where(F.col("lang") != language.UNKNOWN)
+    """Drop documents in which no language is found, or only on weak evidence that
+    their own label does not confirm; the others carry the language found. Without
+    any labelled document there is nothing to compare with, and all are kept."""
+    model = language.train(docs)
+    if model is None:
+        return docs
+    found = docs.withColumn("_found", language.identifier(spark, model)(F.col("text")))
+    sure = (F.col("_found.evidence") >= language.CLEAR) | F.col("_found.lang_pred").eqNullSafe(F.col("lang"))
+    return found.where((F.col("_found.lang_pred") != language.UNKNOWN) & sure).withColumn("lang", F.col("_found.lang_pred")).select(docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -144,3 +144,11 @@ def test_large_groups_are_compared_in_parts(spark, monkeypatch):
     rows = [(i, " ".join([*(f"w{k}" for k in range(59)), f"end{i}"])) for i in range(9)]
     found = similar_documents(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
     assert {(r.doc_id, r.component_id) for r in found} == {(i, 0) for i in range(9)}
+
+
+def test_texts_in_languages_without_labels_are_not_renamed(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang", "text")
+    foreign = spark.createDataFrame([(-1, None, "Το πλοίο έφυγε από το λιμάνι νωρίς το πρωί. " * 9)], docs.schema)
+    kept = stages.keep_known_languages(spark, docs.unionByName(foreign), sf001)
+    assert kept.where("doc_id = -1").count() == 0 and kept.count() >= 0.98 * docs.count()
+    assert stages.keep_known_languages(spark, foreign, sf001).collect() == foreign.collect()
