@@ -8,6 +8,7 @@ a single longer text is a slice of its own.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -20,6 +21,7 @@ _BLOCK_BYTES = 1 << 18  # text whose words are hashed at once; its look-up array
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _MASK = (1 << 64) - 1
+_SPACE = re.compile(rb"[\x20\x09-\x0D]")
 
 
 def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, list[bytes]]]:
@@ -34,6 +36,20 @@ def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tu
         start = stop
 
 
+def word_runs(text: bytes, run_bytes: int = SLICE_BYTES) -> Iterator[list[bytes]]:
+    """Words of one text in order, A-Z as a-z, in lists of about ``run_bytes`` of text.
+
+    Words are parted by space, tab, line feed, vertical tab, form feed and carriage
+    return, so a very long text never becomes one list.
+    """
+    start = 0
+    while start < len(text):
+        gap = _SPACE.search(text, start + run_bytes)
+        stop = gap.start() if gap else len(text)
+        yield text[start:stop].lower().split()
+        start = stop
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every bit depends on all bits of the input."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

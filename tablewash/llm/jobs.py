@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash.core import table_path
-from tablewash.llm import chat, contamination, language, licences, line_rules, page_text, pieces, quality, similar_sets, token_counts
+from tablewash.llm import chat, contamination, fingerprints, language, licences, line_rules, page_text, pieces, quality, ranked_search, similar_sets, token_counts, whitening
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -85,3 +85,19 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licences that documents name."""
     return licences.scan_licences(_table(spark, data_dir, "documents"), licences.train(spark))
+
+
+def near_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in at most three bits."""
+    return fingerprints.near_documents(_table(spark, data_dir, "documents"))
+
+
+def documents_for_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item."""
+    return ranked_search.best_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the four main components; a deviation beyond 64 bits is null."""
+    found = whitening.whiten(_table(spark, data_dir, "embeddings"))
+    return found.withColumn("deviation", F.expr("try_cast(deviation as bigint)"))
