@@ -145,6 +145,24 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def written(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet to the shared checkpoint folder and read it back.
+
+    The rows are computed once, later steps read only the columns they need, and a
+    lost executor costs no more than its running tasks.
+    """
+    path = os.path.join(checkpoint_dir(df.sparkSession), f"table-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def lookup(df: DataFrame) -> DataFrame:
+    """A table of short rows that is joined to a large one: written once, then sent
+    to all tasks if its rows are few enough and joined by key otherwise."""
+    kept = written(df)
+    return F.broadcast(kept) if kept.count() <= BROADCAST_ROWS else kept
+
+
 def output_root(spark: SparkSession) -> str:
     """Folder for files the jobs write: ``tablewash.output.dir`` if set,
     else a ``tablewash-out`` folder inside the checkpoint folder."""

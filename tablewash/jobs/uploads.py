@@ -43,7 +43,7 @@ def csv_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per CSV upload: UTF-8 or ISO-8859-1, with line and bad-line counts."""
     uploads, lines, _ = _tables(spark, data_dir)
     csv_ids = uploads.where(up.is_csv_name(F.col("file_name"))).select("file_id")
-    mine = up.unique_lines(lines).join(csv_ids, "file_id", "left_semi")
+    mine = lines.join(csv_ids, "file_id", "left_semi")
     return up.file_encodings(mine)
 
 

@@ -8,23 +8,25 @@ single-file loader makes is re-expressed per file with grouped aggregates:
   line sends the whole file to ISO-8859-1 (which accepts every byte).
 * **Parsing** - a line is split on commas outside double quotes; a quoted
   field loses its quotes and ``""`` becomes ``"``. The 19 usual missing-value
-  tokens are missing; short rows are padded with missing cells; a data line
-  with more fields than the header makes the file unreadable.
+  tokens are missing and short rows are padded with missing cells. If the first
+  data line has n fields more than the header, the first n fields of every data
+  line are row labels, not cells. A data line that is wider still makes the file
+  unreadable.
 * **Header** - line 1 (or workbook row 1) names the columns; a blank name is
   ``Unnamed: i`` (0-based position) and a repeated name gets ``.1``, ``.2``.
 
 Results are long tables of cells ``(file_id, row_no, col_no, column_name,
 value)`` so files of any width and any size share one table. Per-file tables
-(encodings, headers, shapes) are small and joined back by broadcast when
-their size allows.
+(encodings, verdicts) are written once and joined back by broadcast when their
+number of rows allows.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewash.core import lookup, written
 from tablewash.functions.text import python_float_text
 
 MAX_UPLOAD_BYTES = 200 * 1024 * 1024  # uploads above 200 MB are refused
@@ -37,6 +39,11 @@ MISSING_TOKENS = (
     "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
+# Text that makes a column boolean, whole or decimal.
+TRUTH_WORDS = ("True", "False", "true", "false", "TRUE", "FALSE")
+WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
 # Verdict messages, as a loader reports them.
 MSG_NO_FILE = "No file provided."
 MSG_UNSUPPORTED = "Unsupported format. Allowed: csv, xlsx, xls"
@@ -50,12 +57,6 @@ MSG_OK = "OK"
 _FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
 
-def _small(df: DataFrame) -> DataFrame:
-    """A per-file lookup table. Its size is measured at run time by adaptive
-    execution, which broadcasts it when small and shuffles otherwise."""
-    return df
-
-
 def is_csv_name(name: Column) -> Column:
     return F.endswith(F.lower(name), F.lit(".csv"))
 
@@ -79,11 +80,6 @@ def size_text(size_bytes: Column) -> Column:
 # Encodings and parsing -----------------------------------------------------
 
 
-def unique_lines(csv_lines: DataFrame) -> DataFrame:
-    """One row per (file_id, line_no); repeated copies are dropped."""
-    return csv_lines.dropDuplicates(["file_id", "line_no"])
-
-
 def file_encodings(lines: DataFrame) -> DataFrame:
     """``(file_id, encoding, lines, bad_lines)``: ``utf-8`` when every line is
     valid UTF-8, else ``iso-8859-1``."""
@@ -115,15 +111,26 @@ def is_missing_token(value: Column) -> Column:
     return value.isin(list(MISSING_TOKENS))
 
 
+def row_labels(lines: DataFrame) -> DataFrame:
+    """``(file_id, labels)`` for files whose first data line has ``labels`` fields more than the header."""
+    width = F.size(split_fields(F.decode("raw", "ISO-8859-1")))  # commas and quotes are the same in both encodings
+    first = lines.where(F.col("line_no") <= 2).select("file_id", "line_no", width.alias("width"))
+    extra = F.max(F.when(F.col("line_no") == 2, F.col("width"))) - F.max(F.when(F.col("line_no") == 1, F.col("width")))
+    return first.groupBy("file_id").agg(extra.alias("labels")).where("labels > 0")
+
+
 def parsed_lines(lines: DataFrame, encodings: DataFrame) -> DataFrame:
     """``(file_id, line_no, fields)``: each line decoded with its file's
-    encoding and split into unquoted fields."""
-    enc = _small(encodings.select("file_id", "encoding"))
-    joined = lines.join(enc, "file_id")
+    encoding and split into unquoted fields, without row labels."""
+    per_file = encodings.select("file_id", "encoding").join(row_labels(lines), "file_id", "left")
+    joined = lines.join(lookup(per_file), "file_id")
     text = F.when(F.col("encoding") == "utf-8", F.decode("raw", "UTF-8")).otherwise(
         F.decode("raw", "ISO-8859-1")
     )
-    return joined.select("file_id", "line_no", split_fields(text).alias("fields"))
+    split = joined.select("file_id", "line_no", "labels", split_fields(text).alias("fields"))
+    cells = F.slice("fields", F.col("labels") + 1, F.greatest(F.size("fields") - F.col("labels"), F.lit(0)))
+    labelled = F.col("labels").isNotNull() & (F.col("line_no") > 1)
+    return split.select("file_id", "line_no", F.when(labelled, cells).otherwise(F.col("fields")).alias("fields"))
 
 
 def mangle_names(names: DataFrame, keys: list[str]) -> DataFrame:
@@ -189,20 +196,29 @@ def cell_text(kind: Column) -> Column:
     )
 
 
+def header_text(kind: Column) -> Column:
+    """Text of a workbook cell that names a column: ``2024``, ``2.5``, ``True``."""
+    return (
+        F.when(kind == "n", F.regexp_replace(python_float_text(F.col("num_value")), r"\.0$", ""))
+        .when(kind == "b", F.initcap(F.col("bool_value").cast("string")))
+        .otherwise(cell_text(kind))
+    )
+
+
 def first_sheet_cells(sheet_cells: DataFrame) -> DataFrame:
     """Cells with a value on the first sheet (lowest ``sheet_no``) of each
-    workbook, with their ``value`` text."""
-    cells = sheet_cells.dropDuplicates(["file_id", "sheet_no", "row_no", "col_no"])
+    workbook, with their ``value`` text; cells of row 1 have the text of a header."""
     has_value = (
         F.col("text_value").isNotNull()
         | F.col("num_value").isNotNull()
         | F.col("bool_value").isNotNull()
         | F.col("date_value").isNotNull()
     )
-    cells = cells.where(has_value)
+    cells = sheet_cells.where(has_value)
     first = cells.groupBy("file_id").agg(F.min("sheet_no").alias("sheet_no"))
-    kept = cells.join(_small(first), ["file_id", "sheet_no"])
-    return kept.select("file_id", "row_no", "col_no", "kind", cell_text(F.col("kind")).alias("value"))
+    kept = cells.join(first, ["file_id", "sheet_no"])
+    value = F.when(F.col("row_no") == 1, header_text(F.col("kind"))).otherwise(cell_text(F.col("kind")))
+    return kept.select("file_id", "row_no", "col_no", "kind", value.alias("value"))
 
 
 def workbook_headers(cells: DataFrame) -> DataFrame:
@@ -228,8 +244,7 @@ def upload_facts(csv_lines: DataFrame, sheet_cells: DataFrame) -> DataFrame:
     """Per file id: what the verdict needs to know about its CSV lines
     (``c_*``) and its workbook cells (``w_*``). Files without lines or cells
     have NULLs on that side."""
-    lines = unique_lines(csv_lines)
-    return facts_from_parsed(parsed_lines(lines, file_encodings(lines)), sheet_cells)
+    return facts_from_parsed(written(parsed_lines(csv_lines, file_encodings(csv_lines))), sheet_cells)
 
 
 def facts_from_parsed(parsed: DataFrame, sheet_cells: DataFrame) -> DataFrame:
@@ -290,8 +305,8 @@ def validate_uploads(uploads: DataFrame, csv_lines: DataFrame, sheet_cells: Data
     csv_ids = files.where(is_csv_name(F.col("file_name"))).select("file_id")
     wb_ids = files.where(is_workbook_name(F.col("file_name"))).select("file_id")
     facts = upload_facts(
-        csv_lines.join(_small(csv_ids), "file_id", "left_semi"),
-        sheet_cells.join(_small(wb_ids), "file_id", "left_semi"),
+        csv_lines.join(csv_ids, "file_id", "left_semi"),
+        sheet_cells.join(wb_ids, "file_id", "left_semi"),
     )
     return verdict_columns(files, facts)
 
@@ -319,18 +334,17 @@ class CsvUploads:
         self.uploads = uploads
         files = uploads.select("file_id", "file_name", "size_bytes")
         csv_ids = files.where(is_csv_name(F.col("file_name"))).select("file_id")
-        lines = unique_lines(csv_lines).join(_small(csv_ids), "file_id", "left_semi")
+        lines = csv_lines.join(csv_ids, "file_id", "left_semi")
         self.encodings = file_encodings(lines)
-        # Lines are split once and shared by the verdicts, cells, types and
-        # profiles; a lost block is parsed again from its lines.
-        parsed_all = parsed_lines(lines, self.encodings).persist(StorageLevel.MEMORY_AND_DISK)
+        # Lines are split once and shared by the verdicts, cells, types and profiles.
+        parsed_all = written(parsed_lines(lines, self.encodings))
         if verdicts is None:
             wb_ids = files.where(is_workbook_name(F.col("file_name"))).select("file_id")
-            facts = facts_from_parsed(parsed_all, sheet_cells.join(_small(wb_ids), "file_id", "left_semi"))
+            facts = facts_from_parsed(parsed_all, sheet_cells.join(wb_ids, "file_id", "left_semi"))
             verdicts = verdict_columns(files, facts)
-        self.verdicts = verdicts.persist(StorageLevel.MEMORY_AND_DISK)
-        self.accepted = accepted_ids(self.verdicts, uploads, workbook=False)
-        self.parsed = parsed_all.join(_small(self.accepted), "file_id", "left_semi")
+        self.verdicts = written(verdicts)
+        self.accepted = lookup(accepted_ids(self.verdicts, uploads, workbook=False))
+        self.parsed = parsed_all.join(self.accepted, "file_id", "left_semi")
         self.headers = csv_headers(self.parsed)
         self.shapes = csv_shapes(self.parsed)
 
@@ -345,10 +359,18 @@ class CsvUploads:
         data = data.where(~is_missing_token(F.col("value"))).select(
             "file_id", "row_no", (F.col("pos") + 1).cast("int").alias("col_no"), "value"
         )
-        return data.join(_small(self.headers), ["file_id", "col_no"]).select(
+        return data.join(self.headers, ["file_id", "col_no"]).select(
             "file_id", "row_no", "col_no", "column_name", "value"
         )
 
+    def rows(self) -> DataFrame:
+        """``(file_id, row_no, row)``: the cells of every data line, one for each
+        column, with missing ones as NULL."""
+        data = self.parsed.where(F.col("line_no") > 1).join(self.shapes.select("file_id", "n_columns"), "file_id")
+        cells = F.transform("fields", lambda f: F.when(~is_missing_token(f), f))
+        padding = F.array_repeat(F.lit(None).cast("string"), F.col("n_columns") - F.size("fields"))
+        return data.select("file_id", (F.col("line_no") - 1).alias("row_no"), F.concat(cells, padding).alias("row"))
+
     def rejected(self) -> DataFrame:
         """CSV uploads that were not accepted, with the reason."""
         csv = self.uploads.where(is_csv_name(F.col("file_name"))).select("file_id", "file_name")
@@ -357,17 +379,16 @@ class CsvUploads:
     def column_types(self) -> DataFrame:
         """``(file_id, col_no, column_name, type, missing)``: the type a loader
         would infer for each column, and its missing cells (padding included)."""
-        v = F.trim(F.col("value"))
-        long_like = v.rlike(r"^[+-]?[0-9]+$")
-        double_like = v.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$") | v.isin("inf", "-inf")
-        bool_like = v.isin("True", "False", "true", "false", "TRUE", "FALSE")
+        v = F.trim(F.col("value"))  # spaces around a number are ignored, around a true/false word they are not
+        long_like, double_like = v.rlike(WHOLE_NUMBER), v.rlike(NUMBER) | v.isin("inf", "-inf")
+        bool_like = F.col("value").isin(*TRUTH_WORDS)
         stats = self.cells().groupBy("file_id", "col_no").agg(
             F.count(F.lit(1)).alias("present"),
             F.count_if(long_like).alias("longs"),
             F.count_if(double_like).alias("doubles"),
             F.count_if(bool_like).alias("bools"),
         )
-        cols = self.headers.join(_small(self.shapes.select("file_id", "n_rows")), "file_id")
+        cols = self.headers.join(self.shapes.select("file_id", "n_rows"), "file_id")
         j = cols.join(stats, ["file_id", "col_no"], "left")
         present = F.coalesce(F.col("present"), F.lit(0))
         missing = F.col("n_rows") - present
@@ -384,20 +405,12 @@ class CsvUploads:
         """``(file_id, n_rows, n_columns, missing, duplicates)`` per accepted
         file; rows compare as their field texts after missing tokens become
         NULL and short rows are padded."""
-        shapes = _small(self.shapes.select("file_id", "n_columns", "n_rows"))
-        data = self.parsed.where(F.col("line_no") > 1).join(shapes, "file_id")
-        padded = F.transform(
-            F.sequence(F.lit(1), F.col("n_columns")),
-            lambda i: F.when(
-                (i > F.size("fields")) | is_missing_token(F.element_at("fields", i)), F.lit(None)
-            ).otherwise(F.element_at("fields", i)),
-        )
-        rows = data.select("file_id", padded.alias("row"))
+        rows = self.rows()
         per_file = rows.groupBy("file_id").agg(
             F.count(F.lit(1)).alias("rows"),
             F.sum(F.size(F.filter("row", lambda x: x.isNull()))).alias("missing"),
         )
-        distinct = rows.distinct().groupBy("file_id").agg(F.count(F.lit(1)).alias("distinct_rows"))
+        distinct = rows.select("file_id", "row").distinct().groupBy("file_id").agg(F.count(F.lit(1)).alias("distinct_rows"))
         out = self.shapes.select("file_id", "n_rows", "n_columns").join(per_file, "file_id", "left").join(
             distinct, "file_id", "left"
         )
@@ -413,12 +426,12 @@ class CsvUploads:
 def workbook_cells(uploads: DataFrame, sheet_cells: DataFrame, verdicts: DataFrame) -> DataFrame:
     """``(file_id, row_no, col_no, column_name, kind, value)`` for every data
     cell of the first sheet of each accepted workbook."""
-    ids = _small(accepted_ids(verdicts, uploads, workbook=True))
+    ids = accepted_ids(verdicts, uploads, workbook=True)
     cells = first_sheet_cells(sheet_cells.join(ids, "file_id", "left_semi"))
     headers = workbook_headers(cells)
     data = cells.where(F.col("row_no") > 1).select(
         "file_id", (F.col("row_no") - 1).cast("int").alias("row_no"), "col_no", "kind", "value"
     )
-    return data.join(_small(headers), ["file_id", "col_no"]).select(
+    return data.join(headers, ["file_id", "col_no"]).select(
         "file_id", "row_no", "col_no", "column_name", "kind", "value"
     )
