@@ -23,10 +23,6 @@ from pyspark.sql import types as T
 
 ROW_ID = "row_id"
 
-# Tables up to this many rows may be ordered by a single-partition window.
-# Above it, order-dependent operators switch to a sort-based plan.
-SINGLE_TASK_ROWS = 2_000_000
-
 # Small lookup tables are broadcast only under this many rows.
 BROADCAST_ROWS = 1_000_000
 

@@ -2,7 +2,12 @@
 
 Spark's ``percentile`` keeps every distinct value of a group in one buffer and
 merges them on one task, which does not hold for billions of distinct values.
-Here a quantile is found by *radix selection*:
+Two ways avoid that.
+
+**Whole columns** (:func:`column_quantiles`): a sketch brackets each wanted rank, and
+exact counts select inside the bracket.
+
+**Groups** (:func:`quantiles_table`): *radix selection*, with nothing collected.
 
 1. Each value is mapped to a signed 64-bit key whose order equals the order of
    the doubles (the IEEE-754 bit pattern, sign folded).
@@ -10,26 +15,24 @@ Here a quantile is found by *radix selection*:
    running count over those buckets says which bucket holds each wanted rank.
 3. Pass 2 counts, inside the chosen buckets only, per bucket of the next 20
    bits; pass 3 the last 24 bits. A bucket whose smallest and largest value
-   agree settles its ranks early, so most columns finish after one or two
-   passes.
-
-Each pass is a scan plus a partially aggregated count: the shuffled data is a
-histogram, never the values, and one hot value or hot group costs nothing
-extra. Ranks follow the usual linear rule: for probability ``p`` over ``n``
-sorted values the position is ``p * (n - 1)`` (0-based) and the result is
-interpolated between its two neighbours as NumPy does.
+   agree settles its ranks early.
+
+Ranks follow the usual linear rule: for probability ``p`` over ``n`` sorted values
+the position is ``p * (n - 1)`` (0-based) and the result is interpolated between its
+two neighbours as NumPy does.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewash.core import BROADCAST_ROWS, checkpoint_dir
+from tablewash.core import BROADCAST_ROWS, checkpoint_dir, col, quote
 
 # Key bits settled by each pass, from the most significant end.
 LEVEL_BITS = (20, 20, 24)
@@ -248,150 +251,119 @@ def _rank_bounds(n: int, p: float) -> tuple[int, int, float]:
     return lo, int(math.ceil(r)), r - lo
 
 
-SLOTS = (1 << 20) - 1  # sub-buckets per pass of the global selection
-MAX_PASSES = 8
+ACCURACY = 10_000  # a sketched rank is off by at most one ten-thousandth of the values
+MOST_INSIDE = 1_000_000  # values left in a bracket before they are counted one by one
 
 
-def _bucket(x: Column, lo: Column, scale: Column) -> Column:
-    """Monotone bucket of ``x`` inside ``[lo, ...]``: infinities go below and
-    above every finite bucket."""
-    inside = F.floor((x - lo) * scale).cast("long")
-    return (
-        F.when(x == F.lit(float("-inf")), F.lit(-1).cast("long"))
-        .when(x == F.lit(float("inf")), F.lit(SLOTS + 1).cast("long"))
-        .otherwise(inside)
-    )
+@dataclass
+class _Bracket:
+    """Closed range of a column's values that holds two neighbouring ranks (from 0)."""
 
+    column: str
+    first: int
+    second: int
+    low: float
+    high: float
+    below: int  # values under ``low``
+    inside: int
+    settled: bool = False
 
-def _scale(lo: float, hi: float) -> float:
-    width = hi - lo
-    if not math.isfinite(width) or width <= 0:
-        return 0.0
-    return SLOTS / width
+    def holds(self, x: Column) -> Column:
+        return (x >= F.lit(self.low)) & (x <= F.lit(self.high))
 
 
-def column_quantiles(
-    df: DataFrame, columns: Sequence[str], probs: Sequence[float], counts: dict[str, int] | None = None
-) -> dict[str, list[float | None]]:
+def column_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> dict[str, list[float | None]]:
     """Exact quantiles of several columns of ``df``, collected to the driver.
 
-    The result has one small list per column (``None`` entries for an all-null
-    column). Each pass buckets the values of the regions still in play
-    linearly into about a million slots between the region's smallest and
-    largest value (the column's finite minimum and maximum at first), counts
-    them in one partially aggregated job, and keeps only the slots holding a
-    wanted rank; a slot whose values are all equal settles its ranks. A
-    region is reached through a chain of broadcast joins with one small row
-    per region, so no value is moved and the driver holds a few rows per
-    column and probability. ``counts`` is accepted for callers that know
-    them but is not needed.
+    The result has one small list per column (``None`` entries for an all-null column
+    and for quantiles between opposite infinities).
+
+    A sketch of each column brackets the wanted ranks, and one more pass counts what
+    lies below and inside the brackets. That is repeated inside brackets that still hold
+    many values. What is left, about a thousandth of the column or less, is counted
+    value by value. No other value leaves its task.
     """
-    columns = list(columns)
     result: dict[str, list[float | None]] = {c: [None] * len(probs) for c in columns}
-    if not columns:
+    values = {c: F.nanvl(col(c).cast("double"), F.lit(None).cast("double")) for c in columns}
+    if not values:
         return result
-    spark = df.sparkSession
-    values = long_values(df, columns)
-    finite = F.abs("value") != F.lit(float("inf"))
-    bounds = {
-        r["column"]: (int(r["n"]), r["lo"], r["hi"])
-        for r in values.groupBy("column")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.min(F.when(finite, F.col("value"))).alias("lo"),
-            F.max(F.when(finite, F.col("value"))).alias("hi"),
-        )
-        .collect()
-    }
-    regions: dict[tuple[str, tuple], tuple[float, float]] = {}
-    # Pending targets: (column, path of chosen slots, rank inside the region) -> ranks.
-    pending: dict[tuple[str, tuple, int], set[int]] = {}
-    got: dict[tuple[str, int], float] = {}
-    for c, (n, lo, hi) in bounds.items():
-        lo = 0.0 if lo is None else float(lo)
-        hi = lo if hi is None else float(hi)
-        regions[(c, ())] = (lo, _scale(lo, hi))
-        for p in probs:
-            a, b, _ = _rank_bounds(n, p)
-            for rank in (a, b):
-                pending.setdefault((c, (), rank), set()).add(rank)
-    depth = 0
-    while pending and depth < MAX_PASSES:
-        cand = values
-        for k in range(depth + 1):
-            keys = [f"_s{j}" for j in range(k)]
-            level = sorted({(c, path[:k]) for c, path, _ in pending})
-            tab = spark.createDataFrame(
-                [(c, *path, *regions[(c, path)]) for c, path in level],
-                ", ".join(["column string"] + [f"{x} long" for x in keys] + ["_lo double", "_sc double"]),
-            )
-            cand = cand.join(F.broadcast(tab), ["column", *keys])
-            cand = cand.withColumn(f"_s{k}", _bucket(F.col("value"), F.col("_lo"), F.col("_sc"))).drop("_lo", "_sc")
-        path_cols = [f"_s{j}" for j in range(depth)]
-        slot = f"_s{depth}"
-        h = cand.groupBy("column", *path_cols, slot).agg(
-            F.count(F.lit(1)).alias("_n"), F.min("value").alias("_vmin"), F.max("value").alias("_vmax")
-        )
-        w = Window.partitionBy("column", *path_cols).orderBy(slot).rowsBetween(
-            Window.unboundedPreceding, Window.currentRow
-        )
-        h = h.withColumn("_end", F.sum("_n").over(w))
-        wanted = spark.createDataFrame(
-            sorted({(c, *path, within) for c, path, within in pending}),
-            ", ".join(["column string"] + [f"{x} long" for x in path_cols] + ["_within long"]),
-        )
-        hit = h.join(F.broadcast(wanted), ["column", *path_cols]).where(
-            (F.col("_within") >= F.col("_end") - F.col("_n")) & (F.col("_within") < F.col("_end"))
-        )
-        nxt: dict[tuple[str, tuple, int], set[int]] = {}
-        for r in hit.collect():
-            c = r["column"]
-            path = tuple(int(r[x]) for x in path_cols)
-            within = int(r["_within"])
-            ranks = pending.pop((c, path, within))
-            if r["_vmin"] == r["_vmax"]:
-                for rank in ranks:
-                    got[(c, rank)] = float(r["_vmin"])
-                continue
-            child = path + (int(r[slot]),)
-            lo, hi = float(r["_vmin"]), float(r["_vmax"])
-            regions[(c, child)] = (lo, _scale(lo, hi))
-            start = int(r["_end"]) - int(r["_n"])
-            nxt.setdefault((c, child, within - start), set()).update(ranks)
-        pending = nxt
-        depth += 1
-    if pending:
-        # Regions linear slots cannot split (ranges beyond double range) are
-        # finished with the bit-pattern selection.
-        left = sorted({c for c, _, _ in pending})
-        exact = spark.createDataFrame(
-            sorted({(c, rank) for (c, _, _), ranks in pending.items() for rank in ranks}),
-            "column string, rank long",
-        )
-        for r in select_ranks(long_values(df, left), ["column"], exact).collect():
-            got[(r["column"], int(r["rank"]))] = float(r["value"])
-    for c in columns:
-        n = bounds.get(c, (0, None, None))[0]
-        if n == 0:
-            continue
-        out = []
-        for p in probs:
-            lo, hi, t = _rank_bounds(n, p)
-            v = _lerp(got[(c, lo)], got[(c, hi)], t)
-            out.append(None if math.isnan(v) else v)
-        result[c] = out
+    facts = df.agg(*[f(x).alias(f"{name}{i}") for i, x in enumerate(values.values()) for name, f in (("n", F.count), ("lo", F.min), ("hi", F.max))]).first()
+    brackets: dict[tuple[str, float], _Bracket] = {}
+    for i, c in enumerate(columns):
+        if facts[f"n{i}"]:
+            for p in probs:
+                first, second, _ = _rank_bounds(facts[f"n{i}"], p)
+                brackets[c, p] = _Bracket(c, first, second, facts[f"lo{i}"], facts[f"hi{i}"], 0, facts[f"n{i}"])
+    wide = _wide(brackets)
+    while wide:
+        _narrow(df, values, wide)
+        wide = _wide(brackets)
+    picked = _values_at_ranks(df, values, list(brackets.values()))
+    for (c, p), bracket in brackets.items():
+        _, _, t = _rank_bounds(facts[f"n{columns.index(c)}"], p)
+        value = _lerp(picked[c, bracket.first], picked[c, bracket.second], t)
+        result[c][probs.index(p)] = None if math.isnan(value) else value
     return result
 
 
+def _wide(brackets: dict[tuple[str, float], _Bracket]) -> list[_Bracket]:
+    return [b for b in brackets.values() if b.inside > MOST_INSIDE and b.low < b.high and not b.settled]
+
+
+def _narrow(df: DataFrame, values: dict[str, Column], brackets: list[_Bracket]) -> None:
+    """Tighten brackets with one sketch for each range of a column, then count around them."""
+    ranges: dict[tuple[str, float, float], list[_Bracket]] = {}
+    for b in brackets:
+        ranges.setdefault((b.column, b.low, b.high), []).append(b)
+    sketches = []
+    for i, own in enumerate(ranges.values()):
+        wanted = []
+        for b in own:
+            slack = 2 / ACCURACY + 2 / b.inside
+            wanted += [max(0.0, (b.first - b.below) / b.inside - slack), min(1.0, (b.second - b.below + 1) / b.inside + slack)]
+        x = values[own[0].column]
+        sketches.append(F.percentile_approx(F.when(own[0].holds(x), x), wanted, ACCURACY).alias(f"s{i}"))
+    found = df.agg(*sketches).first()
+    tried = []
+    for i, own in enumerate(ranges.values()):
+        for k, b in enumerate(own):
+            tried.append((b, replace(b, low=found[i][2 * k], high=found[i][2 * k + 1])))
+    counts = []
+    for i, (b, new) in enumerate(tried):
+        x = values[b.column]
+        counts += [F.count_if(x < F.lit(new.low)).alias(f"b{i}"), F.count_if(new.holds(x)).alias(f"i{i}")]
+    row = df.agg(*counts).first()
+    for i, (b, new) in enumerate(tried):
+        below, inside = row[f"b{i}"], row[f"i{i}"]
+        if below <= b.first and b.second < below + inside < below + b.inside:
+            b.low, b.high, b.below, b.inside = new.low, new.high, below, inside
+        else:  # one value fills the bracket, or the sketch was off: count what is there
+            b.settled = True
+
+
+def _values_at_ranks(df: DataFrame, values: dict[str, Column], brackets: list[_Bracket]) -> dict[tuple[str, int], float]:
+    """The values at both ranks of each bracket, by (column, rank)."""
+    picked = {(b.column, rank): b.low for b in brackets if b.low == b.high for rank in (b.first, b.second)}
+    ranges = {(b.column, b.low, b.high): b for b in brackets if b.low < b.high}
+    if not ranges:
+        return picked
+    wanted = [(i, rank - b.below, rank) for i, key in enumerate(ranges) for b in brackets if (b.column, b.low, b.high) == key for rank in {b.first, b.second}]
+    held = [F.when(b.holds(values[b.column]), F.struct(F.lit(i).alias("range"), values[b.column].alias("value"))) for i, b in enumerate(ranges.values())]
+    inside = df.select(F.inline(F.array_compact(F.array(*held)))).groupBy("range", "value").count()
+    order = Window.partitionBy("range").orderBy("value")
+    ends = inside.select("range", "value", (F.sum("count").over(order) - F.col("count")).alias("start"), F.sum("count").over(order).alias("end"))
+    ranks = df.sparkSession.createDataFrame(wanted, "range int, place long, rank long")
+    hits = ends.join(F.broadcast(ranks), "range").where("place >= start and place < end")
+    names = [b.column for b in ranges.values()]
+    return picked | {(names[r["range"]], r["rank"]): r["value"] for r in hits.collect()}
+
+
 def long_values(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """Stack numeric columns into ``keys`` + ``column`` + ``value`` rows,
     dropping NULL and NaN values."""
-    from tablewash.core import col as qcol
-    from tablewash.core import quote
-
     pairs = ", ".join(f"'{c}', CAST({quote(c)} AS DOUBLE)" for c in columns)
     stacked = df.select(
-        *[qcol(k).alias(k) for k in keys],
+        *[col(k).alias(k) for k in keys],
         F.expr(f"stack({len(columns)}, {pairs}) AS (column, value)"),
     )
     return stacked.where(F.col("value").isNotNull() & ~F.isnan("value"))

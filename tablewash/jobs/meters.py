@@ -33,7 +33,7 @@ def consumption_growth(spark: SparkSession, data_dir: str) -> DataFrame:
         latest,
         "kwh",
         partition_by=["meter_id"],
-        order=[F.col("read_at").asc(), F.col("reading_id").asc()],
+        order=[F.col("read_at"), F.col("reading_id")],
     )
     return grown.select("reading_id", "meter_id", "read_at", "kwh", "kwh_growth")
 

@@ -134,7 +134,7 @@ def line_table(df: DataFrame, x: str, y: str, order_col: str = ROW_ID) -> DataFr
         return _empty(df, f"{order_col} long, x string, y double, point_no long")
     points = df.select(col(order_col), col(x).alias("x"), col(y).cast("double").alias("y"))
     return number_rows(
-        points, [F.col("x").asc_nulls_last(), col(order_col).asc()], "point_no"
+        points, [F.col("x").isNull(), F.col("x"), col(order_col)], "point_no"
     )
 
 

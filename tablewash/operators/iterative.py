@@ -41,7 +41,7 @@ def remove_outliers_until_stable(
         rounds += 1
         if n == 0:
             break
-        q1, q3 = column_quantiles(current, [column], [0.25, 0.75], counts={column: n})[column]
+        q1, q3 = column_quantiles(current, [column], [0.25, 0.75])[column]
         iqr = None if None in (q1, q3) else q3 - q1  # infinities can leave a quartile undefined
         if not iqr or iqr != iqr:
             break
@@ -72,7 +72,7 @@ def cap_until_stable(
         if n == 0:
             break
         current = df.select(clip(x, lo_all, hi_all).alias("_v"))
-        q1, q3 = column_quantiles(current, ["_v"], [0.25, 0.75], counts={"_v": n})["_v"]
+        q1, q3 = column_quantiles(current, ["_v"], [0.25, 0.75])["_v"]
         iqr = None if None in (q1, q3) else q3 - q1  # infinities can leave a quartile undefined
         if not iqr or iqr != iqr:
             break

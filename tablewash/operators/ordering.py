@@ -11,7 +11,7 @@ from tablewash.functions.ordering import number_rows
 
 def with_row_number(df: DataFrame, order_col: str = ROW_ID, out: str = "row_number") -> DataFrame:
     """Add the 1-based, gap-free position of each row in order-column order."""
-    return number_rows(df, [col(order_col).asc()], out)
+    return number_rows(df, [col(order_col)], out)
 
 
 def preview(df: DataFrame, n: int = 25, order_col: str = ROW_ID) -> DataFrame:

@@ -17,15 +17,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewash.core import (
-    BROADCAST_ROWS,
     ROW_ID,
     col,
     data_columns,
     has_numeric_column,
+    lookup,
     non_numeric_columns,
     null_if_nan,
     numeric_columns,
     round_half_even,
+    written,
 )
 from tablewash.functions.ordering import number_rows, positions_of
 from tablewash.functions.moments import exact_mean, sample_stddevs
@@ -183,7 +184,7 @@ def numeric_summary(df: DataFrame, order_col: str | None = ROW_ID, columns=None)
     row = df.agg(*aggs).first()
     counts = {c: int(row[f"n{i}"]) for i, c in enumerate(cols)}
     stds = sample_stddevs(df, cols, {c: row[f"a{i}"] for i, c in enumerate(cols)})
-    qs = column_quantiles(df, cols, [0.25, 0.5, 0.75], counts=counts)
+    qs = column_quantiles(df, cols, [0.25, 0.5, 0.75])
     out = []
     for i, c in enumerate(cols):
         q = qs[c]
@@ -213,14 +214,11 @@ def categorical_summary(df: DataFrame, column: str) -> DataFrame:
         return _empty(df, schema)
     dtype = df.schema[column].dataType
     value = F.coalesce(python_text(col(column), dtype), F.lit(MISSING_LABEL))
-    freq = df.groupBy(value.alias("value")).agg(F.count(F.lit(1)).alias("frequency"))
-    n_rows = df.count()
-    if n_rows == 0:
+    freq = written(df.groupBy(value.alias("value")).agg(F.count(F.lit(1)).alias("frequency")))
+    n_rows = freq.agg(F.sum("frequency")).first()[0]
+    if not n_rows:
         return _empty(df, schema)
-    n_values = freq.count()
-    ranked = number_rows(
-        freq, [F.col("frequency").desc(), F.col("value").asc()], "freq_rank", n_rows=n_values
-    )
+    ranked = number_rows(freq, [-F.col("frequency"), F.col("value")], "freq_rank")
     return ranked.select(
         "value",
         "frequency",
@@ -311,7 +309,7 @@ def _usable_fences(
     df: DataFrame, cols: list[str], counts: dict[str, int], k: float, min_values: int
 ) -> dict[str, Fences]:
     eligible = [c for c in cols if counts[c] >= min_values]
-    fences = iqr_fences(df, eligible, k, counts=counts)
+    fences = iqr_fences(df, eligible, k)
     return {
         c: f
         for c, f in fences.items()
@@ -390,27 +388,15 @@ def column_bounds(df: DataFrame, column: str) -> DataFrame:
 def distinct_values(df: DataFrame, column: str, order_col: str = ROW_ID) -> DataFrame:
     """``(value, first_row, ordinal)``: the distinct non-null values in order of
     first appearance, with the 1-based position of that first row."""
-    firsts = (
+    firsts = written(
         df.where(col(column).isNotNull())
         .groupBy(col(column).alias("value"))
         .agg(F.min(col(order_col)).alias("_first"))
     )
-    n_values = firsts.count()
-    if n_values <= 64:
-        rows = firsts.collect()
-        pos = positions_of(df, order_col, [r["_first"] for r in rows])
-        ordered = sorted(rows, key=lambda r: r["_first"])
-        out = [(r["value"], pos[r["_first"]], i) for i, r in enumerate(ordered, start=1)]
-        dtype = df.schema[column].dataType.simpleString()
-        return df.sparkSession.createDataFrame(
-            out, f"value {dtype}, first_row long, ordinal int"
-        )
-    numbered = number_rows(df.select(col(order_col).alias("_first")), [F.col("_first").asc()], "first_row")
-    if n_values <= BROADCAST_ROWS:
-        firsts = F.broadcast(firsts)
-    located = numbered.join(firsts, "_first")
-    ranked = number_rows(located, [F.col("first_row").asc()], "ordinal", n_rows=n_values)
-    return ranked.select("value", "first_row", F.col("ordinal").cast("int"))
+    numbered = number_rows(df.select(col(order_col).alias("_first")), [F.col("_first")], "first_row")
+    places = lookup(number_rows(firsts.select("_first"), [F.col("_first")], "ordinal"))  # short rows, whatever the values
+    located = numbered.join(places, "_first")
+    return firsts.join(located, "_first").select("value", "first_row", F.col("ordinal").cast("int"))
 
 
 def validate_table(df: DataFrame) -> DataFrame:

@@ -1,9 +1,4 @@
-"""The code paths taken on large tables, forced on small ones.
-
-Order-dependent operators switch from a single-partition window to a sorted,
-checkpointed plan above a row threshold; lowering the threshold must not
-change any result. Quantiles are checked against NumPy on awkward inputs.
-"""
+"""Whole-table order in many small buckets, and exact quantiles, against plain versions."""
 
 import math
 
@@ -13,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tablewash.functions import ordering
+from tablewash.functions import ordering, quantiles
 from tablewash.functions.quantiles import column_quantiles, long_values, quantiles_table
 from tablewash.operators import transforms
 
@@ -28,54 +23,63 @@ def _frame(spark, n=400, parts=6):
     return spark.createDataFrame(rows, "row_id long, g long, v double").repartition(parts)
 
 
-def _both(spark, monkeypatch, build):
-    small = sorted(build().collect())
-    monkeypatch.setattr(ordering, "SINGLE_TASK_ROWS", 5)
-    large = sorted(build().collect())
-    return small, large
+BUCKETS = [5, 40, 1_000]  # rows in a bucket: many buckets, some, one
 
 
-def test_numbering_sorted_path(spark, monkeypatch):
-    df = _frame(spark)
-    small, large = _both(spark, monkeypatch, lambda: ordering.number_rows(df, [F.col("row_id")], "pos"))
-    assert small == large
-    assert sorted(r.pos for r in large) == list(range(1, 401))
+@pytest.fixture(params=BUCKETS)
+def bucketed(request, monkeypatch):
+    monkeypatch.setattr(ordering, "BUCKET_ROWS", request.param)
 
 
-def test_previous_value_sorted_path(spark, monkeypatch):
+def test_numbering_in_buckets(spark, bucketed):
     df = _frame(spark)
-    def build():
-        return ordering.previous_non_null(df, "v", [F.col("row_id")], "prev")
-
-    small, large = _both(spark, monkeypatch, build)
-    assert small == large
-
-
-def test_previous_value_per_group_sorted_path(spark, monkeypatch):
-    df = _frame(spark)
-    def build():
-        return ordering.previous_non_null(df, "v", [F.col("row_id")], "prev", partition_by=["g"])
-
-    small, large = _both(spark, monkeypatch, build)
-    assert small == large
-
-
-def test_growth_without_carry_sorted_path(spark, monkeypatch):
-    df = _frame(spark)
-    def build():
-        return transforms.calculate_growth(df, "v", carry_gaps=False)
-
-    small, large = _both(spark, monkeypatch, build)
-    assert small == large
-
-
-def test_rank_and_growth_sorted_path(spark, monkeypatch):
-    df = _frame(spark)
-    def build():
-        return transforms.calculate_growth(transforms.rank_column(df, "v", False), "v")
-
-    small, large = _both(spark, monkeypatch, build)
-    assert small == large
+    got = {r.row_id: r.pos for r in ordering.number_rows(df, [F.col("row_id")], "pos").collect()}
+    assert got == {row_id: i for i, row_id in enumerate(sorted(got), 1)} and len(got) == 400
+
+
+def test_numbering_by_several_keys_with_nulls_and_text(spark, bucketed):
+    df = _frame(spark).withColumn("t", F.when(F.col("v") > 3, F.concat(F.lit('é"\\'), F.col("v").cast("string"))))
+    rows = ordering.number_rows(df, [F.col("t").isNull(), F.col("t"), -F.col("row_id")], "pos").collect()
+    expected = sorted(rows, key=lambda r: (r.t is None, (r.t or "").encode(), -r.row_id))
+    assert [r.pos for r in expected] == list(range(1, 401))
+
+
+@pytest.mark.parametrize("groups", [[], ["g"]])
+def test_previous_value_in_buckets(spark, bucketed, groups):
+    df = _frame(spark).withColumn("g", F.when(F.col("g") != 2, F.col("g")))  # one group without a key
+    df = df.withColumn("v", F.when((F.col("g") != 0) | (F.col("row_id") % 50 == 0), F.col("v")))  # long gaps
+    seen, expected = {}, {}
+    for r in sorted(df.collect(), key=lambda r: r.row_id):
+        key = tuple(r[g] for g in groups)
+        expected[r.row_id] = seen.get(key)
+        if r.v is not None:
+            seen[key] = r.v
+    got = ordering.previous_non_null(df, "v", [F.col("row_id")], "prev", partition_by=groups).collect()
+    assert {r.row_id: r.prev for r in got} == expected
+
+
+@pytest.mark.parametrize("carry_gaps", [True, False])
+def test_rank_and_growth_in_buckets(spark, bucketed, carry_gaps):
+    rows = _frame(spark, 120).orderBy("row_id").collect()
+    df = spark.createDataFrame(rows).repartition(3)
+    got = transforms.calculate_growth(transforms.rank_column(df, "v", False), "v", carry_gaps=carry_gaps).collect()
+    ranks = {v: float(i) for i, v in enumerate(sorted({r.v for r in rows if r.v is not None}, reverse=True), 1)}
+    growth, before = {}, None
+    for r in rows:
+        value = before if r.v is None and carry_gaps else r.v
+        known = value is not None and before is not None and before != 0
+        growth[r.row_id] = (value / before - 1) * 100 if known else None
+        before = value
+    assert len(got) == len(rows)
+    for r in got:
+        assert r.v_rank == ranks.get(r.v)
+        assert (r.v_growth is None) == (growth[r.row_id] is None) and abs((r.v_growth or 0) - (growth[r.row_id] or 0)) <= 0.005 + 1e-9
+
+
+def test_order_of_an_empty_table(spark):
+    df = _frame(spark).limit(0)
+    assert ordering.number_rows(df, [F.col("row_id")]).count() == 0
+    assert ordering.previous_non_null(df, "v", [F.col("row_id")], "p", partition_by=["g"]).count() == 0
 
 
 def _numpy_quantile(values, p):
@@ -111,6 +115,27 @@ def test_quantiles_match_numpy(spark, values):
             assert g == want or math.isclose(g, want, rel_tol=1e-12, abs_tol=1e-300)
 
 
+def test_quantiles_of_narrowed_brackets(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    infinities = np.array([np.inf, -np.inf])
+    columns = {
+        "even": rng.random(5_000),
+        "skewed": np.exp(rng.normal(0, 8, 5_000)) * rng.choice([-1, 1], 5_000),
+        "ties": np.where(rng.random(5_000) < 0.6, 3.0, rng.normal(0, 5, 5_000)),
+        "infinite": np.concatenate((rng.normal(0, 1, 3_000), rng.choice(infinities, 2_000))),
+        "whole": rng.integers(0, 1 << 60, 5_000).astype(float),
+    }
+    rows = [tuple(map(float, r)) for r in zip(*columns.values())]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in columns)).repartition(5)
+    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.999, 1.0]
+    for accuracy in (20, 500):
+        monkeypatch.setattr(quantiles, "ACCURACY", accuracy)
+        monkeypatch.setattr(quantiles, "MOST_INSIDE", 30)
+        got = column_quantiles(df, list(columns), probs)
+        for c, values in columns.items():
+            assert got[c] == [_numpy_quantile(values, p) for p in probs], (accuracy, c)
+
+
 def test_grouped_quantiles_match_numpy(spark):
     rng = np.random.default_rng(3)
     rows = [(int(rng.integers(0, 4)) if i % 5 else None, float(np.round(rng.normal(50, 20), 2))) for i in range(3000)]
