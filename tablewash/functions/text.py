@@ -10,107 +10,26 @@ generated code; Spark's own ``cast(double as string)`` prints Java's form
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_INF = float("inf")
-
 
 def python_float_text(x: Column) -> Column:
-    """Python's ``repr`` of a double: fixed notation for decimal exponents
-    -4 to 15, scientific (``1.5e-05``, ``1e+16``) beyond; ``inf``/``nan``."""
-    a = F.abs(x)
-    s = a.cast("string")  # Java form of the magnitude: "12.5" or "1.25E7"
-    mant = F.substring_index(s, "E", 1)
-    exp = F.substring_index(s, "E", -1).cast("int")
-    digits = F.regexp_replace(F.regexp_replace(mant, r"\.", ""), "0+$", "")
-    digits = F.when(digits == "", F.lit("0")).otherwise(digits)
-    n = F.length(digits)
-    sci = F.concat(
-        F.substring(digits, 1, 1),
-        F.when(n > 1, F.concat(F.lit("."), digits.substr(F.lit(2), F.lit(1_000)))).otherwise(F.lit("")),
-        F.lit("e"),
-        F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")),
-        F.when(F.abs(exp) < 10, F.concat(F.lit("0"), F.abs(exp).cast("string"))).otherwise(
-            F.abs(exp).cast("string")
-        ),
-    )
-    int_len = exp + 1
-    fixed_big = F.when(
-        n <= int_len,
-        F.concat(digits, F.repeat(F.lit("0"), int_len - n), F.lit(".0")),
-    ).otherwise(
-        F.concat(
-            digits.substr(F.lit(1), int_len),
-            F.lit("."),
-            digits.substr(int_len + 1, F.lit(1_000)),
-        )
-    )
-    fixed_small = F.concat(F.lit("0.000"), digits)
-    has_e = F.instr(s, "E") > 0
-    body = (
-        F.when(~has_e, s)
-        .when((exp >= -4) & (exp <= 15) & (exp < 0), fixed_small)
-        .when((exp >= -4) & (exp <= 15), fixed_big)
-        .otherwise(sci)
-    )
-    signed = F.when(x < 0, F.concat(F.lit("-"), body)).otherwise(
-        F.when(x.cast("string") == "-0.0", F.lit("-0.0")).otherwise(body)
-    )
+    """Python's ``repr`` of a double: fixed notation from 0.0001 to below 1e16,
+    scientific (``1.5e-05``, ``1e+16``) beyond; ``inf``/``nan``."""
+    size, text = F.abs(x), x.cast("string")
+    # The decimal of the shortest text has all its digits, and zeros after them.
+    fixed = F.regexp_replace(text.cast("decimal(38,21)").cast("string"), r"(\.[0-9]+?)0+$", "$1")
+    fifteen, sixteen = F.format_string("%.14e", x), F.format_string("%.15e", x)
+    scientific = F.when(fifteen.cast("double") == x, fifteen).when(sixteen.cast("double") == x, sixteen).otherwise(F.format_string("%.16e", x))
     return (
-        F.when(x.isNull(), F.lit(None).cast("string"))
-        .when(F.isnan(x), F.lit("nan"))
-        .when(x == F.lit(_INF), F.lit("inf"))
-        .when(x == F.lit(-_INF), F.lit("-inf"))
-        .otherwise(signed)
-    )
-
-
-def with_float_text(df: DataFrame, x: Column, out: str) -> DataFrame:
-    """Add ``out``: :func:`python_float_text` of ``x``, computed in stages so
-    each intermediate (the Java text, its digits, its exponent) is evaluated
-    once per value instead of once per place it is used."""
-    p = f"_{out}_"
-    df = df.withColumn(p + "x", x.cast("double"))
-    xv = F.col(p + "x")
-    df = df.withColumn(p + "s", F.abs(xv).cast("string"))
-    s = F.col(p + "s")
-    df = df.withColumn(p + "m", F.substring_index(s, "E", 1)).withColumn(
-        p + "e", F.when(F.instr(s, "E") > 0, F.substring_index(s, "E", -1).cast("int"))
-    )
-    digits = F.regexp_replace(F.regexp_replace(F.col(p + "m"), r"\.", ""), "0+$", "")
-    df = df.withColumn(p + "d", F.when(digits == "", F.lit("0")).otherwise(digits))
-    d, e = F.col(p + "d"), F.col(p + "e")
-    n = F.length(d)
-    sci = F.concat(
-        F.substring(d, 1, 1),
-        F.when(n > 1, F.concat(F.lit("."), d.substr(F.lit(2), F.lit(1_000)))).otherwise(F.lit("")),
-        F.lit("e"),
-        F.when(e < 0, F.lit("-")).otherwise(F.lit("+")),
-        F.when(F.abs(e) < 10, F.concat(F.lit("0"), F.abs(e).cast("string"))).otherwise(F.abs(e).cast("string")),
-    )
-    int_len = e + 1
-    fixed_big = F.when(n <= int_len, F.concat(d, F.repeat(F.lit("0"), int_len - n), F.lit(".0"))).otherwise(
-        F.concat(d.substr(F.lit(1), int_len), F.lit("."), d.substr(int_len + 1, F.lit(1_000)))
-    )
-    body = (
-        F.when(e.isNull(), s)
-        .when((e >= -4) & (e < 0), F.concat(F.lit("0.000"), d))
-        .when((e >= 0) & (e <= 15), fixed_big)
-        .otherwise(sci)
-    )
-    signed = F.when(xv < 0, F.concat(F.lit("-"), body)).otherwise(
-        F.when(xv.cast("string") == "-0.0", F.lit("-0.0")).otherwise(body)
-    )
-    text = (
-        F.when(xv.isNull(), F.lit(None).cast("string"))
-        .when(F.isnan(xv), F.lit("nan"))
-        .when(xv == F.lit(_INF), F.lit("inf"))
-        .when(xv == F.lit(-_INF), F.lit("-inf"))
-        .otherwise(signed)
+        F.when((size == 0) | (size >= 0.001) & (size < 1e7), text)  # written alike
+        .when(F.isnan(x), "nan")
+        .when(size == float("inf"), F.when(x > 0, "inf").otherwise("-inf"))
+        .when((size >= 0.0001) & (size < 1e16), fixed)
+        .when(x.isNotNull(), F.regexp_replace(scientific, r"\.?0+e", "e"))
     )
-    return df.withColumn(out, text).drop(p + "x", p + "s", p + "m", p + "e", p + "d")
 
 
 def timestamp_text(x: Column, with_fraction: Column | bool | None = None) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash.core import new_output_dir, table_path
+from tablewash.sources import csv_tables, exports
 from tablewash.sources import uploads as up
 
 
@@ -56,6 +57,28 @@ def load_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return _write(csv.cells(), os.path.join(out, "cells"))
 
 
+def load_csv_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted CSV uploads as typed tables, one for each header, with their headline
+    figures. The typed rows and the columns of all tables are written."""
+    tables = csv_tables.by_header(up.CsvUploads(*_tables(spark, data_dir)))
+    out = new_output_dir(spark, "csv-tables")
+    tables.rows.write.parquet(os.path.join(out, "rows"))
+    tables.columns.write.parquet(os.path.join(out, "columns"))
+    return tables.headlines().select(
+        F.col("table_id").alias("first_file_id"), "column_names", "files", "n_rows", "numeric_columns", "missing", "duplicates", "quality_score"
+    )
+
+
+def clean_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each accepted CSV upload loaded typed, freed of repeated rows, its numeric gaps
+    filled with medians, and written as a CSV file of its own; returns all lines."""
+    uploads, lines, cells = _tables(spark, data_dir)
+    tables = csv_tables.by_file(up.CsvUploads(uploads, lines, cells)).without_repeats().with_medians()
+    names = uploads.select(F.col("file_id").alias("table_id"), up.export_name(F.col("file_name")).alias("export_name"))
+    written = exports.write_csv_files(tables, names, os.path.join(new_output_dir(spark, "cleaned-csv"), "csv"))
+    return written.withColumnRenamed("table_id", "file_id")
+
+
 def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inferred type and missing cells of each column of each accepted CSV."""
     uploads, lines, cells = _tables(spark, data_dir)

@@ -1,8 +1,8 @@
 """Exports: CSV text in row order, the overview report, sharded workbooks.
 
 CSV lines are rendered with Spark expressions (pandas' text forms, quoting
-only fields that need it) and written with a range-partitioned sort, so the
-part files, concatenated in name order, are the file. Workbooks are built on
+only fields that need it) after one range-partitioned sort, so the part files,
+concatenated in name order, are the file. Workbooks are built on
 the executors, one per shard of at most 1,048,575 data rows (a sheet's row
 limit), from groups of known, bounded size.
 """
@@ -12,16 +12,18 @@ from __future__ import annotations
 import io
 import os
 import zipfile
+from collections.abc import Sequence
 from xml.sax.saxutils import escape
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewash.core import ROW_ID, col, spread
+from tablewash.core import ROW_ID, checkpoint_dir, col, lookup, spread
 from tablewash.functions.ordering import number_rows
-from tablewash.functions.text import python_float_text, timestamp_text, with_float_text
+from tablewash.functions.text import python_float_text, timestamp_text
+from tablewash.sources.csv_tables import TypedRows
 
 SHEET_ROW_LIMIT = 1_048_575  # data rows that fit one sheet under its header row
 ROWS_PER_WORKBOOK = 250_000  # default shard: within the limit, and small enough to spread the work
@@ -62,55 +64,61 @@ def field_raw_text(c: Column, dtype: T.DataType, with_fraction: bool = False) ->
     return c.cast("string")
 
 
-def field_text(c: Column, dtype: T.DataType, with_fraction: bool = False) -> Column:
-    """Text of one value in a CSV export; NULL is the empty field."""
-    if isinstance(dtype, T.BooleanType):
-        text = F.when(c, "True").when(~c, "False")
-    elif isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        text = timestamp_text(c, with_fraction)
-    elif isinstance(dtype, (T.DoubleType, T.FloatType)):
-        text = python_float_text(c.cast("double"))
-    elif isinstance(dtype, T.DateType):
-        text = F.date_format(c, "yyyy-MM-dd")
-    elif isinstance(dtype, (T.ArrayType, T.MapType, T.StructType)):
-        text = F.to_json(c)
-    else:
-        text = c.cast("string")
-    return F.coalesce(quote_field(text), F.lit(""))
-
-
-def csv_text_lines(df: DataFrame, order_col: str = ROW_ID, columns=None) -> DataFrame:
-    """``(line_no, line)``: the header as line 1, then one line per row in
-    order-column order."""
-    cols = list(columns) if columns is not None else df.columns
-    types = {f.name: f.dataType for f in df.schema.fields}
-    fractions = _fraction_columns(df.select(*[col(c) for c in cols]))
-    staged = spread(df).select(col(order_col).alias("_order"), *[col(c).alias(f"_v{i}") for i, c in enumerate(cols)])
-    # Each field's text is its own column first, so quoting refers to it
-    # rather than re-evaluating it.
-    for i, c in enumerate(cols):
-        if isinstance(types[c], (T.DoubleType, T.FloatType)):
-            staged = with_float_text(staged, F.col(f"_v{i}"), f"_t{i}")
-        else:
-            staged = staged.withColumn(f"_t{i}", field_raw_text(F.col(f"_v{i}"), types[c], fractions.get(c, False)))
-    line = F.concat_ws(",", *[F.coalesce(quote_field(F.col(f"_t{i}")), F.lit("")) for i in range(len(cols))])
-    body = number_rows(staged.select("_order", line.alias("line")), [F.col("_order").asc()], "_pos")
-    body = body.select((F.col("_pos") + 1).cast("long").alias("line_no"), "line")
-    header = ",".join(c if not any(ch in c for ch in ',"\r\n') else '"' + c.replace('"', '""') + '"' for c in cols)
-    head = df.sparkSession.createDataFrame([(1, header)], "line_no long, line string")
-    return head.unionByName(body)
+def _header(names: Sequence[str]) -> str:
+    return ",".join('"' + name.replace('"', '""') + '"' if set(name) & set(',"\r\n') else name for name in names)
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
-    """Write ``(line_no, line)`` as text files whose name order is line order."""
+    """Write a short table of ``(line_no, line)`` as text in line order."""
     lines.orderBy("line_no").select("line").write.mode("errorifexists").text(path)
 
 
-def write_csv(df: DataFrame, path: str, order_col: str = ROW_ID) -> DataFrame:
-    """Export ``df`` (order column included) as UTF-8 CSV with a header, rows
-    in order. Returns the written lines."""
-    lines = csv_text_lines(df, order_col)
-    write_lines(lines, path)
+def write_csv(df: DataFrame, path: str, order_col: str = ROW_ID, columns: Sequence[str] | None = None) -> DataFrame:
+    """Export ``columns`` (all by default) as UTF-8 CSV with a header, rows in order.
+
+    The files in ``path``, one after the other by name, are the CSV text. Returns its
+    lines as ``(line_no, line)``. The rows are sorted once: the sorted text is kept in
+    the checkpoint folder, and both the files and the line numbers come from it.
+    """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    names = list(columns) if columns is not None else df.columns
+    types = {f.name: f.dataType for f in df.schema.fields}
+    fractions = _fraction_columns(df.select(*[col(c) for c in names]))
+    staged = df.orderBy(col(order_col)).select(*[col(c).alias(f"_v{i}") for i, c in enumerate(names)])
+    # Each field's text is its own column first, so quoting refers to it
+    # rather than re-evaluating it.
+    staged = staged.withColumns({f"_t{i}": field_raw_text(F.col(f"_v{i}"), types[c], fractions.get(c, False)) for i, c in enumerate(names)})
+    line = F.concat_ws(",", *[F.coalesce(quote_field(F.col(f"_t{i}")), F.lit("")) for i in range(len(names))])
+    place = F.monotonically_increasing_id()  # the part in the high bits, the place in it in the low 33
+    body = staged.select(F.shiftright(place, 33).alias("part"), place.bitwiseAND((1 << 33) - 1).alias("place"), line.alias("line")).checkpoint()
+    head = spark.createDataFrame([(1, _header(names))], "line_no long, line string").coalesce(1)
+    head.select("line").union(body.select("line")).write.mode("errorifexists").text(path)
+    before, total = [], 2
+    for part, rows in sorted(map(tuple, body.groupBy("part").count().collect())):
+        before.append((part, total))
+        total += rows
+    offsets = spark.createDataFrame(before, "part long, before long")
+    numbered = body.join(F.broadcast(offsets), "part")
+    return head.unionByName(numbered.select((F.col("before") + F.col("place")).alias("line_no"), "line"))
+
+
+def write_csv_files(tables: TypedRows, names: DataFrame, path: str) -> DataFrame:
+    """Write each table of ``tables`` as a CSV file of its own, named by ``names``
+    (``table_id``, ``export_name``): ``path/table_id=.../export_name=.../``. Equal names
+    stay apart. Returns ``(table_id, line_no, export_name, line)``.
+
+    A table is one upload here, so its size has a limit. Rows are sorted once, by table
+    and line, which is the order that both the files and the numbers need.
+    """
+    checkpoint_dir(names.sparkSession)
+    head = tables.columns.select("table_id", F.lit(-1).cast("long").alias("row_id"), F.col("column_names").alias("fields"))
+    rows = head.union(tables.rows.select("table_id", "row_id", "cells")).join(lookup(names), "table_id")
+    line = F.array_join(F.transform("fields", lambda f: F.coalesce(quote_field(f), F.lit(""))), ",")
+    place = F.row_number().over(Window.partitionBy("table_id", "export_name").orderBy("row_id"))
+    lines = rows.select("table_id", place.cast("long").alias("line_no"), "export_name", line.alias("line")).checkpoint()
+    ordered = lines.sortWithinPartitions("table_id", "export_name", "line_no")
+    ordered.select("table_id", "export_name", "line").write.partitionBy("table_id", "export_name").text(path)
     return lines
 
 
@@ -257,7 +265,7 @@ def export_workbooks(
     rendered = spread(df).select(
         col(order_col).alias("_id"), F.concat(F.lit("<row>"), *cells, F.lit("</row>")).alias("_xml")
     )
-    numbered = number_rows(rendered, [F.col("_id").asc()], "_pos")
+    numbered = number_rows(rendered, [F.col("_id")], "_pos")
     shard = ((F.col("_pos") - 1) / F.lit(rows_per_sheet)).cast("long")
     rows = numbered.select(shard.alias("_shard"), "_pos", "_id", "_xml")
 

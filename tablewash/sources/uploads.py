@@ -66,6 +66,12 @@ def is_workbook_name(name: Column) -> Column:
     return F.endswith(low, F.lit(".xlsx")) | F.endswith(low, F.lit(".xls"))
 
 
+def export_name(name: Column) -> Column:
+    """Name of the CSV file that an upload is exported as."""
+    stem = F.regexp_replace(F.regexp_replace(name, r"\.[^.]*$", ""), r"^\s+|\s+$", "")
+    return F.concat(F.when(stem == "", "dataset").otherwise(F.replace(stem, F.lit(" "), F.lit("_"))), F.lit("_export.csv"))
+
+
 def size_text(size_bytes: Column) -> Column:
     """Size in MB with 2 decimals, rounded half to even on the exact value,
     computed in integers: ``size * 100 / 2**20``."""
@@ -183,6 +189,36 @@ def header_checks(headers: DataFrame) -> DataFrame:
     )
 
 
+# Types -----------------------------------------------------------------------
+
+
+def value_facts(value: Column) -> list[Column]:
+    """Aggregates over a column's cells that decide its type: how many are missing,
+    and how many read as whole numbers, as numbers and as true/false words."""
+    text = F.trim(value)  # spaces around a number are ignored, around a true/false word they are not
+    return [
+        F.count(value).alias("present"),
+        F.count_if(value.isNull()).alias("missing"),
+        F.count_if(text.rlike(WHOLE_NUMBER)).alias("longs"),
+        F.count_if(text.rlike(NUMBER) | text.isin("inf", "-inf")).alias("doubles"),
+        F.count_if(value.isin(*TRUTH_WORDS)).alias("bools"),
+        F.count(text.try_cast("bigint")).alias("fitting"),
+    ]
+
+
+def inferred_type() -> Column:
+    """``long``, ``double``, ``boolean`` or ``string``, from :func:`value_facts`. Only
+    a column without gaps can be ``long`` or ``boolean``; an empty one is ``double``."""
+    every, full = F.col("present"), F.col("missing") == 0
+    return (
+        F.when(every == 0, "double")
+        .when((F.col("longs") == every) & full, "long")
+        .when(F.col("doubles") == every, "double")
+        .when((F.col("bools") == every) & full, "boolean")
+        .otherwise("string")
+    )
+
+
 # Workbooks -----------------------------------------------------------------
 
 
@@ -379,27 +415,9 @@ class CsvUploads:
     def column_types(self) -> DataFrame:
         """``(file_id, col_no, column_name, type, missing)``: the type a loader
         would infer for each column, and its missing cells (padding included)."""
-        v = F.trim(F.col("value"))  # spaces around a number are ignored, around a true/false word they are not
-        long_like, double_like = v.rlike(WHOLE_NUMBER), v.rlike(NUMBER) | v.isin("inf", "-inf")
-        bool_like = F.col("value").isin(*TRUTH_WORDS)
-        stats = self.cells().groupBy("file_id", "col_no").agg(
-            F.count(F.lit(1)).alias("present"),
-            F.count_if(long_like).alias("longs"),
-            F.count_if(double_like).alias("doubles"),
-            F.count_if(bool_like).alias("bools"),
-        )
-        cols = self.headers.join(self.shapes.select("file_id", "n_rows"), "file_id")
-        j = cols.join(stats, ["file_id", "col_no"], "left")
-        present = F.coalesce(F.col("present"), F.lit(0))
-        missing = F.col("n_rows") - present
-        kind = (
-            F.when(present == 0, F.lit("double"))
-            .when((F.col("longs") == present) & (missing == 0), F.lit("long"))
-            .when(F.col("doubles") == present, F.lit("double"))
-            .when((F.col("bools") == present) & (missing == 0), F.lit("boolean"))
-            .otherwise(F.lit("string"))
-        )
-        return j.select("file_id", "col_no", "column_name", kind.alias("type"), missing.cast("long").alias("missing"))
+        facts = self.rows().select("file_id", F.posexplode("row").alias("pos", "value")).groupBy("file_id", "pos").agg(*value_facts(F.col("value")))
+        found = facts.select("file_id", (F.col("pos") + 1).alias("col_no"), inferred_type().alias("type"), "missing")
+        return self.headers.join(found, ["file_id", "col_no"]).select("file_id", "col_no", "column_name", "type", "missing")
 
     def profiles(self) -> DataFrame:
         """``(file_id, n_rows, n_columns, missing, duplicates)`` per accepted

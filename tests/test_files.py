@@ -14,12 +14,13 @@ from tablewash.sources import exports, files, uploads
 def test_csv_folder_to_cells(spark):
     folder = tempfile.mkdtemp(prefix="uploads-")
     # Made-up uploads for the test: a UTF-8 file, a Latin-1 file, a file with a
-    # blank header name, one with a too-wide row and an unsupported suffix.
+    # blank header name, one with row labels, one with a too-wide row and an unsupported suffix.
     blobs = {
         "orders.csv": 'id,city,note\n1,Rīga,"a, b"\n2,NA,"say ""hi"""\r\n',
         "latin.CSV": None,
         "blank.csv": "a,,b\n1,2,3\n",
-        "wide.csv": "a,b\n1,2,3\n",
+        "labelled.csv": "a,b\nx,2,3\ny,4\n",
+        "wide.csv": "a,b\n1,2\n1,2,3\n",
         "notes.txt": "x\n",
     }
     for name, text in blobs.items():
@@ -34,12 +35,16 @@ def test_csv_folder_to_cells(spark):
         "orders.csv": "OK",
         "latin.CSV": "OK",
         "blank.csv": "Found 1 unnamed columns",
+        "labelled.csv": "OK",
         "wide.csv": "Couldn't read CSV file. Try saving as UTF-8.",
         "notes.txt": "Unsupported format. Allowed: csv, xlsx, xls",
     }
     got = uploads.CsvUploads(manifest, lines, cells).cells().join(manifest.select("file_id", "file_name"), "file_id")
     rows = sorted((r.file_name, r.row_no, r.column_name, r.value) for r in got.collect())
     assert rows == [
+        ("labelled.csv", 1, "a", "2"),
+        ("labelled.csv", 1, "b", "3"),
+        ("labelled.csv", 2, "a", "4"),
         ("latin.CSV", 1, "c", "café"),
         ("orders.csv", 1, "city", "Rīga"),
         ("orders.csv", 1, "id", "1"),

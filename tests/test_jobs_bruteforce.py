@@ -123,9 +123,8 @@ def test_csv_verdicts_match_pandas(spark, sf0001):
         if uploads.loc[fid, "size_bytes"] > 200 * 1024 * 1024:
             continue
         widths = [len(row) for row in csv.reader(io.StringIO(_text(part["raw"])))]
-        if widths and max(widths[1:], default=0) > widths[0]:
-            # A data line wider than the header makes the file unreadable,
-            # also where pandas would take the extra field as a row index.
+        if max(widths[2:], default=0) > max(widths[:2]):
+            # Fields beyond the header are row labels if the first data line has them.
             assert verdicts[fid] == "Couldn't read CSV file. Try saving as UTF-8."
             continue
         try:
