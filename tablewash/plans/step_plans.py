@@ -4,28 +4,42 @@ A plan is a list of rows ``(plan_id, step_no, operation, target_column,
 multiplier, bins, min_value, max_value, value_list, ascending)``. Plans are a
 small, fixed catalogue, so they are read to the driver; the table they apply
 to never is. Each step is an operator call whose statistics come from the
-previous step's output. Steps that shuffle (dedupe, rank, growth) persist
-their result so later statistics do not recompute them. Plans are
-independent and are submitted from a few driver threads at once, which keeps
-the cluster busy while one plan waits on a statistic.
+previous step's output. Plans that begin alike share those steps: together they form
+a tree, and every step in it is applied once. Results of steps that shuffle (dedupe,
+rank, growth) are written, so later statistics do not recompute them. Steps at one
+depth are submitted from a few driver threads, which keeps the cluster busy while
+one of them waits on a statistic.
 """
 
 from __future__ import annotations
 
 import os
-from collections import defaultdict
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from itertools import pairwise
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
-from tablewash.core import ROW_ID
+from tablewash.core import ROW_ID, col, data_columns, numeric_columns, spread, written
 from tablewash.operators import cleaning, filters, transforms
 
 DEFAULT_MULTIPLIER = 1.5
 DEFAULT_BINS = 5
+WORKERS = 8  # steps submitted at once
 _WIDE = {"remove_duplicates", "rank", "growth"}
 
+# Ending of the column that a transform adds.
+ADDED = {
+    "normalize": "normalized",
+    "standardize": "standardized",
+    "log": "log",
+    "bin": "binned",
+    "pct_of_total": "pct",
+    "rank": "rank",
+    "growth": "growth",
+}
+
 
 def apply_step(df: DataFrame, step: Row, order_col: str = ROW_ID) -> DataFrame:
     """Apply one plan step; an unknown operation or a missing column leaves
@@ -70,43 +84,113 @@ def apply_step(df: DataFrame, step: Row, order_col: str = ROW_ID) -> DataFrame:
     return df
 
 
-def run_plan(df: DataFrame, steps: list[Row], out_path: str, order_col: str = ROW_ID) -> Row:
-    """Apply ``steps`` in ``step_no`` order, write the result to ``out_path``
-    and return a summary row."""
-    held: list[DataFrame] = []
-    current = df
-    for step in sorted(steps, key=lambda s: s["step_no"]):
-        current = apply_step(current, step, order_col)
-        if step["operation"] in _WIDE:
-            current = current.persist(StorageLevel.MEMORY_AND_DISK)
-            held.append(current)
-    current.write.mode("errorifexists").parquet(out_path)
-    for h in held:
-        h.unpersist()
-    written = df.sparkSession.read.parquet(out_path)
-    return Row(
-        plan_id=steps[0]["plan_id"],
-        steps=len(steps),
-        rows=written.count(),
-        columns=len(written.columns),
-        path=out_path,
-    )
+class _Step:
+    """A step after particular earlier steps: a node of the tree of all plans."""
+
+    def __init__(self, step: Row | None, df: DataFrame | None = None):
+        self.step = step
+        self.df = df
+        self.rows = 0
+        self.gaps: dict[str, int] = {}  # NULL cells of each data column
+        self.next: dict[str, _Step] = {}
+
+
+def _parallel(work: Callable, items: Iterable) -> list:
+    with ThreadPoolExecutor(max_workers=WORKERS) as pool:
+        return list(pool.map(work, items))
+
+
+def _follow(df: DataFrame, plans: DataFrame, order_col: str, counted: bool) -> dict[int, list[_Step]]:
+    """The steps of every plan with the table that each leaves, after the untouched table.
+
+    Steps that several plans begin with are applied once. With ``counted``, the rows
+    and gaps left by each step are counted as well.
+    """
+    wide = spread(df)
+    root = _Step(None, df if wide is df else written(wide))
+    if counted:
+        _count(root, None, order_col)
+    followed: dict[int, list[_Step]] = {}
+    for row in plans.dropDuplicates(["plan_id", "step_no"]).orderBy("plan_id", "step_no").collect():
+        path = followed.setdefault(row["plan_id"], [root])
+        what = str([value for name, value in row.asDict().items() if name not in ("plan_id", "step_no")])
+        path.append(path[-1].next.setdefault(what, _Step(row)))
+    level = [root]
+    while level:
+        pairs = [(before, after) for before in level for after in before.next.values()]
+
+        def apply(pair: tuple[_Step, _Step]) -> None:
+            before, after = pair
+            after.df = apply_step(before.df, after.step, order_col)
+            if after.step["operation"] in _WIDE and after.df is not before.df:
+                after.df = written(after.df)
+            if counted:
+                _count(after, before, order_col)
 
+        _parallel(apply, pairs)
+        level = [after for _, after in pairs]
+    return followed
 
-def run_plans(df: DataFrame, plans: DataFrame, out_dir: str, order_col: str = ROW_ID, workers: int = 8) -> DataFrame:
+
+def _count(node: _Step, before: _Step | None, order_col: str) -> None:
+    """Count rows and gaps, where the step can have changed them."""
+    columns = data_columns(node.df, order_col)
+    operation = node.step and node.step["operation"]
+    if before and (node.df is before.df or operation == "cap_outliers"):
+        node.rows, node.gaps = before.rows, before.gaps
+        return
+    if operation in ADDED:
+        changed = [added_column(node)]
+    elif operation in ("fill_mean", "fill_median"):
+        changed = [c for c in numeric_columns(node.df, order_col) if before.gaps[c]]
+    else:
+        changed = columns
+    found = node.df.agg(F.count("*"), *[F.count_if(col(c).isNull()) for c in changed]).first()
+    node.rows = found[0]
+    node.gaps = {c: before.gaps[c] if before and c not in changed else found[1 + changed.index(c)] for c in columns}
+
+
+def added_column(node: _Step) -> str | None:
+    """The column that the step adds, if the table has it afterwards."""
+    suffix = ADDED.get(node.step["operation"])
+    name = f"{node.step['target_column']}_{suffix}"
+    return name if suffix and name in node.df.columns else None
+
+
+def run_plans(df: DataFrame, plans: DataFrame, out_dir: str, order_col: str = ROW_ID) -> DataFrame:
     """Run every plan of ``plans`` on ``df``; each result is written to
     ``out_dir/plan_id=<id>``. Returns one summary row per plan."""
-    by_plan: dict[int, list[Row]] = defaultdict(list)
-    for r in plans.dropDuplicates(["plan_id", "step_no"]).collect():
-        by_plan[r["plan_id"]].append(r)
-    jobs = sorted(by_plan.items())
-    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
-        results = list(
-            pool.map(
-                lambda item: run_plan(df, item[1], os.path.join(out_dir, f"plan_id={item[0]}"), order_col),
-                jobs,
-            )
+    spark = df.sparkSession
+
+    def write(plan: tuple[int, list[_Step]]) -> tuple:
+        plan_id, steps = plan
+        path = os.path.join(out_dir, f"plan_id={plan_id}")
+        steps[-1].df.write.mode("errorifexists").parquet(path)
+        result = spark.read.parquet(path)
+        return plan_id, len(steps) - 1, result.count(), len(result.columns), path
+
+    summaries = _parallel(write, _follow(df, plans, order_col, counted=False).items())
+    return spark.createDataFrame(summaries, "plan_id long, steps int, rows long, columns int, path string")
+
+
+def plan_log(df: DataFrame, plans: DataFrame, order_col: str = ROW_ID) -> DataFrame:
+    """What each step of every plan did to ``df``: rows before and after, NULL cells and
+    data columns left, and the column it added, if any."""
+    log = [
+        (
+            plan_id,
+            number,
+            after.step["operation"],
+            before.rows,
+            after.rows,
+            sum(after.gaps.values()),
+            len(after.gaps),
+            added_column(after),
         )
+        for plan_id, path in _follow(df, plans, order_col, counted=True).items()
+        for number, (before, after) in enumerate(pairwise(path), 1)
+    ]
     return df.sparkSession.createDataFrame(
-        results, "plan_id long, steps int, rows long, columns int, path string"
+        log,
+        "plan_id long, step_no int, operation string, rows_before long, rows_after long, missing_after long, columns_after int, added_column string",
     )
