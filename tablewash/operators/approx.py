@@ -58,9 +58,7 @@ def approx_numeric_summary(
                 round_py(row[f"a{i}"], 3),
                 round_py(stds[c], 3),
                 round_py(row[f"lo{i}"], 3),
-                round_py(q[0], 3),
-                round_py(q[1], 3),
-                round_py(q[2], 3),
+                *q,  # values of the column, as they are
                 round_py(row[f"hi{i}"], 3),
             )
         )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewash.core import ROW_ID, col, has_numeric_column, numeric_columns
-from tablewash.functions.moments import centered, means
+from tablewash.functions.moments import pair_sums
 from tablewash.functions.ordering import number_rows
 from tablewash.functions.quantiles import column_quantiles
 from tablewash.functions.text import python_text
@@ -119,11 +119,15 @@ def scatter_sample(
     """A uniform sample of ``n`` scatter points without replacement.
 
     Every eligible row gets a pseudo-random key from a hash of its order value
-    and the seed, and the ``n`` smallest keys are kept: a bounded top-k per
-    task, reproducible whatever the partitioning.
+    and the seed, and the ``n`` smallest keys are kept, reproducible whatever the
+    partitioning. Keys above a threshold that leaves slightly more than ``n`` rows are
+    dropped first, so the final cut sees about ``n`` rows at any input size.
     """
     points = scatter_table(df, x, y, order_col)
     key = F.xxhash64(F.lit(seed), col(order_col))
+    share = (n + 10 * math.sqrt(n) + 100) / max(1, points.count())  # ten deviations above n
+    if share < 1:
+        points = points.where(key < int((share - 0.5) * 2**64))
     return points.orderBy(key, col(order_col)).limit(n)
 
 
@@ -187,60 +191,26 @@ def box_outlier_points(df: DataFrame, column: str, order_col: str = ROW_ID) -> D
     return df.where((x < F.lit(lo)) | (x > F.lit(hi))).select(col(order_col), x.alias("value"))
 
 
-def correlation_matrix(
-    df: DataFrame, order_col: str | None = ROW_ID, pairs_per_job: int = 200
-) -> DataFrame:
+def correlation_matrix(df: DataFrame, order_col: str | None = ROW_ID) -> DataFrame:
     """``(column_x, column_y, corr)``: Pearson correlation of every ordered
     pair of numeric columns over rows where both have a value. NULL with
-    fewer than 2 such rows, a constant column or an infinite value. Pairs are
-    computed once, mirrored, and spread over several aggregate jobs when the
-    table is wide."""
+    fewer than 2 such rows, a constant column or an infinite value. One pass sums the
+    products of all pairs."""
     schema = "column_x string, column_y string, corr double"
     cols = numeric_columns(df, order_col)
     if len(cols) < 2:
         return _empty(df, schema)
-    centers = means(df, cols)
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    found: dict[tuple[int, int], float | None] = {}
-    for start in range(0, len(pairs), pairs_per_job):
-        chunk = pairs[start : start + pairs_per_job]
-        aggs = []
-        for k, (i, j) in enumerate(chunk):
-            a = centered(cols[i], centers)
-            b = centered(cols[j], centers)
-            both = a.isNotNull() & b.isNotNull()
-            ai = F.when(both, a)
-            bj = F.when(both, b)
-            aggs += [
-                F.count_if(both).alias(f"n{k}"),
-                F.sum(ai).alias(f"sa{k}"),
-                F.sum(bj).alias(f"sb{k}"),
-                F.sum(ai * ai).alias(f"aa{k}"),
-                F.sum(bj * bj).alias(f"bb{k}"),
-                F.sum(ai * bj).alias(f"ab{k}"),
-                F.min(ai).alias(f"amin{k}"),
-                F.max(ai).alias(f"amax{k}"),
-                F.min(bj).alias(f"bmin{k}"),
-                F.max(bj).alias(f"bmax{k}"),
-                F.count_if(both & ((F.abs(a) == F.lit(_INF)) | (F.abs(b) == F.lit(_INF)))).alias(f"inf{k}"),
-            ]
-        row = df.agg(*aggs).first()
-        for k, (i, j) in enumerate(chunk):
-            n = row[f"n{k}"]
-            value = None
-            constant = row[f"amin{k}"] == row[f"amax{k}"] or row[f"bmin{k}"] == row[f"bmax{k}"]
-            if n >= 2 and row[f"inf{k}"] == 0 and not constant:
-                sa, sb = row[f"sa{k}"], row[f"sb{k}"]
-                sxx = row[f"aa{k}"] - sa * sa / n
-                syy = row[f"bb{k}"] - sb * sb / n
-                sxy = row[f"ab{k}"] - sa * sb / n
-                if sxx > 0 and syy > 0:
-                    value = 1.0 if i == j else max(-1.0, min(1.0, sxy / (math.sqrt(sxx) * math.sqrt(syy))))
-                    if math.isnan(value):
-                        value = None
-            found[(i, j)] = value
+    pairs = pair_sums(df, cols)
     out = []
     for i, cx in enumerate(cols):
         for j, cy in enumerate(cols):
-            out.append((cx, cy, found[(min(i, j), max(i, j))]))
+            x, y = pairs.get((i, j)), pairs.get((j, i))
+            value = None
+            if x and x["n"] >= 2 and not x["infinite"] and x["low"] < x["high"] and y["low"] < y["high"]:
+                sxx = x["squares"] - x["total"] ** 2 / x["n"]
+                syy = y["squares"] - y["total"] ** 2 / y["n"]
+                sxy = x["products"] - x["total"] * y["total"] / x["n"]
+                if sxx > 0 and syy > 0:
+                    value = 1.0 if i == j else max(-1.0, min(1.0, sxy / (math.sqrt(sxx) * math.sqrt(syy))))
+            out.append((cx, cy, None if value is None or math.isnan(value) else value))
     return df.sparkSession.createDataFrame(out, schema)

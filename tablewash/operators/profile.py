@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from decimal import ROUND_HALF_EVEN, Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,6 +31,7 @@ from tablewash.core import (
 from tablewash.functions.ordering import number_rows, positions_of
 from tablewash.functions.moments import exact_mean, sample_stddevs
 from tablewash.functions.quantiles import column_quantiles
+from tablewash.functions.repeats import count_repeats
 from tablewash.functions.text import python_text
 from tablewash.operators.cleaning import Fences, iqr_fences
 
@@ -78,20 +79,13 @@ def _table_facts(df: DataFrame, cols: list[str]) -> dict:
     }
 
 
-def distinct_rows(df: DataFrame, cols: list[str]) -> int:
-    """Number of distinct rows over ``cols`` (NULLs equal)."""
-    if not cols:
-        return 1 if not df.isEmpty() else 0
-    return df.select(*[col(c) for c in cols]).distinct().count()
-
-
 def dataset_overview(df: DataFrame, order_col: str | None = ROW_ID) -> DataFrame:
     """``(metric, value)`` rows: Rows, Columns, Numeric columns, Non-numeric
     columns, Missing values, Duplicate rows, Size (MB)."""
     cols = data_columns(df, order_col)
     facts = _table_facts(df, cols)
     rows = facts["rows"]
-    dups = rows - distinct_rows(df, cols) if rows else 0
+    dups = count_repeats(df, cols)
     size_mb = round_py(sum(facts["bytes"].values()) / 1048576, 2)
     metrics = [
         ("Rows", float(rows)),
@@ -123,9 +117,8 @@ def missing_values_analysis(
     data column with gaps, most missing first (ties by column position).
 
     ``row_numbers`` lists the 1-based positions of the first ``shown`` NULL
-    rows, then ``"... (+N)"``. The first rows come from a bounded top-k per
-    column (each task keeps ``shown`` candidates), never a window over a
-    column's NULL rows.
+    rows, then ``"... (+N)"``. One scan finds them for all columns: each task passes
+    on at most ``shown`` rows per column.
     """
     schema = "column string, missing long, missing_pct double, row_numbers string, report_rank int"
     cols = data_columns(df, order_col)
@@ -136,18 +129,12 @@ def missing_values_analysis(
     gaps = [c for c in cols if facts["missing"][c] > 0]
     if rows == 0 or not gaps:
         return _empty(df, schema)
-    firsts = None
-    for c in gaps:
-        part = (
-            df.where(col(c).isNull())
-            .select(F.lit(c).alias("column"), col(order_col).alias("_id"))
-            .orderBy("_id")
-            .limit(shown)
-        )
-        firsts = part if firsts is None else firsts.unionByName(part)
+    missing = F.array_compact(F.array(*[F.when(col(c).isNull(), i) for i, c in enumerate(gaps)]))
+    cells = df.select(col(order_col).alias("_id"), F.explode(missing).alias("gap"))
+    place = F.row_number().over(Window.partitionBy("gap").orderBy("_id"))
     found: dict[str, list[int]] = {c: [] for c in gaps}
-    for r in firsts.collect():
-        found[r["column"]].append(r["_id"])
+    for r in cells.withColumn("place", place).where(F.col("place") <= shown).collect():
+        found[gaps[r["gap"]]].append(r["_id"])
     pos = positions_of(df, order_col, [i for ids in found.values() for i in ids])
     ranked = sorted(gaps, key=lambda c: (-facts["missing"][c], cols.index(c)))
     out = []
@@ -338,7 +325,7 @@ def quality_facts(df: DataFrame, order_col: str | None = ROW_ID) -> dict:
     rows = int(row["rows"])
     missing = sum(int(row[f"m{i}"]) for i in range(len(cols)))
     counts = {c: int(row[f"n{i}"]) for i, c in enumerate(num)}
-    dups = rows - distinct_rows(df, cols) if rows else 0
+    dups = count_repeats(df, cols)
     shares: list[float] = []
     if rows:
         fences = _usable_fences(df, num, counts, 1.5, min_values=4)

@@ -3,7 +3,7 @@
 Steps apply in order and each takes its statistics from the previous step's
 output, so they do not commute: dedupe, fill gaps with medians, cap cost,
 standardize weight, keep plausible distances, then export. The deduplicated
-table is persisted because every later statistic reads it; the cleaned table
+table is written because every later statistic reads it; the cleaned table
 is written once (Parquet, for reuse, and CSV, the export) and returned from
 the written copy.
 """
@@ -12,10 +12,9 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-from tablewash.core import ROW_ID
+from tablewash.core import ROW_ID, written
 from tablewash.operators import cleaning, filters, transforms
 from tablewash.sources.exports import write_csv
 
@@ -23,7 +22,7 @@ from tablewash.sources.exports import write_csv
 def clean_table(df: DataFrame, order_col: str = ROW_ID) -> DataFrame:
     """Dedupe, median fill, cap ``cost``, standardize ``weight_kg``, keep
     ``0 <= distance_km <= 5000`` (or missing)."""
-    step = cleaning.remove_duplicates(df, order_col).persist(StorageLevel.MEMORY_AND_DISK)
+    step = written(cleaning.remove_duplicates(df, order_col))
     step = cleaning.fill_numeric_with_median(step, order_col)
     step = cleaning.cap_outliers_iqr(step, "cost", 1.5)
     step = transforms.standardize_column(step, "weight_kg")
@@ -36,6 +35,6 @@ def clean_and_export(df: DataFrame, out_dir: str, order_col: str = ROW_ID) -> Da
     cleaned = clean_table(df, order_col)
     table_path = os.path.join(out_dir, "table")
     cleaned.write.mode("errorifexists").parquet(table_path)
-    written = df.sparkSession.read.parquet(table_path)
-    write_csv(written, os.path.join(out_dir, "csv"), order_col)
-    return written
+    stored = df.sparkSession.read.parquet(table_path)
+    write_csv(stored, os.path.join(out_dir, "csv"), order_col)
+    return stored
