@@ -32,7 +32,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewash.core import BROADCAST_ROWS, checkpoint_dir
@@ -128,12 +128,19 @@ def _nodes(sets: list[np.ndarray]) -> np.ndarray:
 
 def _index(words: int, threshold: Threshold):
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()  # sets that this task has indexed: copies have no entries of their own
         for batch in batches:
             for start, texts in text_slices(batch.column(1)):
                 sets = _sets(texts, words)
                 nodes = _nodes(sets)
-                # 48 bits tell entries apart well enough, since sets are compared anyway, and compress better.
-                entries = [(index_entries(s, threshold) >> np.uint64(16)).view(np.int64) for s in sets]
+                named = batch.column(0).slice(start, len(texts)).is_valid().to_pylist()
+                entries = []
+                for own, node, has_id in zip(sets, nodes.tolist(), named, strict=True):
+                    new = has_id and node not in seen
+                    # 48 bits tell entries apart well enough, since sets are compared anyway, and compress better.
+                    entries.append((index_entries(own, threshold) >> np.uint64(16)).view(np.int64) if new else [])
+                    if new:
+                        seen.add(node)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(start, len(texts)),
@@ -209,8 +216,8 @@ def similar_documents(docs: DataFrame, *, words: int = 3, percent: int = 90, id_
 
     filled = sets.where("size > 0 and id is not null")
     indexed = filled.select("node", F.explode("entries").alias("entry"))
-    shared = indexed.groupBy("entry").agg(F.count("*").alias("n")).where("n > 1").select("entry")
-    to_pivots = _with_pivots(indexed.join(shared, "entry").distinct().checkpoint()).checkpoint()
+    sharing = indexed.withColumn("n", F.count("*").over(Window.partitionBy("entry"))).where("n > 1")  # one exchange of all entries
+    to_pivots = _with_pivots(sharing.select("entry", "node").distinct().checkpoint()).checkpoint()
 
     smallest = filled.groupBy("node").agg(F.min("id").alias("id")).checkpoint()
 
