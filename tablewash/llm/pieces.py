@@ -2,23 +2,26 @@
 
 Encoding follows byte-pair merging: the best-ranked adjacent pair that forms a
 piece is merged, again and again. With ``dropout`` above 0, a candidate merge is
-skipped when a keyed hash of (seed, variant, word, place) falls below it. The
-variant, one of ``VARIANTS``, is hashed from the document's id and the word's
-number in the text, so a word varies within and between documents, and the same
-seed always gives the same result, on any machine. Every segmentation decodes to
-the original text.
+skipped when a keyed hash falls below it. The key comes from the seed, the document's
+id, the word's number in the text and the merge's place in the word, so a word varies
+within and between documents, and the same seed always gives the same result, on any
+machine. Every segmentation decodes to the original text.
 
 No piece of a vocabulary of this kind joins the end of a word with the space
 before the next, and a line feed is never part of a longer piece, so texts are
-cut there and each variant of a word is merged once, many words side by side.
+cut there and words are merged many side by side. The merges that a word usually takes
+are remembered with it: where none of them is skipped, the word has its usual
+segmentation and is not merged anew.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from functools import lru_cache
-from itertools import repeat
+from heapq import heapify, heappop, heappush
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +32,8 @@ from pyspark.sql import functions as F
 
 from tablewash.llm.arrow_text import mix, text_slices
 
-VARIANTS = 64  # segmentations that a word can have under one seed
-KEPT_WORDS = 100_000  # segmentations that a worker process remembers, for all its tasks: about 100 MB
-LONGEST_WORD = 256  # characters; a longer run without a space is merged in parts of this length
+KEPT_WORDS = 200_000  # words that a worker process remembers, for all its tasks: about 60 MB
+LONG_WORD = 256  # characters; longer runs without a space are merged one at a time, with a heap
 _SPACE = "▁"
 _UNIT = re.compile(rb"\n| *[^ \n]+| +")
 
@@ -74,34 +76,96 @@ class PieceTable:
         self.rank[order] = np.arange(size, dtype=np.int32)
 
 
-def merge_words(table: PieceTable, words: list[str], variants: list[int], dropout: float, seed: int) -> list[bytes]:
-    """Ids (int32, as bytes) of each word with the spaces before it; words of similar length are merged side by side."""
-    keys = mix(np.array(variants, dtype=np.uint64)) + np.uint64(seed & (1 << 64) - 1)  # variant 0 has the seed itself
-    out = [b""] * len(words)
+@dataclass
+class Merged:
+    """Segmented words: the ids of each (int32, as bytes), and the merges that led there."""
+
+    ids: list[bytes]
+    word: np.ndarray  # number of the word that each merge was made in
+    place: np.ndarray  # see ``_place``
+
+
+def _place(begin, middle, end):
+    """One number for the merge of two neighbouring pieces of a word, by their characters."""
+    return mix((begin << 42) + (middle << 21) + end)
+
+
+def _skipped(keys, places, dropout: float):
+    """Whether merges are skipped in words that go by ``keys``."""
+    return mix(keys ^ places) < np.uint64(min(int(dropout * 2.0**64), (1 << 64) - 1))
+
+
+def merge_words(table: PieceTable, words: list[str], keys: np.ndarray, dropout: float) -> Merged:
+    """Segment words with the spaces before them; words of similar length are merged side by side."""
+    out, merged, places = [b""] * len(words), [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.uint64)]
     by_length = sorted(range(len(words)), key=lambda i: len(words[i]))
     start = 0
     while start < len(by_length):
         width = len(words[by_length[start]]) + 2
         stop = start + 1
-        while stop < len(by_length) and len(words[by_length[stop]]) <= width and (stop - start) * width < 400_000:
-            stop += 1
+        if width <= LONG_WORD:
+            while stop < len(by_length) and len(words[by_length[stop]]) <= width and (stop - start) * width < 400_000:
+                stop += 1
         group = by_length[start:stop]
-        for i, ids in zip(group, _merge_group(table, [words[i] for i in group], keys[group], dropout), strict=True):
+        merge = _merge_group if width <= LONG_WORD else _merge_long
+        found = merge(table, [words[i] for i in group], keys[group], dropout)
+        for i, ids in zip(group, found.ids, strict=True):
             out[i] = ids
+        merged.append(np.array(group)[found.word])
+        places.append(found.place)
         start = stop
-    return out
-
-
-def _merge_group(table: PieceTable, words: list[str], keys: np.ndarray, dropout: float) -> list[bytes]:
+    return Merged(out, np.concatenate(merged), np.concatenate(places))
+
+
+def _merge_long(table: PieceTable, words: list[str], keys: np.ndarray, dropout: float) -> Merged:
+    """As :func:`_merge_group` for one word of any length: the best pair comes from a heap."""
+    (word,) = words
+    codes = np.frombuffer(word.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+    piece = table.chars[codes].tolist()  # the piece that begins at a character
+    end = list(range(1, len(piece) + 1))  # where it ends; 0 once it is part of the one before
+    before = list(range(-1, len(piece) - 1))  # where the piece before it begins
+
+    def pairs(begins: list[int]) -> list[tuple[int, int, int, int, int]]:
+        """(rank, begin, middle, end, merged piece) of the pairs that begin there and merge."""
+        begins = [i for i in begins if i >= 0 and end[i] < len(piece)]
+        middles = [end[i] for i in begins]
+        ends = [end[m] for m in middles]
+        left, right = (np.array([piece[i] for i in at], dtype=np.int64) for at in (begins, middles))
+        pair = np.where((left >= 0) & (right >= 0), left * table.size + right, -1)
+        found = np.searchsorted(table.pair_keys, pair)
+        able = table.pair_keys[found] == pair
+        if dropout:
+            places = _place(*(np.array(at, dtype=np.uint64) for at in (begins, middles, ends)))
+            able &= ~_skipped(keys[0], places, dropout)
+        new = table.pair_ids[found]
+        ranks = table.rank[new].tolist()
+        return [(ranks[k], begins[k], middles[k], ends[k], int(new[k])) for k in np.flatnonzero(able).tolist()]
+
+    waiting = pairs(list(range(len(piece))))
+    heapify(waiting)
+    merges = []
+    while waiting:
+        _, begin, middle, stop, new = heappop(waiting)
+        if end[begin] != middle or end[middle] != stop:  # one of the two has merged otherwise
+            continue
+        piece[begin], end[begin], end[middle] = new, stop, 0
+        if stop < len(piece):
+            before[stop] = begin
+        merges.append((begin, middle, stop))
+        for candidate in pairs([begin, before[begin]]):
+            heappush(waiting, candidate)
+    ids = np.array([p for p, e in zip(piece, end, strict=True) if e], dtype=np.int64)
+    places = _place(*np.array(merges, dtype=np.uint64).reshape(-1, 3).T)
+    return Merged([_with_bytes(table, ids)], np.zeros(len(places), dtype=np.int64), places)
+
+
+def _merge_group(table: PieceTable, words: list[str], keys: np.ndarray, dropout: float) -> Merged:
     lengths = np.array([len(word) for word in words])
     width = max(2, int(lengths.max()))
     symbols = np.full((len(words), width + 1), -1, dtype=np.int64)
     codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
     symbols[np.arange(width + 1) < lengths[:, None]] = table.chars[codes]
-    begins = np.minimum(np.arange(width + 1), lengths[:, None])
-    for column in range(width if dropout else 0):
-        keys = np.where(column < lengths, mix(keys + symbols[:, column].astype(np.uint64)), keys)
-    limit = np.uint64(min(int(dropout * 2.0**64), (1 << 64) - 1))
+    begins = np.minimum(np.arange(width + 2), lengths[:, None]).astype(np.uint64)
     none = np.int64(table.size)
 
     def pairs_at(now: np.ndarray, at: np.ndarray, row: np.ndarray, col: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -114,13 +178,14 @@ def _merge_group(table: PieceTable, words: list[str], keys: np.ndarray, dropout:
         if dropout:
             able = np.flatnonzero(rank < none)
             row, col = row[able], col[able]
-            place = (at[row, col] << 40) + (at[row, col + 1] << 20) + at[row, np.minimum(col + 2, at.shape[1] - 1)]
-            rank[able[mix(keys[row] ^ mix(place.astype(np.uint64))) < limit]] = none
+            places = _place(at[row, col], at[row, col + 1], at[row, col + 2])
+            rank[able[_skipped(keys[row], places, dropout)]] = none
         return rank, piece
 
     # A merge removes one column from every row still at work and changes the two pairs beside it.
     active, now, at = np.arange(len(words)), symbols.copy(), begins
     rank, piece = (x.reshape(-1, width) for x in pairs_at(now, at, *(x.ravel() for x in np.indices((len(words), width)))))
+    merged_rows, merged_places = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.uint64)]
     while len(active):
         best = rank.argmin(axis=1)
         go = rank[np.arange(len(active)), best] < none
@@ -131,12 +196,17 @@ def _merge_group(table: PieceTable, words: list[str], keys: np.ndarray, dropout:
         if not len(active):
             break
         rows = np.arange(len(active))
+        if not dropout:
+            merged_rows.append(active)
+            merged_places.append(_place(at[rows, best], at[rows, best + 1], at[rows, best + 2]))
         now[rows, best] = piece[rows, best]
-        stay = np.arange(now.shape[1]) != best[:, None] + 1
-        now, at = now[stay].reshape(len(rows), -1), at[stay].reshape(len(rows), -1)
-        rank, piece = (x[stay[:, :-1]].reshape(len(rows), -1) for x in (rank, piece))
+        stay = np.arange(at.shape[1]) != best[:, None] + 1
+        now, at = now[stay[:, :-1]].reshape(len(rows), -1), at[stay].reshape(len(rows), -1)
+        rank, piece = (x[stay[:, :-2]].reshape(len(rows), -1) for x in (rank, piece))
         for row, col in ((rows, best), (rows[best > 0], best[best > 0] - 1)):
             if rank.shape[1]:
+                inside = col < rank.shape[1]
+                row, col = row[inside], col[inside]
                 rank[row, col], piece[row, col] = pairs_at(now, at, row, col)
     used = symbols != -1
     ends = np.cumsum(used.sum(axis=1)) * 4
@@ -144,7 +214,7 @@ def _merge_group(table: PieceTable, words: list[str], keys: np.ndarray, dropout:
     merged = [flat[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist(), strict=False)]
     for row in np.flatnonzero(symbols.min(axis=1) < -1):
         merged[row] = _with_bytes(table, symbols[row][used[row]])
-    return merged
+    return Merged(merged, np.concatenate(merged_rows), np.concatenate(merged_places))
 
 
 def _with_bytes(table: PieceTable, ids: np.ndarray) -> bytes:
@@ -153,39 +223,55 @@ def _with_bytes(table: PieceTable, ids: np.ndarray) -> bytes:
     return np.array([i for part in parts for i in part], dtype=np.int32).tobytes()
 
 
-class WordIds(dict):
-    """Segmentation of each (word, variant), as the bytes of an int32 array, made when first met."""
+class WordIds:
+    """Encodes texts word by word, and remembers the usual segmentation of words."""
 
     def __init__(self, table: PieceTable, dropout: float, seed: int):
-        super().__init__()
         self.table, self.dropout, self.seed = table, dropout, seed
+        self._forget()
+
+    def _forget(self) -> None:
+        self.number: dict[bytes, int] = {}
+        self.usual: list[bytes] = []  # ids of each word
+        self.ends = np.zeros(1, dtype=np.int64)  # of each word's merges among all
+        self.merges = np.zeros(0, dtype=np.uint64)
 
-    def learn(self, units: set[tuple[bytes, int]]) -> None:
-        short = [u for u in units if len(u[0]) <= LONGEST_WORD]
-        texts = [word.decode("utf-8", "replace") for word, _ in short]
-        for unit, ids in zip(short, merge_words(self.table, texts, [v for _, v in short], self.dropout, self.seed), strict=True):
-            self[unit] = ids
-        for unit in units - self.keys():
-            text = unit[0].decode("utf-8", "replace")
-            parts = [text[i : i + LONGEST_WORD] for i in range(0, len(text), LONGEST_WORD)]
-            self[unit] = b"".join(merge_words(self.table, parts, [unit[1]] * len(parts), self.dropout, self.seed))
+    def _learn(self, words: list[bytes]) -> None:
+        found = merge_words(self.table, [word.decode("utf-8", "replace") for word in words], np.zeros(len(words), dtype=np.uint64), 0.0)
+        self.number.update(zip(words, range(len(self.usual), len(self.usual) + len(words)), strict=True))
+        self.usual += found.ids
+        self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(np.bincount(found.word, minlength=len(words)))))
+        self.merges = np.concatenate((self.merges, found.place[np.argsort(found.word, kind="stable")]))
 
     def encode(self, texts: list[bytes], keys: Iterable[int] = repeat(0)) -> list[bytes]:
         """Ids of each text; ``keys`` are hashes of the documents' ids."""
-        split = [self._units(text, key) for text, key in zip(texts, keys, strict=False)]
-        new = set().union(*split) - self.keys()
-        if len(self) + len(new) > KEPT_WORDS:
-            self.clear()
-            new = set().union(*split)
-        self.learn(new)
-        return [b"".join(map(self.__getitem__, units)) for units in split]
-
-    def _units(self, text: bytes, key: int) -> list[tuple[bytes, int]]:
-        words = _UNIT.findall(b" " + text) if text else []
-        if not self.dropout:
-            return list(zip(words, repeat(0)))
-        numbers = np.arange(len(words), dtype=np.uint64) + np.uint64(key & (1 << 64) - 1)
-        return list(zip(words, (mix(numbers) % np.uint64(VARIANTS)).tolist(), strict=True))
+        split = [_UNIT.findall(b" " + text) if text else [] for text in texts]
+        words = list(chain.from_iterable(split))
+        new = set(words) - self.number.keys()
+        if len(self.number) + len(new) > KEPT_WORDS:
+            self._forget()
+            new = set(words)
+        if new:
+            self._learn(list(new))
+        numbers = np.fromiter(map(self.number.__getitem__, words), dtype=np.int64, count=len(words))
+        ids = [self.usual[i] for i in numbers.tolist()]
+        if self.dropout and words:
+            places = [np.arange(len(own), dtype=np.uint64) + np.uint64(key & (1 << 64) - 1) for own, key in zip(split, keys, strict=False)]
+            self._drop_merges(words, numbers, mix(np.concatenate(places) + mix(np.uint64([self.seed & (1 << 64) - 1]))), ids)
+        ends = np.cumsum([len(own) for own in split]).tolist()
+        return [b"".join(ids[a:b]) for a, b in zip([0, *ends], ends, strict=False)]
+
+    def _drop_merges(self, words: list[bytes], numbers: np.ndarray, keys: np.ndarray, ids: list[bytes]) -> None:
+        """Segment anew, in ``ids``, the words that skip one of their usual merges."""
+        starts, sizes = self.ends[numbers], self.ends[numbers + 1] - self.ends[numbers]
+        owner = np.repeat(np.arange(len(words)), sizes)
+        merges = self.merges[np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(len(owner))]
+        skips = np.zeros(len(words), dtype=bool)
+        skips[owner[_skipped(keys[owner], merges, self.dropout)]] = True
+        others = np.flatnonzero(skips)
+        anew = merge_words(self.table, [words[i].decode("utf-8", "replace") for i in others.tolist()], keys[others], self.dropout)
+        for i, own in zip(others.tolist(), anew.ids, strict=True):
+            ids[i] = own
 
 
 @lru_cache(maxsize=1)

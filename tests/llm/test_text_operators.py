@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -53,6 +54,42 @@ def test_pieces_equal_the_library_without_dropout_and_decode_with_it(spark):
     assert ids[0] == ids[1] != ids[2]
 
 
+def merged_one_by_one(table, word, key, dropout):
+    """Merge the best pair that is not skipped, again and again."""
+    ids, at = [int(table.chars[ord(c)]) for c in word], list(range(len(word) + 1))
+    ranks = dict(zip(table.pair_keys.tolist(), table.pair_ids.tolist(), strict=True))
+    while True:
+        able = []
+        for i in range(len(ids) - 1):
+            new = ranks.get(ids[i] * table.size + ids[i + 1]) if min(ids[i], ids[i + 1]) >= 0 else None
+            if new is not None and not pieces._skipped(key, pieces._place(*np.array(at[i : i + 3], dtype=np.uint64)), dropout):
+                able.append((table.rank[new], i, new))
+        if not able:
+            return pieces._with_bytes(table, np.array(ids, dtype=np.int64))
+        _, i, new = min(able)
+        ids[i : i + 2] = [new]
+        del at[i + 1]
+
+
+def test_words_and_long_runs_with_dropout_equal_merging_one_by_one():
+    table = pieces.PieceTable(pieces._model_bytes(tokenizer("piece_bpe_32k.model")))
+    rng = random.Random(2)
+    words = [" " + "".join(rng.choices("abdeinrsté日", k=rng.choice([1, 4, 9, 14]))) for _ in range(80)] + [" interesting" * 2, "  ", "x", " " + "overland" * 40]
+    keys = np.array([rng.getrandbits(64) for _ in words], dtype=np.uint64)
+    for dropout in (0.1, 0.6):
+        found = pieces.merge_words(table, words, keys, dropout).ids
+        assert found == [merged_one_by_one(table, word, key, dropout) for word, key in zip(words, keys, strict=True)]
+
+
+def test_long_runs_equal_the_library():
+    library = sentencepiece.SentencePieceProcessor(model_file=tokenizer("piece_bpe_32k.model"))
+    table = pieces.PieceTable(pieces._model_bytes(tokenizer("piece_bpe_32k.model")))
+    rng = random.Random(3)
+    texts = ["".join(rng.choices("abcdeoöß/.-%&=?日", k=n)) for n in (252, 253, 254, 255, 256, 257, 10_000)] + ["Donaudampfschifffahrt" * 30, "aaaa" * 300]
+    found = pieces.WordIds(table, 0.0, 0).encode([t.encode() for t in texts])
+    assert [list(memoryview(ids).cast("i")) for ids in found] == [library.encode(t) for t in texts]
+
+
 def test_passages_match_a_word_by_word_search(spark):
     words = [f"w{i}" for i in range(40)]
     items = [(1, " ".join(words[:20])), (2, "Short, question?"), (3, ""), (4, None), (2, "Short, question?"), (None, "nameless item here")]
@@ -187,10 +224,6 @@ def test_dropout_varies_a_word_within_and_between_documents(spark):
     docs = spark.createDataFrame([(1, text), (2, text), (1, text)], "doc_id bigint, text string")
     first, other, same = (r.ids for r in pieces.encode_and_verify(docs.coalesce(1), tokenizer("piece_bpe_32k.model"), dropout=0.3).collect())
     assert first == same != other
-    table = pieces.PieceTable(pieces._model_bytes(tokenizer("piece_bpe_32k.model")))
-    words = pieces.WordIds(table, 0.3, 0)
-    words.encode([text.encode()], [1])
-    assert 5 < len(set(words.values())) <= pieces.VARIANTS
     column = pieces.encoder(spark, tokenizer("piece_bpe_32k.model"), dropout=0.3)
     assert [r.ids for r in docs.coalesce(1).select(column(F.col("text"), F.col("doc_id")).alias("ids")).collect()] == [first, other, same]
 
