@@ -23,7 +23,6 @@ from tablewash.core import (
     has_numeric_column,
     lookup,
     non_numeric_columns,
-    null_if_nan,
     numeric_columns,
     round_half_even,
     written,

@@ -18,7 +18,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewash.core import ROW_ID, lookup, quote, round_half_even, written
+from tablewash.core import ROW_ID, lookup, round_half_even, written
 from tablewash.functions.ordering import number_rows
 from tablewash.functions.quantiles import quantiles_table
 from tablewash.functions.text import python_float_text
