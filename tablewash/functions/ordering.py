@@ -39,6 +39,14 @@ def order_bucket(df: DataFrame, order: Sequence[Column]) -> Column:
     return _splits_up_to(key, splits, keys.schema["key"].dataType)
 
 
+def split_number(df: DataFrame, order: Sequence[Column], splits: DataFrame) -> Column:
+    """How many rows of ``splits`` (few, with the columns of ``order``) are not after a row of ``df``."""
+    name = [f"k{i}" for i in range(len(order))]
+    key = F.struct(*[k.alias(n) for k, n in zip(order, name, strict=True)])
+    found = splits.toDF(*name).orderBy(*name).select(F.to_json(F.struct(*name))).collect()
+    return _splits_up_to(key, [row[0] for row in found], df.select(key.alias("key")).schema["key"].dataType)
+
+
 def _splits_up_to(key: Column, splits: list[str], kind: T.DataType) -> Column:
     """How many of the sorted ``splits`` (JSON texts) are not above ``key``, by binary search."""
     steps = [1 << k for k in reversed(range(len(splits).bit_length()))]

@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewash.core import ROW_ID, checkpoint_dir, col, lookup, spread
-from tablewash.functions.ordering import number_rows
+from tablewash.core import ROW_ID, checkpoint_dir, col, lookup
+from tablewash.functions.ordering import number_rows, split_number
 from tablewash.functions.text import python_float_text, timestamp_text
 from tablewash.sources.csv_tables import TypedRows
 
@@ -251,9 +251,9 @@ def export_workbooks(
     in order, and return the manifest ``(shard, file_name, rows, first_id,
     last_id, path)``.
 
-    Every row's sheet XML is rendered by Spark expressions in parallel; each
-    shard (a group of bounded size) is then zipped into one workbook on an
-    executor. Workbook bytes are kept in a Parquet table under
+    The order column alone decides where shards begin. The rows are then dealt to
+    their shards (groups of bounded size) once, as they are; a shard's sheet XML,
+    many times their size, is rendered and zipped in the task that holds it. Workbook bytes are kept in a Parquet table under
     ``out_dir/content`` so the export works on any file system; on a local or
     mounted file system the ``.xlsx`` files are written next to it.
     """
@@ -262,15 +262,14 @@ def export_workbooks(
     columns = df.columns
     types = {f.name: f.dataType for f in df.schema.fields}
     cells = [cell_xml(col(c), types[c]) for c in columns]
-    rendered = spread(df).select(
-        col(order_col).alias("_id"), F.concat(F.lit("<row>"), *cells, F.lit("</row>")).alias("_xml")
+    numbered = number_rows(df.select(col(order_col).alias("_id")), [F.col("_id")], "_pos")
+    starts = numbered.where((F.col("_pos") > 1) & ((F.col("_pos") - 1) % rows_per_sheet == 0)).select("_id")
+    dealt = df.withColumn("_shard", split_number(df, [col(order_col)], starts).cast("long")).repartition("_shard")
+    rows = dealt.sortWithinPartitions("_shard", col(order_col)).select(
+        "_shard", col(order_col).alias("_id"), F.concat(F.lit("<row>"), *cells, F.lit("</row>")).alias("_xml")
     )
-    numbered = number_rows(rendered, [F.col("_id")], "_pos")
-    shard = ((F.col("_pos") - 1) / F.lit(rows_per_sheet)).cast("long")
-    rows = numbered.select(shard.alias("_shard"), "_pos", "_id", "_xml")
 
     def build(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_pos")
         shard_no = int(pdf["_shard"].iloc[0])
         content = sheet_bytes(pdf["_xml"].tolist(), columns, sheet_name)
         return pd.DataFrame(
