@@ -6,9 +6,9 @@ files read with ``spark.readStream``. Every job keeps its progress in a
 checkpoint folder, so a stopped job restarts where it left off:
 
 * :func:`start_first_arrivals` keeps the first arrival of each reading. The
-  per-reading state is a flag with an event-time timeout at ``read_at``: the
-  watermark trails the newest ``read_at`` by the 60-day arrival horizon, so a
-  reading's state is dropped exactly when no copy of it can still arrive.
+  state holds the ids seen with their ``read_at``, many ids to a group: the
+  watermark trails the newest ``read_at`` by the 60-day arrival horizon, and an
+  id is dropped once no copy of its reading can still arrive.
 * :func:`start_hourly_consumption` merges each batch into a kept table of
   current readings and computes the hours it touches anew, however late a
   reading arrives. The current figures are the latest entry per hour.
@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +35,7 @@ from tablewash.operators.profile import headline_metrics
 from tablewash.streaming.merge import merge_batch
 
 ARRIVAL_HORIZON = "60 days"  # a reading arrives at most this long after read_at
+SEEN_GROUPS = 128  # reading ids are dealt to so many groups, each with one state
 
 READING_SCHEMA = T.StructType(
     [
@@ -64,31 +66,38 @@ def with_event_time(stream: DataFrame) -> DataFrame:
     return out.withWatermark("event_time", ARRIVAL_HORIZON)
 
 
-def _first_arrival(key, batches, state):
-    if state.hasTimedOut:
+def _first_arrivals(key, batches, state):
+    """The first rows of readings that the group's state does not hold yet."""
+    ids, times = (np.frombuffer(held, np.int64) for held in (state.get if state.exists else (b"", b"")))
+    new = None
+    if not state.hasTimedOut:
+        rows = pd.concat(list(batches), ignore_index=True)
+        new = rows.sort_values("received_at", kind="stable").drop_duplicates("reading_id")
+        new = new[~new["reading_id"].isin(ids)]
+        ids, times = np.append(ids, new["reading_id"]), np.append(times, new["event_us"] // 1000)
+    awaited = times >= state.getCurrentWatermarkMs()
+    if awaited.any():
+        state.update((ids[awaited].tobytes(), times[awaited].tobytes()))
+        state.setTimeoutTimestamp(int(times.max()))
+    elif state.exists:
         state.remove()
-        return
-    pdf = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        return
-    first = pdf.sort_values("received_at", kind="stable").iloc[:1]
-    state.update((True,))
-    state.setTimeoutTimestamp(int(first["event_us"].iloc[0]) // 1000)
-    yield first[[f.name for f in READING_SCHEMA.fields]]
+    if new is not None and len(new):
+        yield new[READING_SCHEMA.names]
 
 
 def start_first_arrivals(stream: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
     """Append the first arrival of every reading to Parquet at ``out_path``;
     later copies and corrections are dropped."""
-    state_schema = T.StructType([T.StructField("seen", T.BooleanType())])
+    state_schema = T.StructType([T.StructField("ids", T.BinaryType()), T.StructField("times", T.BinaryType())])
     cleaned = stream.withColumn("kwh", F.nanvl("kwh", F.lit(None).cast("double"))).withColumn(
         "temperature_c", F.nanvl("temperature_c", F.lit(None).cast("double"))
     )
     firsts = (
         with_event_time(cleaned)
-        .groupBy("reading_id")
+        .withColumn("group", F.pmod(F.xxhash64("reading_id"), F.lit(SEEN_GROUPS)))
+        .groupBy("group")
         .applyInPandasWithState(
-            _first_arrival, READING_SCHEMA, state_schema, "append", GroupStateTimeout.EventTimeTimeout
+            _first_arrivals, READING_SCHEMA, state_schema, "append", GroupStateTimeout.EventTimeTimeout
         )
     )
     return (
