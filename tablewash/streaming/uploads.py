@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tablewash.core import lookup, written
 from tablewash.sources import uploads as up
 
 
@@ -72,14 +73,11 @@ def start_csv_ingest(
         if done is not None:
             files = files.join(done, "file_id", "left_anti")
         files = files.persist()
-        ids = files.select("file_id")
-        facts = up.upload_facts(
-            csv_lines.join(ids, "file_id", "left_semi"), sheet_cells.join(ids, "file_id", "left_semi")
-        )
-        verdicts = up.verdict_columns(files, facts)
-        verdicts.write.mode("overwrite").parquet(os.path.join(target, "verdicts", part))
-        verdicts = spark.read.parquet(os.path.join(target, "verdicts", part))
-        csv = up.CsvUploads(files, csv_lines.join(ids, "file_id", "left_semi"), sheet_cells, verdicts)
+        ids = lookup(files.select("file_id"))
+        # The tables hold the contents of all files: each is scanned once for a batch.
+        own_lines, own_cells = (written(table.join(ids, "file_id", "left_semi")) for table in (csv_lines, sheet_cells))
+        csv = up.CsvUploads(files, own_lines, own_cells)
+        csv.verdicts.write.mode("overwrite").parquet(os.path.join(target, "verdicts", part))
         csv.rejected().write.mode("overwrite").parquet(os.path.join(target, "rejected", part))
         csv.cells().write.mode("overwrite").parquet(os.path.join(target, "cells", part))
         ids.write.mode("overwrite").parquet(os.path.join(target, "processed", part))
