@@ -1,7 +1,10 @@
 """Saved plans: the log of each step, and the written results. All rows are made up for the tests."""
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
+from tablewash.core import checkpoint_dir
 from tablewash.plans.step_plans import apply_step, plan_log, run_plans
 
 PLAN = "plan_id long, step_no int, operation string, target_column string, multiplier double, bins int, min_value double, max_value double, value_list array<string>, ascending boolean"
@@ -72,3 +75,13 @@ def test_shared_steps_equal_plans_run_alone(spark, tmp_path):
             assert not added or added == {r.added_column}
         assert sorted(map(str, spark.read.parquet(result.path).collect())) == sorted(map(str, current.collect()))
         assert (result.rows, result.columns) == (current.count(), len(current.columns))
+
+
+def test_tables_between_steps_are_removed(spark, tmp_path):
+    x = {"target_column": "x"}
+    plans = steps(spark, [("growth", x), ("remove_duplicates", {}), ("log", x)], [("growth", x), ("rank", x), ("fill_mean", {})])
+    kept = Path(checkpoint_dir(spark).removeprefix("file:"))
+    before = set(kept.iterdir())
+    assert run_plans(made_up(spark), plans, str(tmp_path / "plans")).count() == 2
+    left = [p for p in set(kept.iterdir()) - before if "t" in spark.read.parquet(str(p)).columns]  # whole rows
+    assert left == []
