@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from decimal import ROUND_HALF_EVEN, Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -215,25 +216,21 @@ def categorical_summary(df: DataFrame, column: str) -> DataFrame:
 
 def categorical_summary_all_columns(df: DataFrame, order_col: str | None = ROW_ID) -> DataFrame:
     """``(column, value, frequency, percentage)`` for every non-numeric data
-    column, in one aggregate job over a stacked (column, value) projection."""
+    column. Each column is read and counted by tasks of its own, which so hold the values
+    of one column only."""
     schema = "column string, value string, frequency long, percentage double"
     cols = non_numeric_columns(df, order_col)
     n_rows = df.count()
     if not cols or n_rows == 0:
         return _empty(df, schema)
     types = {f.name: f.dataType for f in df.schema.fields}
-    pairs = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column"),
-                F.coalesce(python_text(col(c), types[c]), F.lit(MISSING_LABEL)).alias("value"),
-            )
-            for c in cols
-        ]
-    )
-    stacked = df.select(F.inline(pairs))
-    freq = stacked.groupBy("column", "value").agg(F.count(F.lit(1)).alias("frequency"))
-    return freq.select(
+
+    def counted(c: str) -> DataFrame:
+        value = F.coalesce(python_text(col(c), types[c]), F.lit(MISSING_LABEL))
+        freq = df.groupBy(value.alias("value")).agg(F.count(F.lit(1)).alias("frequency"))
+        return freq.select(F.lit(c).alias("column"), "value", "frequency")
+
+    return reduce(DataFrame.union, map(counted, cols)).select(
         "column",
         "value",
         "frequency",
