@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from tablewash.core import ROW_ID, written
 from tablewash.operators import cleaning, filters, transforms
-from tablewash.sources.exports import write_csv
+from tablewash.sources.exports import write_csv_text
 
 
 def clean_table(df: DataFrame, order_col: str = ROW_ID) -> DataFrame:
@@ -34,7 +34,7 @@ def clean_and_export(df: DataFrame, out_dir: str, order_col: str = ROW_ID) -> Da
     row order kept) under ``out_dir``, and return the written table."""
     cleaned = clean_table(df, order_col)
     table_path = os.path.join(out_dir, "table")
-    cleaned.write.mode("errorifexists").parquet(table_path)
+    cleaned.write.mode("errorifexists").option("compression", "zstd").parquet(table_path)
     stored = df.sparkSession.read.parquet(table_path)
-    write_csv(stored, os.path.join(out_dir, "csv"), order_col)
+    write_csv_text(stored, os.path.join(out_dir, "csv"), order_col)
     return stored

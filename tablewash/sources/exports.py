@@ -82,6 +82,26 @@ def write_csv(df: DataFrame, path: str, order_col: str = ROW_ID, columns: Sequen
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
+    head, body = _csv_lines(df, order_col, columns)
+    body = body.checkpoint()
+    head.select("line").union(body.select("line")).write.mode("errorifexists").text(path)
+    before, total = [], 2
+    for part, rows in sorted(map(tuple, body.groupBy("part").count().collect())):
+        before.append((part, total))
+        total += rows
+    offsets = spark.createDataFrame(before, "part long, before long")
+    numbered = body.join(F.broadcast(offsets), "part")
+    return head.unionByName(numbered.select((F.col("before") + F.col("place")).alias("line_no"), "line"))
+
+
+def write_csv_text(df: DataFrame, path: str, order_col: str = ROW_ID, columns: Sequence[str] | None = None) -> None:
+    """Write the files of :func:`write_csv` alone: without line numbers, no copy of the text is kept."""
+    head, body = _csv_lines(df, order_col, columns)
+    head.select("line").union(body.select("line")).write.mode("errorifexists").text(path)
+
+
+def _csv_lines(df: DataFrame, order_col: str, columns: Sequence[str] | None) -> tuple[DataFrame, DataFrame]:
+    """The header as ``(line_no, line)``, and the sorted rows as ``(part, place, line)``."""
     names = list(columns) if columns is not None else df.columns
     types = {f.name: f.dataType for f in df.schema.fields}
     fractions = _fraction_columns(df.select(*[col(c) for c in names]))
@@ -91,16 +111,9 @@ def write_csv(df: DataFrame, path: str, order_col: str = ROW_ID, columns: Sequen
     staged = staged.withColumns({f"_t{i}": field_raw_text(F.col(f"_v{i}"), types[c], fractions.get(c, False)) for i, c in enumerate(names)})
     line = F.concat_ws(",", *[F.coalesce(quote_field(F.col(f"_t{i}")), F.lit("")) for i in range(len(names))])
     place = F.monotonically_increasing_id()  # the part in the high bits, the place in it in the low 33
-    body = staged.select(F.shiftright(place, 33).alias("part"), place.bitwiseAND((1 << 33) - 1).alias("place"), line.alias("line")).checkpoint()
-    head = spark.createDataFrame([(1, _header(names))], "line_no long, line string").coalesce(1)
-    head.select("line").union(body.select("line")).write.mode("errorifexists").text(path)
-    before, total = [], 2
-    for part, rows in sorted(map(tuple, body.groupBy("part").count().collect())):
-        before.append((part, total))
-        total += rows
-    offsets = spark.createDataFrame(before, "part long, before long")
-    numbered = body.join(F.broadcast(offsets), "part")
-    return head.unionByName(numbered.select((F.col("before") + F.col("place")).alias("line_no"), "line"))
+    body = staged.select(F.shiftright(place, 33).alias("part"), place.bitwiseAND((1 << 33) - 1).alias("place"), line.alias("line"))
+    head = df.sparkSession.createDataFrame([(1, _header(names))], "line_no long, line string").coalesce(1)
+    return head, body
 
 
 def write_csv_files(tables: TypedRows, names: DataFrame, path: str) -> DataFrame:
