@@ -310,8 +310,9 @@ def _quality(rows: int, n_cols: int, missing: int, dups: int, shares: list[float
     return float(max(0.0, min(100.0, round_py(score, 1))))
 
 
-def quality_facts(df: DataFrame, order_col: str | None = ROW_ID) -> dict:
-    """The figures behind the quality score, computed once."""
+def quality_facts(df: DataFrame, order_col: str | None = ROW_ID, distinct: int | None = None) -> dict:
+    """The figures behind the quality score, computed once. ``distinct`` is the number of
+    different rows, if it is known already."""
     cols = data_columns(df, order_col)
     num = numeric_columns(df, order_col)
     aggs = [F.count(F.lit(1)).alias("rows")]
@@ -321,7 +322,7 @@ def quality_facts(df: DataFrame, order_col: str | None = ROW_ID) -> dict:
     rows = int(row["rows"])
     missing = sum(int(row[f"m{i}"]) for i in range(len(cols)))
     counts = {c: int(row[f"n{i}"]) for i, c in enumerate(num)}
-    dups = count_repeats(df, cols)
+    dups = count_repeats(df, cols) if distinct is None else rows - distinct
     shares: list[float] = []
     if rows:
         fences = _usable_fences(df, num, counts, 1.5, min_values=4)
@@ -346,9 +347,10 @@ def data_quality_score(df: DataFrame, order_col: str | None = ROW_ID) -> DataFra
     )
 
 
-def headline_metrics(df: DataFrame, order_col: str | None = ROW_ID) -> DataFrame:
-    """One row ``(n_rows, n_columns, missing, duplicates, quality_score)``."""
-    f = quality_facts(df, order_col)
+def headline_metrics(df: DataFrame, order_col: str | None = ROW_ID, distinct: int | None = None) -> DataFrame:
+    """One row ``(n_rows, n_columns, missing, duplicates, quality_score)``; ``distinct``
+    as in :func:`quality_facts`."""
+    f = quality_facts(df, order_col, distinct)
     return df.sparkSession.createDataFrame(
         [(f["rows"], f["columns"], f["missing"], f["duplicates"], f["quality_score"])],
         "n_rows long, n_columns int, missing long, duplicates long, quality_score double",

@@ -160,21 +160,36 @@ def current_hourly_consumption(spark, out_path: str) -> DataFrame:
     return latest.select("meter_id", "hour_start", "v.readings", "v.kwh_sum", "v.null_kwh")
 
 
+def _new_rows(kept: DataFrame, batch_id: int) -> int:
+    """Different rows of a batch that no earlier batch holds. Equal rows were received at
+    the same time, so only earlier rows from the batch's span of time are compared."""
+    batch = kept.where(F.col("batch_id") == batch_id).drop("batch_id")
+    time = F.col("received_at")
+    first, last = (F.lit(t).cast("timestamp_ntz") for t in batch.agg(F.min(time).cast("string"), F.max(time).cast("string")).first())
+    earlier = kept.where((F.col("batch_id") < batch_id) & (time.between(first, last) | time.isNull()))
+    return batch.subtract(earlier.drop("batch_id")).count()
+
+
 def start_headline_refresh(stream: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
     """Keep every delivered row under ``out_path/rows`` and, after each
     batch, write the headline figures of all rows so far to
-    ``out_path/figures/batch_id=N``."""
+    ``out_path/figures/batch_id=N``. Different rows are counted on from the figures before."""
     rows_path = os.path.join(out_path, "rows")
+    figures_path = os.path.join(out_path, "figures")
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch.write.mode("overwrite").parquet(os.path.join(rows_path, f"batch_id={batch_id}"))
-        kept = spark.read.parquet(rows_path).where(F.col("batch_id") <= batch_id).drop("batch_id")
+        kept = spark.read.parquet(rows_path).where(F.col("batch_id") <= batch_id)
         kept = kept.withColumn("kwh", F.nanvl("kwh", F.lit(None).cast("double"))).withColumn(
             "temperature_c", F.nanvl("temperature_c", F.lit(None).cast("double"))
         )
-        figures = headline_metrics(kept, order_col=None)
-        figures.write.mode("overwrite").parquet(os.path.join(out_path, "figures", f"batch_id={batch_id}"))
+        distinct = None
+        if batch_id:
+            last = spark.read.parquet(os.path.join(figures_path, f"batch_id={batch_id - 1}")).first()
+            distinct = last["n_rows"] - last["duplicates"] + _new_rows(kept, batch_id)
+        figures = headline_metrics(kept.drop("batch_id"), order_col=None, distinct=distinct)
+        figures.write.mode("overwrite").parquet(os.path.join(figures_path, f"batch_id={batch_id}"))
 
     return (
         stream.writeStream.foreachBatch(refresh)
