@@ -10,8 +10,8 @@ checkpoint folder, so a stopped job restarts where it left off:
   watermark trails the newest ``read_at`` by the 60-day arrival horizon, and an
   id is dropped once no copy of its reading can still arrive.
 * :func:`start_hourly_consumption` merges each batch into a kept table of
-  current readings and computes the hours it touches anew, however late a
-  reading arrives. The current figures are the latest entry per hour.
+  current readings and computes the hours of the months it touches anew, however
+  late a reading arrives. The current figures are the latest ones of each month.
 * :func:`start_headline_refresh` keeps the delivered rows and refreshes the
   headline quality figures after every batch.
 
@@ -116,32 +116,29 @@ def kwh_value(kwh, unit):
 
 
 def hourly_consumption(readings: DataFrame) -> DataFrame:
-    """Readings, kWh and missing values per meter and hour, from current readings."""
-    kwh = kwh_value(F.nanvl("kwh", F.lit(None).cast("double")), F.col("unit"))
-    return readings.groupBy("meter_id", _hour().alias("hour_start")).agg(
-        F.count("*").alias("readings"), F.sum(kwh).alias("kwh_sum"), F.count_if(kwh.isNull()).alias("null_kwh")
+    """Readings, kWh and missing values per meter and hour, from current readings in kWh."""
+    hour = F.date_trunc("hour", F.col("read_at")).cast("timestamp_ntz")
+    return readings.groupBy("meter_id", hour.alias("hour_start")).agg(
+        F.count("*").alias("readings"), F.sum("kwh").alias("kwh_sum"), F.count_if(F.col("kwh").isNull()).alias("null_kwh")
     )
 
 
-def _hour():
-    return F.date_trunc("hour", F.col("read_at")).cast("timestamp_ntz")
-
-
 def start_hourly_consumption(stream: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
     """Keep hourly kWh per meter current, however late a reading arrives.
 
-    Each batch is merged into a kept table of current readings, and the hours it
-    touches are computed anew into ``out_path/hours/batch_id=N``. Running a batch
-    again writes the same. Read the result with :func:`current_hourly_consumption`.
+    Each batch is merged into a kept table of current readings, which holds only what the
+    figures need. The hours of the months that it touches are computed anew into
+    ``out_path/hours/batch_id=N/month=M``. Running a batch again writes the same. Read the
+    result with :func:`current_hourly_consumption`.
     """
     kept_path = os.path.join(out_path, "readings")
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch, batch_id, kept_path)
+        kwh = kwh_value(F.nanvl("kwh", F.lit(None).cast("double")), F.col("unit"))
+        merge_batch(batch.select("reading_id", "meter_id", "read_at", "received_at", kwh.alias("kwh")), batch_id, kept_path)
         months = batch.sparkSession.read.parquet(os.path.join(kept_path, "data", f"batch_id={batch_id}"))
-        touched = batch.select("meter_id", _hour().alias("hour_start")).distinct()
-        current = months.withColumn("hour_start", _hour()).join(touched, ["meter_id", "hour_start"], "left_semi")
-        hourly_consumption(current).write.mode("overwrite").parquet(os.path.join(out_path, "hours", f"batch_id={batch_id}"))
+        hours = hourly_consumption(months).withColumn("month", F.date_format("hour_start", "yyyy-MM"))
+        hours.write.mode("overwrite").partitionBy("month").parquet(os.path.join(out_path, "hours", f"batch_id={batch_id}"))
 
     return (
         stream.writeStream.foreachBatch(refresh)
@@ -152,12 +149,10 @@ def start_hourly_consumption(stream: DataFrame, out_path: str, checkpoint: str)
 
 
 def current_hourly_consumption(spark, out_path: str) -> DataFrame:
-    """The latest figures per (meter_id, hour_start) from the update log."""
-    log = spark.read.parquet(os.path.join(out_path, "hours"))
-    latest = log.groupBy("meter_id", "hour_start").agg(
-        F.max_by(F.struct("readings", "kwh_sum", "null_kwh"), "batch_id").alias("v")
-    )
-    return latest.select("meter_id", "hour_start", "v.readings", "v.kwh_sum", "v.null_kwh")
+    """The figures per (meter_id, hour_start): those of the last batch that touched the month."""
+    hours = spark.read.parquet(os.path.join(out_path, "hours"))
+    latest = hours.groupBy("month").agg(F.max("batch_id").alias("batch_id"))
+    return hours.join(F.broadcast(latest), ["month", "batch_id"]).drop("month", "batch_id")
 
 
 def _new_rows(kept: DataFrame, batch_id: int) -> int:

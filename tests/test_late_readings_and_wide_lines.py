@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewash.operators.charts import box_table
 from tablewash.operators.iterative import cap_until_stable, remove_outliers_until_stable
+from tablewash.operators.versions import latest_versions
 from tablewash.sources.uploads import split_fields
 from tablewash.streaming.meters import current_hourly_consumption, start_hourly_consumption
 
@@ -29,6 +30,23 @@ def test_readings_count_however_late_and_across_restarts(spark, tmp_path):
     assert found == [(7, datetime(2024, 1, 1, 5), 2, 2.0, 1), (7, datetime(2024, 6, 1, 9), 1, 0.5, 0)]
 
 
+def test_a_correction_moves_a_reading_to_another_hour(spark, tmp_path):
+    landing, out, checkpoint = (str(tmp_path / name) for name in ("landing", "out", "checkpoint"))
+    os.mkdir(landing)
+    for read_at, received_at in ((JANUARY, JANUARY), (JANUARY + timedelta(hours=2), JUNE)):
+        spark.createDataFrame([(1, 7, read_at, received_at, 3.0, "kWh")], SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        start_hourly_consumption(spark.readStream.schema(SCHEMA).parquet(landing), out, checkpoint).awaitTermination()
+    assert [tuple(r) for r in current_hourly_consumption(spark, out).collect()] == [(7, datetime(2024, 1, 1, 7), 1, 3.0, 0)]
+
+
+def test_versions_of_numbers_and_times_are_picked_without_a_sort(spark):
+    rows = [(1, 1, JANUARY, JUNE, None), (1, 2, JUNE, JANUARY, 5.0), (2, 3, JUNE, JUNE, 6.0)]
+    df = spark.createDataFrame(rows, "reading_id long, meter_id long, read_at timestamp_ntz, received_at timestamp_ntz, kwh double")
+    latest = latest_versions(df, "reading_id", "received_at")
+    assert sorted(map(tuple, latest.collect())) == [rows[0], rows[2]]
+    assert "SortAggregate" not in latest._jdf.queryExecution().toString()
+
+
 def test_lines_split_at_commas_outside_quoted_fields(spark):
     lines = ['a,5" pipe,3', '"x, ""y""",,z', "", ",", '"open,b', ",".join(['"v,v"'] * 50_000)]
     fields = [r[0] for r in spark.createDataFrame([(line,) for line in lines], "line string").select(split_fields(F.col("line"))).collect()]
