@@ -5,7 +5,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from tablewash.core import checkpoint_dir
-from tablewash.plans.step_plans import apply_step, plan_log, run_plans
+from tablewash.plans.step_plans import _count, _Step, apply_step, plan_log, run_plans
 
 PLAN = "plan_id long, step_no int, operation string, target_column string, multiplier double, bins int, min_value double, max_value double, value_list array<string>, ascending boolean"
 
@@ -85,3 +85,12 @@ def test_tables_between_steps_are_removed(spark, tmp_path):
     assert run_plans(made_up(spark), plans, str(tmp_path / "plans")).count() == 2
     left = [p for p in set(kept.iterdir()) - before if "t" in spark.read.parquet(str(p)).columns]  # whole rows
     assert left == []
+
+
+def test_columns_without_gaps_are_not_read_after_a_filter(spark):
+    (step,) = steps(spark, [("filter_values", {"target_column": "n", "value_list": ["5"]})]).collect()
+    unread = made_up(spark).withColumn("t", F.raise_error(F.lit("read")).cast("string"))
+    before, after = _Step(None, made_up(spark)), _Step(step, unread.where("n = 5"))
+    before.gaps = {"x": 9, "t": 0, "n": 5}
+    _count(after, before, "row_id")
+    assert (after.rows, after.gaps) == (42, {"x": 8, "t": 0, "n": 0})
