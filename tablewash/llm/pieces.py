@@ -16,12 +16,11 @@ segmentation and is not merged anew.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import chain, repeat
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +33,10 @@ from tablewash.llm.arrow_text import mix, text_slices
 
 KEPT_WORDS = 200_000  # words that a worker process remembers, for all its tasks: about 60 MB
 LONG_WORD = 256  # characters; longer runs without a space are merged one at a time, with a heap
+_GROUP_CELLS = 1 << 15  # characters of words merged side by side; their arrays stay in the processor's cache
+_BLOCK_WORDS = 1 << 15
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)  # odd; scatters pairs over look-up slots
 _SPACE = "▁"
-_UNIT = re.compile(rb"\n| *[^ \n]+| +")
 
 
 class PieceTable:
@@ -46,17 +47,18 @@ class PieceTable:
         size = processor.get_piece_size()
         special = [processor.is_control(i) or processor.is_unknown(i) or processor.is_unused(i) for i in range(size)]
         self.byte_ids = np.zeros(256, dtype=np.int32)
-        self.bytes_of: list[bytes] = [b""] * size
+        bytes_of = [b""] * size
         ids: dict[str, int] = {}
         for i in range(size):
             piece = processor.id_to_piece(i)
             if processor.is_byte(i):
                 value = int(piece[3:5], 16)
                 self.byte_ids[value] = i
-                self.bytes_of[i] = bytes([value])
+                bytes_of[i] = bytes([value])
             elif not special[i]:
                 ids[piece] = i
-                self.bytes_of[i] = piece.replace(_SPACE, " ").encode()
+                bytes_of[i] = piece.replace(_SPACE, " ").encode()
+        self.bytes_of = pa.array(bytes_of, pa.large_binary())
         # A space is spelled U+2581 in the vocabulary; that sign itself, when in a text, is written as bytes.
         # Other characters get negative numbers, which never form a pair.
         self.chars = -2 - np.arange(0x110000, dtype=np.int64)
@@ -74,16 +76,56 @@ class PieceTable:
         order = np.argsort(-score, kind="stable")
         self.rank = np.empty(size, dtype=np.int32)
         self.rank[order] = np.arange(size, dtype=np.int32)
+        self.by_rank = order
+        self.pair_ranks = self.rank[self.pair_ids].astype(np.int64)
+        # Most pairs have a slot of their own and are found there; those that share one are searched for.
+        every = np.arange(len(pairs), dtype=np.int32)
+        self.shift = np.uint64(64 - (16 * len(pairs)).bit_length())
+        self.slots = np.full(1 << 64 - int(self.shift), len(pairs), dtype=np.int32)
+        own = self._slot(self.pair_keys[:-1])
+        self.slots[own] = every
+        self.slots[own[self.slots[own] != every]] = -1
+
+    def _slot(self, pair: np.ndarray) -> np.ndarray:
+        return ((pair.view(np.uint64) * _FACTOR) >> self.shift).view(np.int64)
+
+    def find(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which neighbours form a piece, and their places in ``pair_keys``."""
+        pair = left * self.size + right
+        pair[(left | right) < 0] = -1
+        at = self.slots[self._slot(pair)]
+        shared = np.flatnonzero(at < 0)
+        at[shared] = np.searchsorted(self.pair_keys, pair[shared])
+        able = np.flatnonzero(self.pair_keys[at] == pair)
+        return able, at[able]
 
 
 @dataclass
 class Merged:
-    """Segmented words: the ids of each (int32, as bytes), and the merges that led there."""
+    """Segmented words: their ids one after another, and the merges that led there."""
 
-    ids: list[bytes]
+    flat: np.ndarray
+    sizes: np.ndarray  # number of ids of each word
     word: np.ndarray  # number of the word that each merge was made in
     place: np.ndarray  # see ``_place``
 
+    @property
+    def ids(self) -> list[bytes]:
+        """The ids of each word (int32, as bytes)."""
+        return _cut(self.flat, self.sizes)
+
+
+def _cut(flat: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+    ends = (np.cumsum(sizes) * 4).tolist()
+    joined = flat.astype(np.int32, copy=False).tobytes()
+    return [joined[a:b] for a, b in zip([0, *ends], ends, strict=False)]
+
+
+def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All positions of the runs that begin at ``starts``."""
+    ends = np.cumsum(sizes)
+    return np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
+
 
 def _place(begin, middle, end):
     """One number for the merge of two neighbouring pieces of a word, by their characters."""
@@ -97,31 +139,35 @@ def _skipped(keys, places, dropout: float):
 
 def merge_words(table: PieceTable, words: list[str], keys: np.ndarray, dropout: float) -> Merged:
     """Segment words with the spaces before them; words of similar length are merged side by side."""
-    out, merged, places = [b""] * len(words), [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.uint64)]
-    by_length = sorted(range(len(words)), key=lambda i: len(words[i]))
-    start = 0
-    while start < len(by_length):
-        width = len(words[by_length[start]]) + 2
-        stop = start + 1
+    lengths = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
+    letters = table.chars[np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)]
+    starts = np.cumsum(lengths) - lengths
+    by_length = np.argsort(lengths, kind="stable")
+    ordered = lengths[by_length]
+    groups, start = [], 0
+    while start < len(words):
+        width = int(ordered[start]) + 2
         if width <= LONG_WORD:
-            while stop < len(by_length) and len(words[by_length[stop]]) <= width and (stop - start) * width < 400_000:
-                stop += 1
+            stop = min(int(np.searchsorted(ordered, width, side="right")), start + _GROUP_CELLS // width)
+        else:
+            stop = start + 1
         group = by_length[start:stop]
         merge = _merge_group if width <= LONG_WORD else _merge_long
-        found = merge(table, [words[i] for i in group], keys[group], dropout)
-        for i, ids in zip(group, found.ids, strict=True):
-            out[i] = ids
-        merged.append(np.array(group)[found.word])
-        places.append(found.place)
+        found = merge(table, letters[_spread(starts[group], lengths[group])], lengths[group], keys[group], dropout)
+        found.word = group[found.word]
+        groups.append(_with_byte_pieces(table, found))
         start = stop
-    return Merged(out, np.concatenate(merged), np.concatenate(places))
+    if not groups:
+        return Merged(*(np.zeros(0, dtype=kind) for kind in (np.int32, np.int64, np.int64, np.uint64)))
+    flat, sizes, word, place = (np.concatenate([getattr(g, name) for g in groups]) for name in ("flat", "sizes", "word", "place"))
+    back = np.empty(len(words), dtype=np.int64)
+    back[by_length] = np.arange(len(words))
+    return Merged(flat[_spread((np.cumsum(sizes) - sizes)[back], sizes[back])], sizes[back], word, place)
 
 
-def _merge_long(table: PieceTable, words: list[str], keys: np.ndarray, dropout: float) -> Merged:
+def _merge_long(table: PieceTable, letters: np.ndarray, lengths: np.ndarray, keys: np.ndarray, dropout: float) -> Merged:
     """As :func:`_merge_group` for one word of any length: the best pair comes from a heap."""
-    (word,) = words
-    codes = np.frombuffer(word.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-    piece = table.chars[codes].tolist()  # the piece that begins at a character
+    piece = letters.tolist()  # the piece that begins at a character
     end = list(range(1, len(piece) + 1))  # where it ends; 0 once it is part of the one before
     before = list(range(-1, len(piece) - 1))  # where the piece before it begins
 
@@ -131,15 +177,13 @@ def _merge_long(table: PieceTable, words: list[str], keys: np.ndarray, dropout:
         middles = [end[i] for i in begins]
         ends = [end[m] for m in middles]
         left, right = (np.array([piece[i] for i in at], dtype=np.int64) for at in (begins, middles))
-        pair = np.where((left >= 0) & (right >= 0), left * table.size + right, -1)
-        found = np.searchsorted(table.pair_keys, pair)
-        able = table.pair_keys[found] == pair
+        able, found = table.find(left, right)
         if dropout:
-            places = _place(*(np.array(at, dtype=np.uint64) for at in (begins, middles, ends)))
-            able &= ~_skipped(keys[0], places, dropout)
-        new = table.pair_ids[found]
-        ranks = table.rank[new].tolist()
-        return [(ranks[k], begins[k], middles[k], ends[k], int(new[k])) for k in np.flatnonzero(able).tolist()]
+            places = _place(*(np.array(at, dtype=np.uint64)[able] for at in (begins, middles, ends)))
+            stay = ~_skipped(keys[0], places, dropout)
+            able, found = able[stay], found[stay]
+        new, ranks = table.pair_ids[found].tolist(), table.pair_ranks[found].tolist()
+        return [(ranks[n], begins[k], middles[k], ends[k], new[n]) for n, k in enumerate(able.tolist())]
 
     waiting = pairs(list(range(len(piece))))
     heapify(waiting)
@@ -156,71 +200,105 @@ def _merge_long(table: PieceTable, words: list[str], keys: np.ndarray, dropout:
             heappush(waiting, candidate)
     ids = np.array([p for p, e in zip(piece, end, strict=True) if e], dtype=np.int64)
     places = _place(*np.array(merges, dtype=np.uint64).reshape(-1, 3).T)
-    return Merged([_with_bytes(table, ids)], np.zeros(len(places), dtype=np.int64), places)
-
-
-def _merge_group(table: PieceTable, words: list[str], keys: np.ndarray, dropout: float) -> Merged:
-    lengths = np.array([len(word) for word in words])
-    width = max(2, int(lengths.max()))
-    symbols = np.full((len(words), width + 1), -1, dtype=np.int64)
-    codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-    symbols[np.arange(width + 1) < lengths[:, None]] = table.chars[codes]
-    begins = np.minimum(np.arange(width + 2), lengths[:, None]).astype(np.uint64)
-    none = np.int64(table.size)
-
-    def pairs_at(now: np.ndarray, at: np.ndarray, row: np.ndarray, col: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Rank and piece of the pairs that begin at (row, col); ``none`` if they do not merge."""
-        left, right = now[row, col], now[row, col + 1]
-        pair = np.where((left >= 0) & (right >= 0), left * table.size + right, -1)
-        found = np.searchsorted(table.pair_keys, pair)
-        piece = table.pair_ids[found]
-        rank = np.where(table.pair_keys[found] == pair, table.rank[piece], none)
+    return Merged(ids, np.array([len(ids)]), np.zeros(len(places), dtype=np.int64), places)
+
+
+def _merge_group(table: PieceTable, letters: np.ndarray, lengths: np.ndarray, keys: np.ndarray, dropout: float) -> Merged:
+    """Merge the best pair of every word at once, until no word has a pair left.
+
+    Arrays have a row for each character and a column for each word, and are used flat.
+    A piece stands where it begins; the row below the longest word stays empty."""
+    count, width = len(lengths), int(lengths.max())
+    piece = np.full((count, width + 1), -1, dtype=np.int64)
+    piece[np.arange(width + 1) < lengths[:, None]] = letters
+    piece = piece.T.ravel()
+    after = np.repeat(np.arange(1, width + 2), count)  # where the next piece begins
+    before = np.repeat(np.arange(-1, width), count)  # and the one before; -1 leads to the empty row
+    none = np.iinfo(np.int64).max
+
+    def order(word, begin, middle, end, left, right) -> np.ndarray:
+        """Rank and place of pairs in one number, the best lowest; ``none`` if they do not merge."""
+        able, found = table.find(left, right)
+        best = table.pair_ranks[found] * LONG_WORD + begin[able]
         if dropout:
-            able = np.flatnonzero(rank < none)
-            row, col = row[able], col[able]
-            places = _place(at[row, col], at[row, col + 1], at[row, col + 2])
-            rank[able[_skipped(keys[row], places, dropout)]] = none
-        return rank, piece
-
-    # A merge removes one column from every row still at work and changes the two pairs beside it.
-    active, now, at = np.arange(len(words)), symbols.copy(), begins
-    rank, piece = (x.reshape(-1, width) for x in pairs_at(now, at, *(x.ravel() for x in np.indices((len(words), width)))))
-    merged_rows, merged_places = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.uint64)]
-    while len(active):
-        best = rank.argmin(axis=1)
-        go = rank[np.arange(len(active)), best] < none
-        if not go.all():
-            symbols[active[~go]] = -1
-            symbols[active[~go], : now.shape[1]] = now[~go]
-            active, now, at, rank, piece, keys, best = (x[go] for x in (active, now, at, rank, piece, keys, best))
-        if not len(active):
+            places = _place(*(x[able].view(np.uint64) for x in (begin, middle, end)))
+            best[_skipped(keys[word[able]], places, dropout)] = none
+        out = np.full(len(left), none)
+        out[able] = best
+        return out
+
+    first = after[: width * count]
+    waiting = np.full((width + 1) * count, none)
+    waiting[: width * count] = order(np.tile(np.arange(count), width), first - 1, first, first + 1, piece[:-count], piece[count:])
+    merged_words, merged_places = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.uint64)]
+    while True:
+        best = waiting.reshape(-1, count).min(axis=0)
+        word = np.flatnonzero(best < none)
+        if not len(word):
             break
-        rows = np.arange(len(active))
+        rank, begin = np.divmod(best[word], LONG_WORD)
+        new = table.by_rank[rank]
+        here = begin * count + word
+        middle = after[here]
+        absorbed = middle * count + word
+        end = after[absorbed]
+        follower = end * count + word
+        piece[here], piece[absorbed], waiting[absorbed] = new, -1, none
+        after[here], before[follower] = end, begin
         if not dropout:
-            merged_rows.append(active)
-            merged_places.append(_place(at[rows, best], at[rows, best + 1], at[rows, best + 2]))
-        now[rows, best] = piece[rows, best]
-        stay = np.arange(at.shape[1]) != best[:, None] + 1
-        now, at = now[stay[:, :-1]].reshape(len(rows), -1), at[stay].reshape(len(rows), -1)
-        rank, piece = (x[stay[:, :-2]].reshape(len(rows), -1) for x in (rank, piece))
-        for row, col in ((rows, best), (rows[best > 0], best[best > 0] - 1)):
-            if rank.shape[1]:
-                inside = col < rank.shape[1]
-                row, col = row[inside], col[inside]
-                rank[row, col], piece[row, col] = pairs_at(now, at, row, col)
-    used = symbols != -1
-    ends = np.cumsum(used.sum(axis=1)) * 4
-    flat = symbols[used].astype(np.int32).tobytes()
-    merged = [flat[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist(), strict=False)]
-    for row in np.flatnonzero(symbols.min(axis=1) < -1):
-        merged[row] = _with_bytes(table, symbols[row][used[row]])
-    return Merged(merged, np.concatenate(merged_rows), np.concatenate(merged_places))
+            merged_words.append(word)
+            merged_places.append(_place(*(x.view(np.uint64) for x in (begin, middle, end))))
+        waiting[here] = order(word, begin, end, after[follower], new, piece[follower])
+        ahead = before[here]
+        leader = ahead * count + word
+        waiting[leader] = order(word, ahead, begin, end, piece[leader], new)
+    piece = piece.reshape(-1, count).T
+    used = piece != -1
+    return Merged(piece[used], used.sum(axis=1), np.concatenate(merged_words), np.concatenate(merged_places))
 
 
 def _with_bytes(table: PieceTable, ids: np.ndarray) -> bytes:
     """Write characters outside the vocabulary as the pieces of their bytes."""
-    parts = [[i] if i >= 0 else table.byte_ids[list(chr(-2 - i).encode("utf-8", "surrogatepass"))].tolist() for i in ids.tolist()]
-    return np.array([i for part in parts for i in part], dtype=np.int32).tobytes()
+    text = (-2 - ids[ids < 0]).astype(np.uint32).tobytes().decode("utf-32-le", "surrogatepass")
+    sizes = _byte_counts(ids)
+    out = np.repeat(ids, sizes).astype(np.int32)
+    out[out < 0] = table.byte_ids[np.frombuffer(text.encode("utf-8", "surrogatepass"), dtype=np.uint8)]
+    return out.tobytes()
+
+
+def _byte_counts(ids: np.ndarray) -> np.ndarray:
+    """How many pieces each id is written as: a character outside the vocabulary needs one for each byte."""
+    return 1 + sum((ids <= -2 - first).astype(np.int64) for first in (0x80, 0x800, 0x10000))
+
+
+def _with_byte_pieces(table: PieceTable, found: Merged) -> Merged:
+    if len(found.flat) and found.flat.min() < 0:
+        ends = np.concatenate(([0], np.cumsum(_byte_counts(found.flat))))[np.cumsum(found.sizes)]
+        found.flat, found.sizes = np.frombuffer(_with_bytes(table, found.flat), dtype=np.int32), np.diff(ends, prepend=0)
+    return found
+
+
+def _words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts, with a space put before each, at the first space of a run and around
+    line feeds. Returns the words of all texts, and how many each has; an empty text has none."""
+    joined = b"".join([b" " + text for text in texts if text])
+    starts = np.cumsum([0, *(len(text) + 1 if text else 0 for text in texts)])
+    data = np.frombuffer(joined, dtype=np.uint8)
+    space, feed = data == ord(" "), data == ord("\n")
+    cut = feed.copy()
+    cut[1:] |= feed[:-1] | (space[1:] & ~space[:-1])
+    cut[starts[starts < len(data)]] = True
+    offsets = np.append(np.flatnonzero(cut), len(data))
+    words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(joined)])
+    return words, np.diff(np.searchsorted(offsets, starts))
+
+
+class _Numbers(dict):
+    """Numbers words in the order in which they are first asked for."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        return number
 
 
 class WordIds:
@@ -231,47 +309,64 @@ class WordIds:
         self._forget()
 
     def _forget(self) -> None:
-        self.number: dict[bytes, int] = {}
-        self.usual: list[bytes] = []  # ids of each word
-        self.ends = np.zeros(1, dtype=np.int64)  # of each word's merges among all
-        self.merges = np.zeros(0, dtype=np.uint64)
+        self.number = _Numbers()
+        self.words: list[str] = []
+        self.ids, self.id_ends = np.zeros(0, dtype=np.int32), np.zeros(1, dtype=np.int64)  # of each word among all
+        self.merges, self.merge_ends = np.zeros(0, dtype=np.uint64), np.zeros(1, dtype=np.int64)
 
     def _learn(self, words: list[bytes]) -> None:
-        found = merge_words(self.table, [word.decode("utf-8", "replace") for word in words], np.zeros(len(words), dtype=np.uint64), 0.0)
-        self.number.update(zip(words, range(len(self.usual), len(self.usual) + len(words)), strict=True))
-        self.usual += found.ids
-        self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(np.bincount(found.word, minlength=len(words)))))
+        new = [word.decode("utf-8", "replace") for word in words]
+        found = merge_words(self.table, new, np.zeros(len(new), dtype=np.uint64), 0.0)
+        self.words += new
+        self.ids = np.concatenate((self.ids, found.flat))
+        self.id_ends = np.concatenate((self.id_ends, self.id_ends[-1] + np.cumsum(found.sizes)))
         self.merges = np.concatenate((self.merges, found.place[np.argsort(found.word, kind="stable")]))
+        self.merge_ends = np.concatenate((self.merge_ends, self.merge_ends[-1] + np.cumsum(np.bincount(found.word, minlength=len(new)))))
 
     def encode(self, texts: list[bytes], keys: Iterable[int] = repeat(0)) -> list[bytes]:
         """Ids of each text; ``keys`` are hashes of the documents' ids."""
-        split = [_UNIT.findall(b" " + text) if text else [] for text in texts]
-        words = list(chain.from_iterable(split))
-        new = set(words) - self.number.keys()
-        if len(self.number) + len(new) > KEPT_WORDS:
+        if len(self.words) > KEPT_WORDS:
             self._forget()
-            new = set(words)
-        if new:
-            self._learn(list(new))
-        numbers = np.fromiter(map(self.number.__getitem__, words), dtype=np.int64, count=len(words))
-        ids = [self.usual[i] for i in numbers.tolist()]
-        if self.dropout and words:
-            places = [np.arange(len(own), dtype=np.uint64) + np.uint64(key & (1 << 64) - 1) for own, key in zip(split, keys, strict=False)]
-            self._drop_merges(words, numbers, mix(np.concatenate(places) + mix(np.uint64([self.seed & (1 << 64) - 1]))), ids)
-        ends = np.cumsum([len(own) for own in split]).tolist()
-        return [b"".join(ids[a:b]) for a, b in zip([0, *ends], ends, strict=False)]
-
-    def _drop_merges(self, words: list[bytes], numbers: np.ndarray, keys: np.ndarray, ids: list[bytes]) -> None:
-        """Segment anew, in ``ids``, the words that skip one of their usual merges."""
-        starts, sizes = self.ends[numbers], self.ends[numbers + 1] - self.ends[numbers]
-        owner = np.repeat(np.arange(len(words)), sizes)
-        merges = self.merges[np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(len(owner))]
-        skips = np.zeros(len(words), dtype=bool)
-        skips[owner[_skipped(keys[owner], merges, self.dropout)]] = True
-        others = np.flatnonzero(skips)
-        anew = merge_words(self.table, [words[i].decode("utf-8", "replace") for i in others.tolist()], keys[others], self.dropout)
-        for i, own in zip(others.tolist(), anew.ids, strict=True):
-            ids[i] = own
+        words, counts = _words(texts)
+        words = words.dictionary_encode()
+        known = np.array([self.number[word] for word in words.dictionary.to_numpy(zero_copy_only=False).tolist()], dtype=np.int64)
+        if len(self.number) > len(self.words):
+            self._learn(list(islice(self.number, len(self.words), None)))
+        numbers = known[words.indices.to_numpy()]
+        places = np.repeat(np.array([key & (1 << 64) - 1 for key, _ in zip(keys, texts, strict=False)], dtype=np.uint64), counts)
+        places += _spread(np.zeros(len(texts), dtype=np.int64), counts).view(np.uint64)
+        word_keys = mix(places + mix(np.uint64([self.seed & (1 << 64) - 1])))
+        flat, sizes = [], []
+        for start in range(0, len(numbers), _BLOCK_WORDS):
+            block = slice(start, start + _BLOCK_WORDS)
+            ids, own = self._segmented(numbers[block], word_keys[block])
+            flat.append(ids)
+            sizes.append(own)
+        if not flat:
+            return [b""] * len(texts)
+        ends = np.concatenate(([0], np.cumsum(np.concatenate(sizes))))[np.cumsum(counts)]
+        return _cut(np.concatenate(flat), np.diff(ends, prepend=0))
+
+    def _segmented(self, numbers: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words one after another, and how many each has."""
+        starts, sizes = self.id_ends[numbers], self.id_ends[numbers + 1] - self.id_ends[numbers]
+        if not self.dropout:
+            return self.ids[_spread(starts, sizes)], sizes
+        # Words that skip one of their usual merges are segmented anew.
+        first, merges = self.merge_ends[numbers], self.merge_ends[numbers + 1] - self.merge_ends[numbers]
+        skipped = _skipped(np.repeat(keys, merges), self.merges[_spread(first, merges)], self.dropout)
+        others = np.unique(np.repeat(np.arange(len(numbers)), merges)[skipped])
+        anew = merge_words(self.table, [self.words[i] for i in numbers[others].tolist()], keys[others], self.dropout)
+        usual = sizes.copy()
+        usual[others] = 0
+        sizes[others] = anew.sizes
+        ids = np.empty(sizes.sum(), dtype=np.int32)
+        is_new = np.zeros(len(numbers), dtype=bool)
+        is_new[others] = True
+        is_new = np.repeat(is_new, sizes)
+        ids[is_new] = anew.flat
+        ids[~is_new] = self.ids[_spread(starts, usual)]
+        return ids, sizes
 
 
 @lru_cache(maxsize=1)
@@ -324,9 +419,10 @@ def _id_lists(encoded: list[bytes]) -> pa.Array:
 def _decoded(table: PieceTable, lists: pa.Array) -> Iterator[bytes]:
     """The text of each list of ids, without the space that encoding puts before it."""
     ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(lists), 0).to_pylist()])
-    ids = lists.flatten().to_numpy(zero_copy_only=False)
+    _, offsets, data = table.bytes_of.take(lists.flatten()).buffers()
+    ends = np.frombuffer(offsets, dtype=np.int64)[ends].tolist() if ends[-1] else [0] * len(ends)
     for first, stop in zip(ends, ends[1:], strict=False):
-        yield b"".join(map(table.bytes_of.__getitem__, ids[first:stop].tolist()))[1:]
+        yield data[first + 1 : stop].to_pybytes() if stop > first else b""
 
 
 def encode_and_verify(docs: DataFrame, model_file: str, *, dropout: float = 0.1, seed: int = 0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

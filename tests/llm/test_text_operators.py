@@ -6,6 +6,7 @@ All texts built here are made up for the tests.
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -81,6 +82,27 @@ def test_words_and_long_runs_with_dropout_equal_merging_one_by_one():
         assert found == [merged_one_by_one(table, word, key, dropout) for word, key in zip(words, keys, strict=True)]
 
 
+def test_words_are_cut_at_spaces_and_line_feeds():
+    texts = [(text or "").encode() for text in [*ODD_TEXTS, "\n  a \n\n b  ", "  x"]]
+    words, counts = pieces._words(texts)
+    plain = [re.findall(rb"\n| *[^ \n]+| +", b" " + text) if text else [] for text in texts]
+    assert words.to_pylist() == [word for own in plain for word in own] and counts.tolist() == [len(own) for own in plain]
+
+
+def test_encoding_a_text_handles_no_word_by_itself():
+    """An object and a look-up for each word cost more time than merging, and this much memory."""
+    words = pieces.WordIds(pieces.PieceTable(pieces._model_bytes(tokenizer("piece_bpe_32k.model"))), 0.1, 0)
+    text = " ".join(random.Random(4).choices(["the", "national", "library", "of", "interesting", "questions"], k=400_000)).encode()
+    words.encode([text[:1000]])
+    tracemalloc.start()
+    try:
+        words.encode([text])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 25 * len(text)
+
+
 def test_long_runs_equal_the_library():
     library = sentencepiece.SentencePieceProcessor(model_file=tokenizer("piece_bpe_32k.model"))
     table = pieces.PieceTable(pieces._model_bytes(tokenizer("piece_bpe_32k.model")))
